@@ -13,7 +13,9 @@ from collections import deque
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tableload.operators import checks
 from tableload.spec import Catalog
 
 
@@ -113,3 +115,56 @@ def clear_cascade(tables: Mapping[str, DataFrame], catalog: Catalog, roots: Iter
 def referencing_columns(catalog: Catalog, table: str) -> list[tuple[str, str]]:
     """``(table, column)`` of every other table's reference to ``table``."""
     return sorted((child, col) for child, col, parent in catalog.edges() if parent == table)
+
+
+def remove_with_references(spark: SparkSession, catalog: Catalog, tables: Mapping[str, DataFrame],
+                           seed_keys: DataFrame, seed_column: str, key_col: str = "t_id") -> DataFrame:
+    """Rows to remove, as ``(table_name, t_id)``: rows whose ``seed_column`` is in
+    ``seed_keys``, then every row whose non-NULL reference points at a removed row,
+    repeated until nothing changes (cycles end).
+
+    Each round joins only the rows removed in the round before against the
+    referencing tables (semi-naive evaluation), and the removed sets are
+    checkpointed so lineage does not grow with the number of rounds.
+    """
+    keys = seed_keys.select(F.col(seed_keys.columns[0]).alias("_k"))
+    removed: dict[str, DataFrame] = {}
+    frontier: dict[str, DataFrame] = {}
+    for name, df in tables.items():
+        if seed_column in df.columns:
+            hit = df.join(keys, df[seed_column] == keys["_k"], "left_semi").select(key_col).distinct().checkpoint()
+        else:
+            hit = df.select(key_col).limit(0)
+        removed[name] = hit
+        frontier[name] = hit
+    edges = [(c, col, p) for c, col, p in catalog.edges(include_self=True) if c in tables and p in tables]
+    while True:
+        grown: dict[str, list[DataFrame]] = {}
+        for child, col, parent in edges:
+            if not checks.any_rows(frontier[parent]):
+                continue
+            ref = frontier[parent].select(F.col(key_col).alias("_r"))
+            cand = (tables[child].filter(F.col(col).isNotNull())
+                    .join(ref, tables[child][col] == ref["_r"], "left_semi").select(key_col)
+                    .join(removed[child], key_col, "left_anti"))
+            grown.setdefault(child, []).append(cand)
+        new_frontier = {t: removed[t].limit(0) for t in tables}
+        changed = False
+        for t, parts in grown.items():
+            new = parts[0]
+            for p in parts[1:]:
+                new = new.unionByName(p)
+            new = new.distinct().checkpoint()
+            if checks.any_rows(new):
+                changed = True
+                removed[t] = removed[t].unionByName(new).checkpoint()
+                new_frontier[t] = new
+        frontier = new_frontier
+        if not changed:
+            break
+    parts = [removed[t].select(F.lit(t).alias("table_name"), F.col(key_col).cast("bigint").alias("t_id"))
+             for t in sorted(tables)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

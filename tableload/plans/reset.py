@@ -107,3 +107,57 @@ def reset_frames(spark: SparkSession, catalog: Catalog, tables: Mapping[str, Dat
     seeded = ds.count() + bs.count()
     nxt = next_id_after_reset(cleared, catalog, seeded)
     return row_counts(spark, cleared).withColumn("next_id", F.lit(nxt).cast("bigint"))
+
+
+def reset_schema(schema, dataset_defs, basket_defs, enabled: bool = True,
+                 datasets: str = registry.DATASET_TABLE, baskets: str = registry.BASKET_TABLE) -> int | None:
+    """Reset a stored target schema in one commit and return the new counter.
+
+    Both registries are built and checked first; a bad definition refuses the
+    reset before anything is written. The dataset registry is written, then the
+    basket registry (its UUIDs are drawn once, by that write); dependent tables
+    are emptied in the same commit, so a stop midway leaves the schema as it
+    was and the job can simply run again. The counter restarts at 1 and ends at
+    the larger of 1 plus the seeded rows and one above the largest id left.
+    With ``enabled`` False nothing is checked beyond the definitions' presence
+    and nothing changes.
+    """
+    if dataset_defs is None or basket_defs is None:
+        raise RefusedLoad("a reset needs both the dataset and the basket definitions")
+    if not enabled:
+        return None
+    spark, catalog, store = schema.spark, schema.catalog, schema.store
+    ds, bs = seed_registries(spark, catalog, dataset_defs, basket_defs, datasets, baskets)
+    state = schema.state()
+    cleared = cascade.clear_order(catalog, [t for t in cascade.closure(catalog, [datasets, baskets])
+                                            if t in state.tables])
+    ds_seg = store.write_segment(ds, datasets)
+    bs_seg = store.write_segment(bs, baskets)
+    tables = {t: {**state.tables[t], "segments": []} for t in cleared}
+    tables[datasets] = {**state.tables[datasets], "segments": [ds_seg]}
+    tables[baskets] = {**state.tables[baskets], "segments": [bs_seg]}
+    seeded_ds = spark.read.schema(catalog[datasets].schema).parquet(ds_seg)
+    seeded_bs = spark.read.schema(catalog[baskets].schema).parquet(bs_seg)
+    left = [seeded_ds, seeded_bs] + [
+        store.read(t, state).select(catalog[t].id_col) for t in catalog.names()
+        if t not in cleared and t not in (datasets, baskets) and catalog[t].id_col and t in state.tables]
+    counts = seeded_ds.count() + seeded_bs.count()
+    nxt = max(1 + counts, ids.next_id_value(left, current=1))
+    store.commit(state, tables=tables, next_id=nxt)
+    return nxt
+
+
+def reset_schema_retrying(schema, dataset_defs, basket_defs, stats: dict | None = None,
+                          max_retries: int = 20) -> int | None:
+    """``reset_schema``, recomputed when another writer commits first."""
+    from tableload.sources.store import ConcurrentCommitError
+
+    stats = stats if stats is not None else {}
+    stats.setdefault("retries", 0)
+    while True:
+        try:
+            return reset_schema(schema, dataset_defs, basket_defs)
+        except ConcurrentCommitError:
+            stats["retries"] += 1
+            if stats["retries"] > max_retries:
+                raise
