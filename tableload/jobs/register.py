@@ -327,13 +327,20 @@ def seed_basket_registry(spark: SparkSession, base: str) -> DataFrame:
     return registry.basket_rows(read_table(spark, base, "basket_defs"))
 
 
+# After (batch_no, spring_ref, measured_at) the remaining columns break ties, so
+# the ids never depend on how rows are partitioned.
+FEED_TIEBREAK = ("received_at", "t_basket", "flow_lpm", "temperature_c", "conductivity_us",
+                 "method", "quality", "remarks")
+
+
 def assign_ids_measurement_feed(spark: SparkSession, base: str, start: int | None = None) -> DataFrame:
     """Consecutive ids for feed rows lacking one, in (batch_no, spring_ref, measured_at) order."""
     feed = read_table(spark, base, "measurement_feed")
     if start is None:
         frames = [read_table(spark, base, t) for t in ID_TABLES] + [feed]
         start = ids.next_id_value(frames, current=1)
-    out, _ = ids.assign_ids(feed, [F.col("batch_no"), *MEASUREMENT_ID_ORDER], start=start)
+    order = [F.col("batch_no"), *MEASUREMENT_ID_ORDER, *[F.col(c).asc_nulls_first() for c in FEED_TIEBREAK]]
+    out, _ = ids.assign_ids(feed, order, start=start)
     return out
 
 
@@ -624,10 +631,20 @@ def _reset_report(schema: TargetSchema) -> DataFrame:
     return counts.withColumn("next_id", F.lit(st.next_id).cast("bigint"))
 
 
+def _reset_or_refuse(schema: TargetSchema, spark: SparkSession, base: str) -> bool:
+    """Run the reset; a refused reset changes nothing and returns False."""
+    try:
+        reset.reset_schema(schema, read_table(spark, base, "dataset_defs"), read_table(spark, base, "basket_defs"))
+        return True
+    except reset.RefusedLoad:
+        return False
+
+
 def reset_target_schema(spark: SparkSession, base: str) -> DataFrame:
-    """Clear both registries and their dependents, then seed the registries."""
+    """Clear both registries and their dependents, then seed the registries.
+    Refused definitions leave the schema as it was, and the report shows it."""
     schema = open_schema(spark, base, "reset")
-    reset.reset_schema(schema, read_table(spark, base, "dataset_defs"), read_table(spark, base, "basket_defs"))
+    _reset_or_refuse(schema, spark, base)
     return _reset_report(schema)
 
 
@@ -638,7 +655,7 @@ def start_hook_gated_reset(spark: SparkSession, base: str, enabled: bool = False
     if not enabled:
         return spark.createDataFrame([], "table_name string, rows bigint, next_id bigint")
     schema = open_schema(spark, base, "start_hook")
-    reset.reset_schema(schema, dataset_defs, basket_defs)
+    _reset_or_refuse(schema, spark, base)
     return _reset_report(schema)
 
 
@@ -658,7 +675,8 @@ def reload_schema_from_models(spark: SparkSession, base: str) -> DataFrame:
     cat = catalog(spark, base)
     models = {t: target_table(spark, base, cat, t) for t in DATA_TABLES}
     schema = open_schema(spark, base, "reload", cat)
-    reset.reset_schema(schema, read_table(spark, base, "dataset_defs"), read_table(spark, base, "basket_defs"))
+    if not _reset_or_refuse(schema, spark, base):
+        return _reset_report(schema)
     level = cascade.levels(cat)
     for name in sorted(models, key=lambda t: (level.get(t) is None, level.get(t) or 0, t)):
         try:
