@@ -45,9 +45,19 @@ DATA_TABLES = ("spring", "capture", "measurement")
 # Tables whose ids share the schema's counter, as stored in the input folder.
 ID_TABLES = ("dataset_defs", "basket_defs", "spring", "capture", "measurement")
 
-SPRING_ID_ORDER = (F.col("code").asc_nulls_last(), F.col("extracted_at").asc_nulls_last())
-MEASUREMENT_ID_ORDER = (F.col("spring_ref").asc_nulls_first(), F.col("measured_at").asc_nulls_first())
-CAPTURE_ID_ORDER = (F.col("spring_ref").asc_nulls_first(), F.col("capture_no").asc_nulls_first())
+
+
+def spring_id_order() -> tuple[Column, ...]:
+    """Inserted springs draw ids by code (NULLs last), then extraction time."""
+    return (F.col("code").asc_nulls_last(), F.col("extracted_at").asc_nulls_last())
+
+
+def measurement_id_order() -> tuple[Column, ...]:
+    return (F.col("spring_ref").asc_nulls_first(), F.col("measured_at").asc_nulls_first())
+
+
+def capture_id_order() -> tuple[Column, ...]:
+    return (F.col("spring_ref").asc_nulls_first(), F.col("capture_no").asc_nulls_first())
 
 
 # --------------------------------------------------------------------------
@@ -296,7 +306,7 @@ def replace_spring_refused(spark: SparkSession, base: str) -> DataFrame:
             .select("table_name", "column_name").distinct())
     schema = open_schema(spark, base, "replace_spring")
     try:
-        loads.replace_table(schema, read_table(spark, base, "spring_feed"), "spring", SPRING_ID_ORDER,
+        loads.replace_table(schema, read_table(spark, base, "spring_feed"), "spring", spring_id_order(),
                             metadata=FEEDS["spring_feed"][1])
     except reset.RefusedLoad:
         return refs
@@ -339,7 +349,7 @@ def assign_ids_measurement_feed(spark: SparkSession, base: str, start: int | Non
     if start is None:
         frames = [read_table(spark, base, t) for t in ID_TABLES] + [feed]
         start = ids.next_id_value(frames, current=1)
-    order = [F.col("batch_no"), *MEASUREMENT_ID_ORDER, *[F.col(c).asc_nulls_first() for c in FEED_TIEBREAK]]
+    order = [F.col("batch_no"), *measurement_id_order(), *[F.col(c).asc_nulls_first() for c in FEED_TIEBREAK]]
     out, _ = ids.assign_ids(feed, order, start=start)
     return out
 
@@ -462,7 +472,7 @@ def payload_passthrough_spring(spark: SparkSession, base: str) -> DataFrame:
 def _append_measurements(spark: SparkSession, base: str, job: str, **kw) -> tuple[TargetSchema, DataFrame]:
     schema = open_schema(spark, base, job)
     verdicts = loads.append_feed(schema, read_table(spark, base, "measurement_feed"), "measurement", job,
-                                 FEEDS["measurement_feed"][1], MEASUREMENT_ID_ORDER, **kw)
+                                 FEEDS["measurement_feed"][1], measurement_id_order(), **kw)
     return schema, verdicts
 
 
@@ -500,7 +510,7 @@ def resume_measurement_load_after_stop(spark: SparkSession, base: str) -> DataFr
     for stop in stops + [None]:
         try:
             loads.append_feed(schema, feed, "measurement", "append", FEEDS["measurement_feed"][1],
-                              MEASUREMENT_ID_ORDER, batches_per_commit=per_commit, stop=stop)
+                              measurement_id_order(), batches_per_commit=per_commit, stop=stop)
             break
         except loads.JobStopped:
             continue
@@ -513,7 +523,7 @@ def _upsert_springs(spark: SparkSession, base: str, job: str, keep: Sequence[str
     schema = schema or open_schema(spark, base, job)
     feed = feed if feed is not None else read_table(spark, base, "spring_feed")
     rules = loads.UpsertRules("spring", on=FEED_KEYS["spring_feed"], keep=tuple(keep),
-                              id_order=SPRING_ID_ORDER, batch_col=batch_col)
+                              id_order=spring_id_order(), batch_col=batch_col)
     verdicts = loads.upsert_feed(schema, feed, rules, job, metadata=FEEDS["spring_feed"][1],
                                  carry=("extracted_at",), stop=stop)
     return schema, verdicts
@@ -592,7 +602,7 @@ def upsert_spring_feed_single_statement(spark: SparkSession, base: str) -> DataF
 
 def _upsert_measurements(spark: SparkSession, base: str, job: str) -> TargetSchema:
     schema = open_schema(spark, base, job)
-    rules = loads.UpsertRules("measurement", on=FEED_KEYS["measurement_feed"], id_order=MEASUREMENT_ID_ORDER)
+    rules = loads.UpsertRules("measurement", on=FEED_KEYS["measurement_feed"], id_order=measurement_id_order())
     loads.upsert_feed(schema, read_table(spark, base, "measurement_feed"), rules, job,
                       metadata=FEEDS["measurement_feed"][1])
     return schema
@@ -606,7 +616,7 @@ def upsert_measurement_corrections(spark: SparkSession, base: str) -> DataFrame:
 def upsert_capture_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """capture after merging the capture_feed snapshot on (spring_ref, capture_no) in one load."""
     schema = open_schema(spark, base, "upsert_capture")
-    rules = loads.UpsertRules("capture", on=FEED_KEYS["capture_feed"], id_order=CAPTURE_ID_ORDER, batch_col=None)
+    rules = loads.UpsertRules("capture", on=FEED_KEYS["capture_feed"], id_order=capture_id_order(), batch_col=None)
     loads.upsert_feed(schema, read_table(spark, base, "capture_feed"), rules, "upsert_capture")
     return schema.read("capture")
 
@@ -615,7 +625,7 @@ def replace_capture_from_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """capture replaced by the checked capture_feed snapshot; unchanged if refused."""
     schema = open_schema(spark, base, "replace_capture")
     try:
-        loads.replace_table(schema, read_table(spark, base, "capture_feed"), "capture", CAPTURE_ID_ORDER)
+        loads.replace_table(schema, read_table(spark, base, "capture_feed"), "capture", capture_id_order())
     except reset.RefusedLoad:
         pass
     return schema.read("capture")
@@ -713,7 +723,7 @@ def stream_append_measurements(spark: SparkSession, base: str) -> DataFrame:
 
     def apply(df: DataFrame, epoch: int) -> None:
         loads.append_feed(schema, df, "measurement", "stream_append", FEEDS["measurement_feed"][1],
-                          MEASUREMENT_ID_ORDER)
+                          measurement_id_order())
 
     checkpoint = schema.store.root + "/_stream"
     streams.run_until_drained(stream, apply, checkpoint)
@@ -739,7 +749,7 @@ def stream_upsert_measurement_corrections(spark: SparkSession, base: str) -> Dat
     """measurement after applying measurement_feed as a stream of corrections and new readings."""
     schema = open_schema(spark, base, "stream_corrections")
     stream = streams.read_feed_stream(spark, base, "measurement_feed", _feed_schema(spark, base, "measurement_feed"))
-    rules = loads.UpsertRules("measurement", on=FEED_KEYS["measurement_feed"], id_order=MEASUREMENT_ID_ORDER)
+    rules = loads.UpsertRules("measurement", on=FEED_KEYS["measurement_feed"], id_order=measurement_id_order())
 
     def apply(df: DataFrame, epoch: int) -> None:
         loads.upsert_feed(schema, df, rules, "stream_corrections", metadata=FEEDS["measurement_feed"][1])
@@ -791,14 +801,14 @@ def concurrent_feed_loads(spark: SparkSession, base: str) -> DataFrame:
             out.append((scenario, name, f"failed: {type(exc).__name__}", int(stats.get("retries", 0))))
 
     schema = open_schema(spark, base, "concurrent")
-    spring_rules = loads.UpsertRules("spring", on=FEED_KEYS["spring_feed"], id_order=SPRING_ID_ORDER)
+    spring_rules = loads.UpsertRules("spring", on=FEED_KEYS["spring_feed"], id_order=spring_id_order())
     jobs = {
         "upsert spring_feed": lambda st: loads.upsert_feed(
             schema, read_table(spark, base, "spring_feed"), spring_rules, "springs",
             metadata=FEEDS["spring_feed"][1], carry=("extracted_at",), stats=st),
         "append measurement_feed": lambda st: loads.append_feed(
             schema, read_table(spark, base, "measurement_feed"), "measurement", "measurements",
-            FEEDS["measurement_feed"][1], MEASUREMENT_ID_ORDER, stats=st),
+            FEEDS["measurement_feed"][1], measurement_id_order(), stats=st),
     }
     threads = [threading.Thread(target=run, args=(n, f, "two loads")) for n, f in jobs.items()]
     for t in threads:

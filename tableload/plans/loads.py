@@ -206,7 +206,8 @@ def upsert_batch(schema: TargetSchema, state, batch: DataFrame, rules: UpsertRul
     n = batch.count()
     repeated = checks.any_rows(checks.duplicate_keys(batch, keys))
     stored = schema.read(rules.table, state)
-    merged = merge_frames(stored, batch, spec, keys, kept, carry=carry,
+    tagged = batch.withColumn("_row", F.monotonically_increasing_id())
+    merged = merge_frames(stored, tagged, spec, keys, kept, carry=[*carry, "_row"],
                           small_incoming=n <= rules.small_batch_rows)
     fks = checked_references(spec, incoming_cols)
     parents = parent_keys(schema, state, fks)
@@ -225,8 +226,13 @@ def upsert_batch(schema: TargetSchema, state, batch: DataFrame, rules: UpsertRul
     ids_changed = changed.filter(F.col(idc).isNotNull()).select(idc).distinct()
     small = n <= rules.small_batch_rows
     probe = F.broadcast(ids_changed) if small else ids_changed
+    # A stored row counts once even when a repeated key matched it twice.
+    identity = F.when(F.col(IN_TARGET), F.struct(F.lit(0).alias("side"), F.to_json(F.struct(*keys)).alias("key"),
+                                                 F.lit(None).cast("long").alias("row"))) \
+        .otherwise(F.struct(F.lit(1).alias("side"), F.lit(None).cast("string").alias("key"),
+                            F.col("_row").alias("row")))
     clash = (merged.filter(F.col(idc).isNotNull()).join(probe, idc, "left_semi")
-             .groupBy(idc).count().filter(F.col("count") > 1))
+             .groupBy(idc).agg(F.countDistinct(identity).alias("count")).filter(F.col("count") > 1))
     if checks.any_rows(clash):
         broken.add("id_taken")
     result = {"rows": n, "matched": facts["matched"] or 0, "inserted": facts["inserted"] or 0,
