@@ -358,16 +358,17 @@ def assign_ids_measurement_feed(spark: SparkSession, base: str, start: int | Non
 # approximate profiles
 # --------------------------------------------------------------------------
 
-# Relative standard deviation of the distinct-count sketches: at 1% the 5%
-# bound holds with far more than 95% probability.
-SKETCH_RSD = 0.01
+# Distinct counts use HLL sketches with 2**14 buckets (about 0.8% standard
+# error, so the 5% bound holds far more often than 95% of the time). The sketch
+# travels as one compact binary value per partition, however many columns.
+SKETCH_LG_K = 14
 
 
-def _distinct_input(c: Column, dtype: T.DataType) -> Column:
-    """Values for the sketch; lists and bytes are hashed whole, NULL stays NULL."""
-    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType, T.BinaryType)):
-        return F.when(c.isNotNull(), F.xxhash64(c))
-    return c
+def approx_distinct(c: Column) -> Column:
+    """Estimated number of distinct non-NULL values; every type is hashed whole
+    (lists and bytes included) to a 64-bit value first."""
+    hashed = F.when(c.isNotNull(), F.xxhash64(c))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_LG_K)).cast("double")
 
 
 def approx_feed_key_cardinality(spark: SparkSession, base: str) -> DataFrame:
@@ -378,9 +379,9 @@ def approx_feed_key_cardinality(spark: SparkSession, base: str) -> DataFrame:
         complete = F.lit(True)
         for k in key:
             complete = complete & F.col(k).isNotNull()
-        value = F.col(key[0]) if len(key) == 1 else F.xxhash64(*[F.col(k) for k in key])
+        value = F.struct(*[F.col(k) for k in key])
         parts.append(df.agg(F.count(F.lit(1)).alias("rows"),
-                            F.approx_count_distinct(F.when(complete, value), SKETCH_RSD).cast("double").alias("keys"))
+                            approx_distinct(F.when(complete, value)).alias("keys"))
                      .select(F.lit(feed).alias("feed_table"), "rows", "keys"))
     return _union(parts)
 
@@ -394,7 +395,7 @@ def approx_feed_column_profile(spark: SparkSession, base: str) -> DataFrame:
         for i, f in enumerate(df.schema.fields):
             c = F.col(f"`{f.name}`")
             aggs.append(F.sum(c.isNull().cast("long")).alias(f"_n{i}"))
-            aggs.append(F.approx_count_distinct(_distinct_input(c, f.dataType), SKETCH_RSD).alias(f"_d{i}"))
+            aggs.append(approx_distinct(c).alias(f"_d{i}"))
         stacked = F.explode(F.array(*[
             F.struct(F.lit(f.name).alias("column_name"), F.col(f"_n{i}").alias("nulls"),
                      F.col(f"_d{i}").cast("double").alias("distinct"))

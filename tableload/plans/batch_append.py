@@ -10,10 +10,12 @@ set-wise:
    batch or already stored) plus its row count, missing-id count and largest id.
 2. The driver walks these per-batch summaries in batch order, accepting every
    batch without a broken rule and laying out the id range each one draws.
-3. One pass looks for interactions between batches: a key or id shared with an
-   earlier accepted batch, or an id inside an earlier batch's drawn range. The
-   earliest accepted batch with such an interaction is rejected and steps 2-3
-   repeat from there. Usually the first pass finds nothing.
+3. Batches interact only through keys or ids that occur in several batches and
+   through ids at or above the counter (which may fall inside a range an earlier
+   batch draws). That material is usually small; behind a size check it is
+   collected and the driver's walk of step 2 settles every batch exactly. Past
+   the size limit, cluster passes look for the earliest accepted batch with an
+   interaction, reject it and repeat from there.
 4. All accepted rows are numbered and written in one job.
 
 Only per-batch summaries (one row per batch) reach the driver. Pre-aggregating
@@ -159,8 +161,83 @@ def interactions(spark: SparkSession, feed: DataFrame, verdicts: list[BatchVerdi
     return found
 
 
+# Interaction material (keys and ids seen in several batches, ids at or above
+# the counter) up to this many rows is resolved on the driver in one walk;
+# more than that falls back to iterative passes on the cluster.
+DRIVER_RESOLVE_ROWS = 2_000_000
+
+
+def _interaction_material(feed: DataFrame, rules: AppendRules, counter: int, limit: int):
+    """Per batch: keys and ids it shares with other batches, and its ids at or
+    above ``counter`` (only those can fall inside a range the counter draws).
+    None when more than ``limit`` rows would reach the driver."""
+    b, idc, key = rules.batch_col, rules.id_col, list(rules.key)
+
+    def shared(cols: list[str]) -> DataFrame:
+        pairs = feed.filter(_not_null(cols)).select(*cols, b).distinct()
+        multi = pairs.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
+        return pairs.join(multi, cols, "left_semi")
+
+    parts = {
+        "key": shared(key).select(b, F.struct(*key).alias("v")),
+        "id": shared([idc]).select(b, F.struct(F.col(idc)).alias("v")),
+        "high": feed.filter(F.col(idc) >= F.lit(counter)).select(b, F.struct(F.col(idc)).alias("v")).distinct(),
+    }
+    out: dict[str, dict[int, list]] = {}
+    for name, df in parts.items():
+        got = df.limit(limit + 1).collect()
+        if len(got) > limit:
+            return None
+        limit -= len(got)
+        per: dict[int, list] = {}
+        for r in got:
+            per.setdefault(r[b], []).append(tuple(r["v"]))
+        out[name] = per
+    return out
+
+
+def _walk(verdicts: list[BatchVerdict], material: dict, counter: int) -> int:
+    """Accept batches in order against everything accepted before them."""
+    import bisect
+
+    claimed_keys: set = set()
+    claimed_ids: set = set()
+    starts: list[int] = []
+    ends: list[int] = []
+    for v in verdicts:
+        keys = material["key"].get(v.batch, ())
+        ids_ = material["id"].get(v.batch, ())
+        if any(k in claimed_keys for k in keys):
+            v.broken.add("key_stored")
+        if any(i in claimed_ids for i in ids_):
+            v.broken.add("id_taken")
+        for (e,) in material["high"].get(v.batch, ()):
+            j = bisect.bisect_right(starts, e) - 1
+            if j >= 0 and e <= ends[j]:
+                v.broken.add("id_taken")
+                break
+        v.accepted = not v.broken
+        v.first_id = None
+        if not v.accepted:
+            continue
+        claimed_keys.update(keys)
+        claimed_ids.update(ids_)
+        start = max(counter, (v.max_id or 0) + 1)
+        if v.missing_ids:
+            if start + v.missing_ids - 1 > MAX_ID:
+                raise IdRangeError(f"batch {v.batch} would draw ids past {MAX_ID}")
+            v.first_id = start
+            starts.append(start)
+            ends.append(start + v.missing_ids - 1)
+            counter = start + v.missing_ids
+        else:
+            counter = max(counter, (v.max_id or 0) + 1)
+    return counter
+
+
 def resolve(spark: SparkSession, feed: DataFrame, stored: DataFrame, parents: dict[str, DataFrame],
-            rules: AppendRules, counter: int) -> tuple[list[BatchVerdict], int]:
+            rules: AppendRules, counter: int, driver_rows: int = DRIVER_RESOLVE_ROWS,
+            ) -> tuple[list[BatchVerdict], int]:
     """Verdicts for every batch of ``feed`` (sorted by batch) and the counter after them."""
     summary = {r["batch"]: r for r in batch_summary(feed, rules).collect()}
     broken: dict[int, set[str]] = {}
@@ -168,6 +245,9 @@ def resolve(spark: SparkSession, feed: DataFrame, stored: DataFrame, parents: di
         broken.setdefault(r["batch"], set()).add(r["rule"])
     verdicts = [BatchVerdict(bt, s["rows"], s["missing_ids"], s["max_id"], set(broken.get(bt, ())))
                 for bt, s in sorted(summary.items())]
+    material = _interaction_material(feed, rules, counter, driver_rows) if driver_rows else None
+    if material is not None:
+        return verdicts, _walk(verdicts, material, counter)
     dynamic: dict[int, set[str]] = {}
     while True:
         end = _lay_out(verdicts, dynamic, counter)

@@ -19,7 +19,7 @@ from tableload.operators.cascade import referencing_columns
 from tableload.operators.conform import conform, present_columns
 from tableload.operators.ids import assign_ids
 from tableload.operators.merge import IN_SOURCE, IN_TARGET, merge_frames, normalize_keep, normalize_keys
-from tableload.plans import batch_append
+from tableload.plans import batch_append, batch_upsert
 from tableload.plans.reset import RefusedLoad
 from tableload.plans.target import TargetSchema
 from tableload.sources.store import ConcurrentCommitError, Store
@@ -261,6 +261,15 @@ def upsert_feed(schema: TargetSchema, feed: DataFrame, rules: UpsertRules, job:
     incoming = present_columns(feed, spec, metadata=[m for m in metadata if m not in carry_cols],
                                carry=carry_cols)
     if bcol:
+        while True:
+            try:
+                if _upsert_setwise(schema, incoming, rules, job, carry_cols, stop):
+                    return recorded_verdicts(schema, job)
+                break
+            except ConcurrentCommitError:
+                stats["retries"] += 1
+                if stats["retries"] > max_retries:
+                    raise
         batches = sorted(r[0] for r in incoming.select(bcol).distinct().collect())
     else:
         batches = [None]
@@ -272,6 +281,56 @@ def upsert_feed(schema: TargetSchema, feed: DataFrame, rules: UpsertRules, job:
     return recorded_verdicts(schema, job)
 
 
+def _upsert_setwise(schema: TargetSchema, incoming: DataFrame, rules: UpsertRules, job: str,
+                    carry_cols: list[str], stop: StopAt | None) -> bool:
+    """Apply every pending batch in a few passes when batches are independent
+    (see :mod:`tableload.plans.batch_upsert`); False when they are not."""
+    spark = schema.spark
+    spec = schema.catalog[rules.table]
+    idc = spec.id_col
+    bcol = rules.batch_col
+    state = schema.state()
+    done = state.progress.get(job, {}).get("last_batch")
+    pending = incoming if done is None else incoming.filter(F.col(bcol) > F.lit(done))
+    if not checks.any_rows(pending):
+        return True
+    keys = normalize_keys(spec, list(rules.on))
+    incoming_cols = [c for c in pending.columns if c not in carry_cols]
+    kept = normalize_keep(spec, rules.keep, incoming_cols, keys)
+    stored = schema.read(rules.table, state)
+    if not batch_upsert.independent(pending, stored, keys, idc, kept, bcol):
+        return False
+    merged = batch_upsert.merge_all(pending, stored, spec, keys, kept, carry_cols)
+    fks = checked_references(spec, incoming_cols)
+    parents = parent_keys(schema, state, fks)
+    required = [c for c in spec.required if c != idc]
+    counter = schema.counter(state)
+    high = batch_upsert.high_ids(merged, idc, bcol, counter, batch_upsert.DRIVER_RESOLVE_ROWS)
+    if high is None:
+        return False
+    by_batch = batch_upsert.static_verdicts(merged, stored, spec, keys, parents, fks, required, bcol)
+    verdicts = [by_batch[b] for b in sorted(by_batch)]
+    end = batch_upsert.walk(verdicts, high, counter)
+    final = batch_upsert.final_table(spark, stored, merged, spec, keys, verdicts, bcol, list(rules.id_order))
+    report = _verdict_rows(spark, [(v.batch, v.rows, v.matched, v.inserted, v.accepted, sorted(v.broken))
+                                   for v in verdicts])
+
+    def write() -> str:
+        return schema.store.write_segment(final, rules.table)
+
+    seg = stop.before_commit(write) if stop else write()
+    vname = _verdict_table(job)
+    old_v = state.tables.get(vname, {"segments": []})["segments"]
+    vseg = schema.store.write_segment(report, vname)
+    schema.store.commit(state, tables={rules.table: {**state.tables[rules.table], "segments": [seg]},
+                                       vname: Store.entry(report.schema, old_v + [vseg])},
+                        next_id=end, progress={job: {"last_batch": verdicts[-1].batch, "next_id": end,
+                                                     "done": True}})
+    if stop:
+        stop.after_commit()
+    return True
+
+
 def _upsert_step(schema: TargetSchema, incoming: DataFrame, rules: UpsertRules, job: str, b,
                  carry_cols: list[str], stop: StopAt | None) -> bool:
     """Apply one batch; False when another writer committed first."""
