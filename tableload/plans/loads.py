@@ -172,6 +172,13 @@ class UpsertRules:
     small_batch_rows: int = 2_000_000
 
 
+def _all_set(cols: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def _merge_flags(merged: DataFrame, spec: TableSpec, parents: dict[str, DataFrame],
                  fks: Sequence[ForeignKey], required: Sequence[str], idc: str) -> DataFrame:
     """Per merged row: the rules a changed or inserted row breaks."""
@@ -203,8 +210,12 @@ def upsert_batch(schema: TargetSchema, state, batch: DataFrame, rules: UpsertRul
     keys = normalize_keys(spec, list(rules.on))
     incoming_cols = [c for c in batch.columns if c not in carry]
     kept = normalize_keep(spec, rules.keep, incoming_cols, keys)
-    n = batch.count()
-    repeated = checks.any_rows(checks.duplicate_keys(batch, keys))
+    sizes = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                     F.max(_all_set(keys)).alias("_complete")) \
+        .agg(F.sum("_n").alias("rows"),
+             F.max(F.when(F.col("_complete") & (F.col("_n") > 1), True)).alias("repeated")).first()
+    n = int(sizes["rows"] or 0)
+    repeated = bool(sizes["repeated"])
     stored = schema.read(rules.table, state)
     tagged = batch.withColumn("_row", F.monotonically_increasing_id())
     merged = merge_frames(stored, tagged, spec, keys, kept, carry=[*carry, "_row"],
@@ -219,6 +230,7 @@ def upsert_batch(schema: TargetSchema, state, batch: DataFrame, rules: UpsertRul
         F.sum(F.when(~F.col(IN_TARGET), 1).otherwise(0)).alias("inserted"),
         F.array_distinct(F.flatten(F.collect_list("_rules"))).alias("rules"),
         F.max(idc).alias("max_id"),
+        F.sum(F.when(~F.col(IN_TARGET) & F.col(idc).isNull(), 1).otherwise(0)).alias("missing"),
     ).first()
     broken = set(facts["rules"] or [])
     if repeated:
@@ -236,7 +248,7 @@ def upsert_batch(schema: TargetSchema, state, batch: DataFrame, rules: UpsertRul
     if checks.any_rows(clash):
         broken.add("id_taken")
     result = {"rows": n, "matched": facts["matched"] or 0, "inserted": facts["inserted"] or 0,
-              "max_id": facts["max_id"], "broken": broken}
+              "max_id": facts["max_id"], "missing": facts["missing"] or 0, "broken": broken}
     return merged, result
 
 
@@ -358,9 +370,12 @@ def _upsert_step(schema: TargetSchema, incoming: DataFrame, rules: UpsertRules,
         start = max(counter, (facts["max_id"] or 0) + 1)
         has_id = merged.filter(F.col(idc).isNotNull() | ~F.col(IN_SOURCE) | F.col(IN_TARGET))
         need = merged.filter(F.col(idc).isNull() & F.col(IN_SOURCE) & ~F.col(IN_TARGET))
-        filled, end = assign_ids(need, list(rules.id_order), start=start, id_col=idc)
+        if facts["missing"]:
+            filled, end = assign_ids(need, list(rules.id_order), start=start, id_col=idc)
+            final = has_id.select(*spec.columns).unionByName(filled.select(*spec.columns))
+        else:
+            end, final = start, has_id.select(*spec.columns)
         end = max(end, counter)
-        final = has_id.select(*spec.columns).unionByName(filled.select(*spec.columns))
 
         def write() -> str:
             return schema.store.write_segment(final, rules.table)
