@@ -281,8 +281,9 @@ def validate_target_schema(spark: SparkSession, base: str) -> DataFrame:
                          .select(F.lit(name).alias("table_name"), F.lit("unique").alias("rule"),
                                  F.lit(group).alias("constraint_name"), "violations"))
         for fk in spec.foreign_keys:
-            orphans = checks.orphan_rows(df.select(fk.column), tables[fk.ref_table], fk.column, fk.ref_column)
-            parts.append(orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
+            per_value = df.filter(F.col(fk.column).isNotNull()).groupBy(fk.column).agg(F.count(F.lit(1)).alias("_n"))
+            orphans = checks.orphan_rows(per_value, tables[fk.ref_table], fk.column, fk.ref_column)
+            parts.append(orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations"))
                          .select(F.lit(name).alias("table_name"), F.lit("reference").alias("rule"),
                                  F.lit(fk.column).alias("constraint_name"), "violations"))
     return _union(parts)

@@ -86,7 +86,10 @@ def static_rules(feed: DataFrame, stored: DataFrame, parents: dict[str, DataFram
     if rules.required:
         tag(checks.null_violations(feed, list(rules.required)), "null_required")
     for fk in rules.references:
-        tag(checks.orphan_rows(feed, parents[fk.column], fk.column, fk.ref_column), reference_rule(fk))
+        # Distinct (batch, reference) pairs first: a reference held by a large
+        # share of the rows shrinks to one row per batch before the anti join.
+        refs = feed.filter(F.col(fk.column).isNotNull()).select(b, fk.column).distinct()
+        tag(checks.orphan_rows(refs, parents[fk.column], fk.column, fk.ref_column), reference_rule(fk))
     tag(checks.duplicate_keys(feed, [b, *key]), "key_repeated")
     tag(checks.duplicate_keys(feed, [b, idc]), "id_taken")
     tag(feed.filter(_not_null(key)).join(stored.select(*key), key, "left_semi"), "key_stored")
