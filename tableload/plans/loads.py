@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -218,8 +219,10 @@ def upsert_batch(schema: TargetSchema, state, batch: DataFrame, rules: UpsertRul
     repeated = bool(sizes["repeated"])
     stored = schema.read(rules.table, state)
     tagged = batch.withColumn("_row", F.monotonically_increasing_id())
+    # The merged table feeds the checks, the id numbering and the write; keep
+    # it (spilling to disk if need be) rather than re-running the merge.
     merged = merge_frames(stored, tagged, spec, keys, kept, carry=[*carry, "_row"],
-                          small_incoming=n <= rules.small_batch_rows)
+                          small_incoming=n <= rules.small_batch_rows).persist(StorageLevel.MEMORY_AND_DISK)
     fks = checked_references(spec, incoming_cols)
     parents = parent_keys(schema, state, fks)
     required = [c for c in spec.required if c != idc]
@@ -356,8 +359,27 @@ def _upsert_step(schema: TargetSchema, incoming: DataFrame, rules: UpsertRules,
         return True
     if not bcol and state.progress.get(job, {}).get("done"):
         return True
-    batch = incoming.filter(F.col(bcol) == F.lit(b)) if bcol else incoming
+    batch = (incoming.filter(F.col(bcol) == F.lit(b)) if bcol else incoming).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _apply_batch(schema, state, batch, rules, job, b, carry_cols, stop)
+    finally:
+        batch.unpersist()
+
+
+def _apply_batch(schema: TargetSchema, state, batch: DataFrame, rules: UpsertRules, job: str, b,
+                 carry_cols: list[str], stop: StopAt | None) -> bool:
     merged, facts = upsert_batch(schema, state, batch, rules, carry_cols)
+    try:
+        return _publish_batch(schema, state, merged, facts, rules, job, b, stop)
+    finally:
+        merged.unpersist()
+
+
+def _publish_batch(schema: TargetSchema, state, merged: DataFrame, facts: dict, rules: UpsertRules,
+                   job: str, b, stop: StopAt | None) -> bool:
+    spark = schema.spark
+    spec = schema.catalog[rules.table]
+    idc = spec.id_col
     accepted = not facts["broken"]
     counter = schema.counter(state)
     report = _verdict_rows(spark, [(b if b is not None else 0, facts["rows"], facts["matched"],
