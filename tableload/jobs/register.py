@@ -314,6 +314,30 @@ def replace_spring_refused(spark: SparkSession, base: str) -> DataFrame:
     raise RuntimeError("replacing a referenced table was not refused")
 
 
+def spring_feed_code_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Feed codes that equal no stored code exactly but one after trimming and
+    lower-casing: the exact-match upsert would insert them as new springs."""
+    feed = read_table(spark, base, "spring_feed").filter(F.col("code").isNotNull()) \
+        .groupBy("batch_no", "code").agg(F.count(F.lit(1)).alias("rows"))
+    stored = read_table(spark, base, "spring").filter(F.col("code").isNotNull()).select(
+        F.col("code").alias("stored_code"), strip_fold(F.col("code")).alias("_fold"))
+    exact = stored.select(F.col("stored_code").alias("code"))
+    unmatched = feed.join(exact, "code", "left_anti")
+    return (unmatched.join(stored, strip_fold(unmatched["code"]) == stored["_fold"])
+            .select("batch_no", "code", "stored_code", "rows"))
+
+
+def late_measurements_per_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed batch, readings whose time is not after the latest stored reading
+    of their spring (late rows, merged like any other), and all its rows."""
+    latest = (read_table(spark, base, "measurement").groupBy("spring_ref")
+              .agg(F.max("measured_at").alias("_latest")))
+    feed = read_table(spark, base, "measurement_feed")
+    late = F.col("_latest").isNotNull() & F.col("measured_at").isNotNull() & (F.col("measured_at") <= F.col("_latest"))
+    return (feed.join(latest, "spring_ref", "left").groupBy("batch_no")
+            .agg(F.sum(late.cast("long")).alias("late_rows"), F.count(F.lit(1)).alias("rows")))
+
+
 # --------------------------------------------------------------------------
 # ids and registries
 # --------------------------------------------------------------------------

@@ -314,3 +314,18 @@ SELECT coalesce(t_id, (SELECT s FROM start_) - 1 + row_number() OVER (
 FROM snap WHERE NOT (SELECT r FROM refused)
 UNION ALL
 SELECT * FROM capture WHERE (SELECT r FROM refused)"""
+
+SPRING_CODE_CASE_VARIANTS_SQL = """
+WITH feed AS (SELECT batch_no, code, count(*) AS rows FROM spring_feed WHERE code IS NOT NULL
+              GROUP BY batch_no, code)
+SELECT f.batch_no, f.code, s.code AS stored_code, f.rows
+FROM feed f JOIN spring s
+  ON lower(regexp_replace(s.code, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(f.code, '^\\s+|\\s+$', '', 'g'))
+WHERE NOT EXISTS (SELECT 1 FROM spring x WHERE x.code = f.code)"""
+
+LATE_READINGS_PER_BATCH_SQL = """
+SELECT f.batch_no,
+       sum(CASE WHEN f.measured_at <= (SELECT max(m.measured_at) FROM measurement m WHERE m.spring_ref = f.spring_ref)
+                THEN 1 ELSE 0 END) AS late_rows,
+       count(*) AS rows
+FROM measurement_feed f GROUP BY f.batch_no"""

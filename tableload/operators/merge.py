@@ -135,3 +135,9 @@ def upsert(target: DataFrame, source: DataFrame, spec: TableSpec, on: str | Sequ
             raise DuplicateKeyError(f"{spec.name}: the source repeats key {repeated[0].asDict()}")
     merged = merge_frames(target, incoming, spec, keys, kept, small_incoming=small_incoming)
     return merged.select(*spec.columns)
+
+
+def upsert_keep(target: DataFrame, source: DataFrame, spec: TableSpec, on: str | Sequence[str],
+                keep: Iterable[str], metadata: Iterable[str] = (), small_incoming: bool = False) -> DataFrame:
+    """The upsert with ``keep`` columns written on insert only and never changed on a match."""
+    return upsert(target, source, spec, on, keep=keep, metadata=metadata, small_incoming=small_incoming)

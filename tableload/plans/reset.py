@@ -93,7 +93,7 @@ def next_id_after_reset(tables: Mapping[str, DataFrame], catalog: Catalog, seede
     return max(1 + seeded_rows, high)
 
 
-def reset_frames(spark: SparkSession, catalog: Catalog, tables: Mapping[str, DataFrame],
+def reset_target(spark: SparkSession, catalog: Catalog, tables: Mapping[str, DataFrame],
                  dataset_defs, basket_defs, enabled: bool = True,
                  datasets: str = registry.DATASET_TABLE, baskets: str = registry.BASKET_TABLE,
                  ) -> DataFrame:
@@ -109,6 +109,9 @@ def reset_frames(spark: SparkSession, catalog: Catalog, tables: Mapping[str, Dat
     return row_counts(spark, cleared).withColumn("next_id", F.lit(nxt).cast("bigint"))
 
 
+reset_frames = reset_target
+
+
 def reset_schema(schema, dataset_defs, basket_defs, enabled: bool = True,
                  datasets: str = registry.DATASET_TABLE, baskets: str = registry.BASKET_TABLE) -> int | None:
     """Reset a stored target schema in one commit and return the new counter.

@@ -40,6 +40,8 @@ ORACLES = {
     "start_hook_gated_reset": sql.NO_RESET_SQL,
     "clear_cascade_from_registries": sql.REGISTRY_CASCADE_CLEAR_SQL,
     "clear_dataset_rows": sql.DATASET_ROWS_REMOVED_SQL,
+    "spring_feed_code_variants": sql.SPRING_CODE_CASE_VARIANTS_SQL,
+    "late_measurements_per_batch": sql.LATE_READINGS_PER_BATCH_SQL,
 }
 
 
