@@ -112,12 +112,14 @@ def static_verdicts(merged: DataFrame, stored: DataFrame, spec: TableSpec, keys:
         nulls = F.greatest(*[F.col(c).isNull() for c in required]) if len(required) > 1 \
             else F.col(required[0]).isNull()
         rules.append(F.when(nulls, F.lit("null_required")))
+    unknown_refs = []
     for fk in fks:
-        ref = parents[fk.column].select(F.col(fk.ref_column).alias(f"_ref_{fk.column}")).distinct() \
-            .withColumn(f"_hit_{fk.column}", F.lit(True))
-        flagged = flagged.join(ref, flagged[fk.column] == ref[f"_ref_{fk.column}"], "left")
-        rules.append(F.when(F.col(fk.column).isNotNull() & F.col(f"_hit_{fk.column}").isNull(),
-                            F.lit(reference_rule(fk))))
+        # Distinct (batch, reference) pairs first, so a reference held by a
+        # large share of the rows is one row per batch in the anti join.
+        pairs = merged.filter(F.col(fk.column).isNotNull()).select(bcol, fk.column).distinct()
+        unknown_refs.append((reference_rule(fk),
+                             checks.orphan_rows(pairs, parents[fk.column], fk.column, fk.ref_column)
+                             .select(F.col(bcol).alias("batch")).distinct()))
     owners = stored.select(F.col(idc).alias("_owner_id"), *[F.col(k).alias(f"_owner_{k}") for k in keys])
     flagged = flagged.join(owners, flagged[idc] == owners["_owner_id"], "left")
     same_key = F.lit(True)
@@ -145,6 +147,9 @@ def static_verdicts(merged: DataFrame, stored: DataFrame, spec: TableSpec, keys:
         out[r["batch"]].broken.add("id_taken")
     for r in twice_key.collect():
         out[r["batch"]].broken.add("key_repeated")
+    for rule, batches in unknown_refs:
+        for r in batches.collect():
+            out[r["batch"]].broken.add(rule)
     return out
 
 

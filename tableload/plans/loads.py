@@ -170,7 +170,9 @@ class UpsertRules:
     keep: tuple[str, ...] = ()
     id_order: tuple[str | Column, ...] = ()
     batch_col: str | None = "batch_no"
-    small_batch_rows: int = 2_000_000
+    # Batches up to this many rows are broadcast into the merge, so the stored
+    # table is never shuffled; larger ones use a shuffled full outer join.
+    small_batch_rows: int = 100_000
 
 
 def _all_set(cols: Sequence[str]) -> Column:
