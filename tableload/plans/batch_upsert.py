@@ -17,7 +17,8 @@ import bisect
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableload.operators import checks
@@ -219,3 +220,256 @@ def final_table(spark: SparkSession, stored: DataFrame, merged: DataFrame, spec:
         filled = numbered.join(F.broadcast(off), bcol).withColumn(idc, (F.col("_k") + F.col("_off")).cast("long"))
         out = out.unionByName(filled.select(*spec.columns))
     return out
+
+
+# --------------------------------------------------------------------------
+# batches that share keys
+# --------------------------------------------------------------------------
+
+def _tagged_feed(incoming: DataFrame) -> DataFrame:
+    """The feed with a stable per-row tag (checkpointed, so every pass sees the same tags)."""
+    return incoming.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def chained(spark: SparkSession, incoming: DataFrame, stored: DataFrame, spec: TableSpec, keys: Sequence[str],
+            kept: set[str], carry: Sequence[str], bcol: str, parents: dict[str, DataFrame],
+            fks: Sequence[ForeignKey], required: Sequence[str], counter: int, id_order: Sequence[Column],
+            limit: int = DRIVER_RESOLVE_ROWS):
+    """Settle batches that share keys without applying them one at a time.
+
+    Each key's rows are chained in batch order with windows: a row sees the
+    stored row and the rows of earlier accepted batches, takes the latest
+    non-NULL value of each updatable column and the first (creating) row's
+    value of each kept or absent column. The driver then walks the per-batch
+    flags, id claims and drawn ranges; when its accepted set differs from the
+    one assumed, the pass repeats with the new set. Each pass fixes at least
+    the earliest batch that changed, so it ends. Returns (verdicts, counter,
+    final table), or None when a key would change its id along the way or the
+    material for the walk is too large; the caller then applies batches one
+    at a time. The last element releases the kept pass once the table is written.
+    """
+    idc = spec.id_col
+    keys = list(keys)
+    present = [c for c in spec.columns if c in incoming.columns]
+    keyed = _all_not_null(keys)
+    batches = sorted(r[0] for r in incoming.select(bcol).distinct().collect())
+    if not batches or batches[0] < 0:
+        return None
+    feed = _tagged_feed(incoming)
+    feed_keys = feed.filter(keyed).select(*keys).distinct()
+    stored_hit = stored.join(feed_keys, keys, "left_semi")
+    if idc in present and idc not in kept:
+        ids_per_key = (stored_hit.select(*keys, idc)
+                       .unionByName(feed.filter(keyed & F.col(idc).isNotNull()).select(*keys, idc))
+                       .distinct().groupBy(*keys).count().filter(F.col("count") > 1))
+        if checks.any_rows(ids_per_key):
+            return None
+
+    def value(c: str) -> Column:
+        return F.col(c) if c in present else default_value(spec, c)
+
+    cols = spec.columns
+    feed_el = feed.select(*[value(c).alias(f"_v_{c}") for c in cols], *carry, "_row",
+                          F.col(bcol).cast("long").alias("_batch"), F.lit(False).alias("_stored"))
+    stored_el = stored_hit.select(*[F.col(c).alias(f"_v_{c}") for c in cols],
+                                  *[F.lit(None).alias(c) for c in carry if c != bcol],
+                                  *([F.lit(None).cast("long").alias(bcol)] if bcol in carry else []),
+                                  F.lit(None).cast("long").alias("_row"),
+                                  F.lit(-1).cast("long").alias("_batch"), F.lit(True).alias("_stored"))
+    stored_el = stored_el.select(*feed_el.columns)
+    chain = feed_el.filter(_all_not_null([f"_v_{k}" for k in keys])).unionByName(stored_el)
+    loose = feed_el.filter(~_all_not_null([f"_v_{k}" for k in keys]))
+    stored_ids = stored.filter(F.col(idc).isNotNull()).select(F.col(idc).alias("_sid"))
+
+    def merged_rows(accepted: list[int]) -> DataFrame:
+        acc = F.col("_stored") | F.col("_batch").isin(accepted) if accepted else F.col("_stored")
+        w = Window.partitionBy(*[f"_v_{k}" for k in keys]).orderBy("_batch").rangeBetween(Window.unboundedPreceding, -1)
+        creator = F.first(F.when(acc, F.struct(*[F.col(f"_v_{c}").alias(c) for c in cols], F.col("_row").alias("_row"))),
+                          ignorenulls=True).over(w)
+        with_state = chain.withColumn("_creator", creator)
+        for c in present:
+            if c not in keys and c not in kept:
+                with_state = with_state.withColumn(f"_prior_{c}", F.last(F.when(acc, F.col(f"_v_{c}")),
+                                                                            ignorenulls=True).over(w))
+        rows = with_state.filter(~F.col("_stored"))
+        matched = F.col("_creator").isNotNull()
+        out = []
+        for c in cols:
+            v = F.col(f"_v_{c}")
+            if c in keys:
+                e = v
+            elif c in present and c not in kept:
+                e = F.when(matched, F.coalesce(v, F.col(f"_prior_{c}"))).otherwise(v)
+            else:
+                e = F.when(matched, F.col(f"_creator.{c}")).otherwise(v)
+            out.append(e.alias(c))
+        # A spring created without an id (it drew one) that a later row gives an
+        # id: the row re-ids the spring and its id is checked like a new one.
+        if idc in present and idc not in kept:
+            reid = matched & F.col(f"_prior_{idc}").isNull() & F.col(f"_v_{idc}").isNotNull()
+        else:
+            reid = F.lit(False)
+        keyed_rows = rows.select(*out, *carry, "_row", "_batch", matched.alias("_matched"),
+                                 F.when(matched, F.col("_creator._row")).otherwise(F.col("_row")).alias("_origin"),
+                                 reid.alias("_reid"))
+        loose_rows = loose.select(*[F.col(f"_v_{c}").alias(c) for c in cols], *carry, "_row", "_batch",
+                                  F.lit(False).alias("_matched"), F.col("_row").alias("_origin"),
+                                  F.lit(False).alias("_reid"))
+        return keyed_rows.unionByName(loose_rows)
+
+    def flags(merged: DataFrame) -> dict[int, UpsertVerdict]:
+        rules = []
+        if required:
+            nulls = F.greatest(*[F.col(c).isNull() for c in required]) if len(required) > 1 \
+                else F.col(required[0]).isNull()
+            rules.append(F.when(nulls, F.lit("null_required")))
+        arr = F.filter(F.array(*rules), lambda x: x.isNotNull()) if rules else F.array().cast("array<string>")
+        per = merged.groupBy("_batch").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.col("_matched").cast("long")).alias("matched"),
+            F.sum((~F.col("_matched") & F.col(idc).isNull()).cast("long")).alias("missing"),
+            F.max(idc).alias("max_id"),
+            F.array_distinct(F.flatten(F.collect_list(arr))).alias("rules"))
+        out = {r["_batch"]: UpsertVerdict(r["_batch"], r["rows"], r["matched"], r["rows"] - r["matched"],
+                                          r["missing"], r["max_id"], set(r["rules"] or [])) for r in per.collect()}
+        found = []
+        for fk in fks:
+            pairs = merged.filter(F.col(fk.column).isNotNull()).select("_batch", fk.column).distinct()
+            found.append(checks.orphan_rows(pairs, parents[fk.column], fk.column, fk.ref_column)
+                         .select("_batch").distinct().withColumn("_rule", F.lit(reference_rule(fk))))
+        new_ids = merged.filter((~F.col("_matched") | F.col("_reid")) & F.col(idc).isNotNull())
+        found.append(new_ids.join(stored_ids, new_ids[idc] == stored_ids["_sid"], "left_semi")
+                     .select("_batch").distinct().withColumn("_rule", F.lit("id_taken")))
+        identity = F.when(F.col("_matched"), F.to_json(F.struct(*keys))).otherwise(F.col("_row").cast("string"))
+        found.append(merged.filter(F.col(idc).isNotNull()).groupBy("_batch", idc)
+                     .agg(F.countDistinct(identity).alias("_n")).filter(F.col("_n") > 1)
+                     .select("_batch").distinct().withColumn("_rule", F.lit("id_taken")))
+        found.append(checks.duplicate_keys(merged, ["_batch", *keys]).select("_batch").distinct()
+                     .withColumn("_rule", F.lit("key_repeated")))
+        union = found[0]
+        for f in found[1:]:
+            union = union.unionByName(f)
+        for r in union.collect():
+            out[r["_batch"]].broken.add(r["_rule"])
+        return out
+
+    def material(merged: DataFrame):
+        new_ids = merged.filter((~F.col("_matched") | F.col("_reid")) & F.col(idc).isNotNull()) \
+            .select("_batch", idc, "_origin")
+        multi = new_ids.select(idc, "_batch").distinct().groupBy(idc).count().filter(F.col("count") > 1).select(idc)
+        claims = new_ids.join(multi, idc, "left_semi").limit(limit + 1).collect()
+        high = new_ids.filter(F.col(idc) >= F.lit(counter)).select("_batch", idc).distinct().limit(limit + 1).collect()
+        if len(claims) > limit or len(high) > limit:
+            return None
+        by_claim: dict[int, list] = {}
+        for r in claims:
+            by_claim.setdefault(r["_batch"], []).append((r[idc], r["_origin"]))
+        by_high: dict[int, list[int]] = {}
+        for r in high:
+            by_high.setdefault(r["_batch"], []).append(r[idc])
+        return by_claim, by_high
+
+    accepted = [b for b in batches]
+    merged = None
+    for _ in range(len(batches) + 1):
+        if merged is not None:
+            merged.unpersist()
+        # One pass feeds several aggregations; keep it rather than re-running the windows.
+        merged = merged_rows(accepted).persist(StorageLevel.MEMORY_AND_DISK)
+        per = flags(merged)
+        mat = material(merged)
+        if mat is None:
+            merged.unpersist()
+            return None
+        claims, high = mat
+        verdicts = [per[b] for b in sorted(per)]
+        hits: list[int] = []
+        end = _walk_claims(verdicts, claims, high, counter, hits)
+        now = [v.batch for v in verdicts if v.accepted]
+        if now == accepted:
+            break
+        accepted = now
+    else:
+        return None
+    if hits and checks.any_rows(merged.filter(F.col("_reid") & F.col("_batch").isin(accepted))):
+        # A re-id frees the drawn id; telling whether a later supplied id then
+        # fits takes the batch-at-a-time path.
+        merged.unpersist()
+        return None
+    final = _chained_final(spark, stored, merged, spec, keys, verdicts, bcol, id_order)
+    return verdicts, end, final, merged.unpersist
+
+
+def _walk_claims(verdicts: list[UpsertVerdict], claims: dict, high: dict, counter: int,
+                 hits: list[int] | None = None) -> int:
+    """``walk`` plus ids supplied by inserted rows of several batches: the first
+    accepted spring to supply an id owns it."""
+    owner: dict[int, int] = {}
+    starts: list[int] = []
+    ends: list[int] = []
+    for v in verdicts:
+        for t, origin in claims.get(v.batch, ()):
+            if t in owner and owner[t] != origin:
+                v.broken.add("id_taken")
+        for e in high.get(v.batch, ()):
+            j = bisect.bisect_right(starts, e) - 1
+            if j >= 0 and e <= ends[j]:
+                v.broken.add("id_taken")
+                if hits is not None:
+                    hits.append(v.batch)
+                break
+        v.accepted = not v.broken
+        v.first_id = None
+        if not v.accepted:
+            continue
+        for t, origin in claims.get(v.batch, ()):
+            owner.setdefault(t, origin)
+        start = max(counter, (v.max_id or 0) + 1)
+        if v.missing_ids:
+            if start + v.missing_ids - 1 > MAX_ID:
+                raise IdRangeError(f"batch {v.batch} would draw ids past {MAX_ID}")
+            v.first_id = start
+            starts.append(start)
+            ends.append(start + v.missing_ids - 1)
+            counter = start + v.missing_ids
+        else:
+            counter = max(counter, (v.max_id or 0) + 1)
+    return counter
+
+
+def _chained_final(spark: SparkSession, stored: DataFrame, merged: DataFrame, spec: TableSpec,
+                   keys: Sequence[str], verdicts: list[UpsertVerdict], bcol: str,
+                   id_order: Sequence[Column]) -> DataFrame:
+    """Stored rows no accepted batch touched, plus each spring's state after the
+    last accepted batch, with ids drawn for the springs created without one."""
+    idc = spec.id_col
+    cols = spec.columns
+    acc = [v for v in verdicts if v.accepted]
+    if not acc:
+        return stored.select(*cols)
+    rows = merged.filter(F.col("_batch").isin([v.batch for v in acc]))
+    need = rows.filter(~F.col("_matched") & F.col(idc).isNull())
+    offsets, before = [], 0
+    for v in acc:
+        if v.missing_ids:
+            offsets.append((v.batch, v.first_id - before))
+            before += v.missing_ids
+    keyed = _all_not_null(keys)
+    latest = (rows.filter(keyed).groupBy(*keys)
+              .agg(F.max_by(F.struct(*[F.col(c) for c in cols if c not in keys], "_origin"), "_batch").alias("_s"))
+              .select(*keys, *[F.col(f"_s.{c}").alias(c) for c in cols if c not in keys], F.col("_s._origin").alias("_origin")))
+    loose = rows.filter(~keyed).select(*cols, F.col("_row").alias("_origin"))
+    current = latest.select(*cols, "_origin").unionByName(loose)
+    if offsets:
+        numbered, count = dense_index(need.select("_row", "_batch", *[c for c in need.columns if c not in ("_row", "_batch")]),
+                                      [F.col("_batch"), *id_order])
+        if count != before:
+            raise RuntimeError(f"expected {before} rows without ids, numbered {count}")
+        off = spark.createDataFrame(offsets, "_batch long, _off long")
+        drawn = numbered.join(F.broadcast(off), "_batch").select(
+            F.col("_row").alias("_drawn_row"), (F.col("_k") + F.col("_off")).cast("long").alias("_drawn"))
+        current = (current.join(drawn, current["_origin"] == drawn["_drawn_row"], "left")
+                   .withColumn(idc, F.coalesce(F.col(idc), F.col("_drawn"))))
+    touched = rows.filter(keyed).select(*keys).distinct()
+    untouched = stored.join(touched, [stored[k] == touched[k] for k in keys], "left_anti").select(*cols)
+    return untouched.unionByName(current.select(*cols))

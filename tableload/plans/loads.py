@@ -311,31 +311,41 @@ def _upsert_setwise(schema: TargetSchema, incoming: DataFrame, rules: UpsertRule
     pending = incoming if done is None else incoming.filter(F.col(bcol) > F.lit(done))
     if not checks.any_rows(pending):
         return True
+    release = None
     keys = normalize_keys(spec, list(rules.on))
     incoming_cols = [c for c in pending.columns if c not in carry_cols]
     kept = normalize_keep(spec, rules.keep, incoming_cols, keys)
     stored = schema.read(rules.table, state)
-    if not batch_upsert.independent(pending, stored, keys, idc, kept, bcol):
-        return False
-    merged = batch_upsert.merge_all(pending, stored, spec, keys, kept, carry_cols)
     fks = checked_references(spec, incoming_cols)
     parents = parent_keys(schema, state, fks)
     required = [c for c in spec.required if c != idc]
     counter = schema.counter(state)
-    high = batch_upsert.high_ids(merged, idc, bcol, counter, batch_upsert.DRIVER_RESOLVE_ROWS)
-    if high is None:
-        return False
-    by_batch = batch_upsert.static_verdicts(merged, stored, spec, keys, parents, fks, required, bcol)
-    verdicts = [by_batch[b] for b in sorted(by_batch)]
-    end = batch_upsert.walk(verdicts, high, counter)
-    final = batch_upsert.final_table(spark, stored, merged, spec, keys, verdicts, bcol, list(rules.id_order))
+    if batch_upsert.independent(pending, stored, keys, idc, kept, bcol):
+        merged = batch_upsert.merge_all(pending, stored, spec, keys, kept, carry_cols)
+        high = batch_upsert.high_ids(merged, idc, bcol, counter, batch_upsert.DRIVER_RESOLVE_ROWS)
+        if high is None:
+            return False
+        by_batch = batch_upsert.static_verdicts(merged, stored, spec, keys, parents, fks, required, bcol)
+        verdicts = [by_batch[b] for b in sorted(by_batch)]
+        end = batch_upsert.walk(verdicts, high, counter)
+        final = batch_upsert.final_table(spark, stored, merged, spec, keys, verdicts, bcol, list(rules.id_order))
+    else:
+        settled = batch_upsert.chained(spark, pending, stored, spec, keys, kept, carry_cols, bcol, parents, fks,
+                                       required, counter, list(rules.id_order))
+        if settled is None:
+            return False
+        verdicts, end, final, release = settled
     report = _verdict_rows(spark, [(v.batch, v.rows, v.matched, v.inserted, v.accepted, sorted(v.broken))
                                    for v in verdicts])
 
     def write() -> str:
         return schema.store.write_segment(final, rules.table)
 
-    seg = stop.before_commit(write) if stop else write()
+    try:
+        seg = stop.before_commit(write) if stop else write()
+    finally:
+        if release is not None:
+            release()
     vname = _verdict_table(job)
     old_v = state.tables.get(vname, {"segments": []})["segments"]
     vseg = schema.store.write_segment(report, vname)
