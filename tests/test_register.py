@@ -178,3 +178,13 @@ def test_concurrent_loads_both_commit(spark, sf001):
     two = {r.table_name: r.rows for r in out if r.scenario == "two loads"}
     assert two["measurement"] == len(bruteforce.append_measurements(sf001)[0])
     assert two["spring"] == len(bruteforce.upsert_springs(sf001)[0])
+
+
+def test_batch_at_a_time_fallback_matches_row_model(spark, sf001, monkeypatch):
+    from tableload.plans import batch_upsert
+    monkeypatch.setattr(batch_upsert, "independent", lambda *a, **k: False)
+    monkeypatch.setattr(batch_upsert, "chained", lambda *a, **k: None)
+    expected, verdicts = bruteforce.upsert_springs(sf001)
+    assert_same(spark_bag(register.upsert_spring_feed(spark, sf001)), dict_bag(expected, bruteforce.SPRING_COLS))
+    assert_same(spark_bag(register.upsert_measurement_corrections(spark, sf001)),
+                dict_bag(bruteforce.upsert_measurements(sf001), bruteforce.MEASUREMENT_COLS))
