@@ -40,6 +40,32 @@ class ConversionError(TypeError):
     """A source column cannot be assigned to its target column."""
 
 
+# Values of each integer type lie in [-bound, bound - 1].
+_INT_BOUNDS = {T.ByteType: 2**7, T.ShortType: 2**15, T.IntegerType: 2**31, T.LongType: 2**63}
+
+
+def _guarded(value: Column, checked: Column, source: T.DataType, target: T.DataType, name: str) -> Column:
+    """``value``, or an error whatever the session's ANSI setting, when
+    ``checked`` (the rounded source) does not fit ``target``. NaN never fits."""
+    if isinstance(target, _INTEGRAL):
+        bound = _INT_BOUNDS[type(target)]
+        if isinstance(source, _FRACTIONAL):
+            probe = checked.cast("double")
+            out_of_range = (probe < F.lit(-float(bound))) | (probe >= F.lit(float(bound))) | F.isnan(probe)
+        else:
+            probe = checked.cast("decimal(38,0)")
+            out_of_range = ((probe < F.lit(-bound).cast("decimal(38,0)"))
+                            | (probe > F.lit(bound - 1).cast("decimal(38,0)")))
+    elif isinstance(target, T.DecimalType):
+        probe = checked.cast("double")
+        out_of_range = (F.abs(probe) >= F.lit(float(10 ** (target.precision - target.scale)))) | F.isnan(probe)
+    else:
+        return value
+    return F.when(checked.isNotNull() & out_of_range,
+                  F.raise_error(F.lit(f"column {name!r}: value out of range for {target.simpleString()}"))
+                  ).otherwise(value)
+
+
 def assign_cast(c: Column, source: T.DataType, target: T.DataType, name: str) -> Column:
     """Convert ``c`` from ``source`` to ``target`` as an assignment would.
 
@@ -47,20 +73,22 @@ def assign_cast(c: Column, source: T.DataType, target: T.DataType, name: str) ->
     floating point, away from zero for decimals) instead of truncated; decimal
     targets round halves away from zero. Text is never parsed into numbers,
     dates or binary, and nested values must already have the target's type.
-    Overflow is left to Spark's ANSI casts, which raise instead of returning NULL.
+    A value that does not fit the target type is an error, never NULL.
     """
     if source == target or isinstance(source, T.NullType):
         return c.cast(target)
     if isinstance(target, _INTEGRAL):
         if isinstance(source, _INTEGRAL):
-            return c.cast(target)
+            return _guarded(c.cast(target), c, source, target, name)
         if isinstance(source, _FRACTIONAL):
-            return F.bround(c, 0).cast(target)
+            rounded = F.bround(c, 0)
+            return _guarded(rounded.cast(target), rounded, source, target, name)
         if isinstance(source, T.DecimalType):
-            return F.round(c, 0).cast(target)
+            rounded = F.round(c, 0)
+            return _guarded(rounded.cast(target), rounded, source, target, name)
     elif isinstance(target, T.DecimalType):
         if isinstance(source, (*_INTEGRAL, *_FRACTIONAL, T.DecimalType)):
-            return c.cast(target)
+            return _guarded(c.cast(target), F.round(c, target.scale), source, target, name)
     elif isinstance(target, _FRACTIONAL):
         if isinstance(source, (*_INTEGRAL, *_FRACTIONAL, T.DecimalType)):
             return c.cast(target)

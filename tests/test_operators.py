@@ -250,3 +250,19 @@ def test_payload_types_pass_through_and_nested_values_replace_whole(spark):
     feed = spark.createDataFrame([(1, ["c"], (5.0, None))], "t_id bigint, tags array<string>, pos struct<x:double,y:double>")
     out = merge.upsert(target, feed, spec, on="t_id").first()
     assert out.tags == ["c"] and out.pos.x == 5.0 and out.pos.y is None and out.attrs == {"k": "v"}
+
+
+def test_out_of_range_is_an_error_even_without_ansi(spark):
+    spec = TableSpec("n", T.StructType.fromDDL("a int, b decimal(4,2)"))
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="out of range"):
+            conform(spark.createDataFrame([(2**40, Decimal("1.00"))], "a bigint, b decimal(6,2)"), spec).collect()
+        with pytest.raises(Exception, match="out of range"):
+            conform(spark.createDataFrame([(1, Decimal("100.00"))], "a bigint, b decimal(6,2)"), spec).collect()
+        with pytest.raises(Exception, match="out of range"):
+            conform(spark.createDataFrame([(float("nan"), Decimal("1.00"))], "a double, b decimal(6,2)"), spec).collect()
+        ok = conform(spark.createDataFrame([(2.5, Decimal("99.994"))], "a double, b decimal(7,3)"), spec).first()
+        assert (ok.a, ok.b) == (2, Decimal("99.99"))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
