@@ -38,9 +38,11 @@ def dense_index(df: DataFrame, order_by: Sequence[str | Column], index_col: str
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     order = _order_columns(order_by)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count adaptive execution may merge neighbouring range
+    # partitions; merged partitions stay in key order, so the offsets still hold.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     tagged = (
-        df.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_33_BITS)))

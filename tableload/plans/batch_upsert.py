@@ -17,7 +17,6 @@ import bisect
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -246,7 +245,7 @@ def chained(spark: SparkSession, incoming: DataFrame, stored: DataFrame, spec: T
     the earliest batch that changed, so it ends. Returns (verdicts, counter,
     final table), or None when a key would change its id along the way or the
     material for the walk is too large; the caller then applies batches one
-    at a time. The last element releases the kept pass once the table is written.
+    at a time.
     """
     idc = spec.id_col
     keys = list(keys)
@@ -370,16 +369,13 @@ def chained(spark: SparkSession, incoming: DataFrame, stored: DataFrame, spec: T
         return by_claim, by_high
 
     accepted = [b for b in batches]
-    merged = None
     for _ in range(len(batches) + 1):
-        if merged is not None:
-            merged.unpersist()
-        # One pass feeds several aggregations; keep it rather than re-running the windows.
-        merged = merged_rows(accepted).persist(StorageLevel.MEMORY_AND_DISK)
+        # One pass feeds several aggregations: checkpoint it (adaptive execution
+        # picks its partition count, and a lost executor costs no recomputation).
+        merged = merged_rows(accepted).checkpoint(eager=True)
         per = flags(merged)
         mat = material(merged)
         if mat is None:
-            merged.unpersist()
             return None
         claims, high = mat
         verdicts = [per[b] for b in sorted(per)]
@@ -394,10 +390,9 @@ def chained(spark: SparkSession, incoming: DataFrame, stored: DataFrame, spec: T
     if hits and checks.any_rows(merged.filter(F.col("_reid") & F.col("_batch").isin(accepted))):
         # A re-id frees the drawn id; telling whether a later supplied id then
         # fits takes the batch-at-a-time path.
-        merged.unpersist()
         return None
     final = _chained_final(spark, stored, merged, spec, keys, verdicts, bcol, id_order)
-    return verdicts, end, final, merged.unpersist
+    return verdicts, end, final
 
 
 def _walk_claims(verdicts: list[UpsertVerdict], claims: dict, high: dict, counter: int,

@@ -311,7 +311,6 @@ def _upsert_setwise(schema: TargetSchema, incoming: DataFrame, rules: UpsertRule
     pending = incoming if done is None else incoming.filter(F.col(bcol) > F.lit(done))
     if not checks.any_rows(pending):
         return True
-    release = None
     keys = normalize_keys(spec, list(rules.on))
     incoming_cols = [c for c in pending.columns if c not in carry_cols]
     kept = normalize_keep(spec, rules.keep, incoming_cols, keys)
@@ -334,18 +333,14 @@ def _upsert_setwise(schema: TargetSchema, incoming: DataFrame, rules: UpsertRule
                                        required, counter, list(rules.id_order))
         if settled is None:
             return False
-        verdicts, end, final, release = settled
+        verdicts, end, final = settled
     report = _verdict_rows(spark, [(v.batch, v.rows, v.matched, v.inserted, v.accepted, sorted(v.broken))
                                    for v in verdicts])
 
     def write() -> str:
         return schema.store.write_segment(final, rules.table)
 
-    try:
-        seg = stop.before_commit(write) if stop else write()
-    finally:
-        if release is not None:
-            release()
+    seg = stop.before_commit(write) if stop else write()
     vname = _verdict_table(job)
     old_v = state.tables.get(vname, {"segments": []})["segments"]
     vseg = schema.store.write_segment(report, vname)
