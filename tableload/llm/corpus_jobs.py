@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableload.llm import quality, secrets
+from tableload.llm.decontaminate import benchmark_hits
 from tableload.llm.token_files import read_token_files, write_token_files
 from tableload.sources.scratch import new_work_dir
 from tableload.sources.tables import read_table
@@ -57,3 +58,10 @@ def token_files(spark: SparkSession, base: str, tokenizer: str | None = None) ->
     write_token_files(read_table(spark, base, "documents"), folder, path, end_id=2)
     found = read_token_files(spark, folder)
     return found.select("doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
+def benchmark_overlaps(spark: SparkSession, base: str) -> DataFrame:
+    """For every document, how many of its words repeat passages of benchmark items, and of which."""
+    found = benchmark_hits(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
