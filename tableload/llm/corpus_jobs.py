@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tableload.llm import quality, secrets
 from tableload.llm.decontaminate import benchmark_hits
+from tableload.llm.near_duplicates import near_duplicates
 from tableload.llm.token_files import read_token_files, write_token_files
 from tableload.sources.scratch import new_work_dir
 from tableload.sources.tables import read_table
@@ -65,3 +66,8 @@ def benchmark_overlaps(spark: SparkSession, base: str) -> DataFrame:
     found = benchmark_hits(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """For every document the group of near copies it belongs to, and whether it is the one to keep."""
+    return near_duplicates(read_table(spark, base, "documents"), percent=85)
