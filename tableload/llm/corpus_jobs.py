@@ -11,6 +11,7 @@ from tableload.llm import quality, secrets
 from tableload.llm.decontaminate import benchmark_hits
 from tableload.llm.near_duplicates import near_duplicates
 from tableload.llm.token_files import read_token_files, write_token_files
+from tableload.llm.vectors import near_duplicate_vectors
 from tableload.sources.scratch import new_work_dir
 from tableload.sources.tables import read_table
 
@@ -71,3 +72,8 @@ def benchmark_overlaps(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """For every document the group of near copies it belongs to, and whether it is the one to keep."""
     return near_duplicates(read_table(spark, base, "documents"), percent=85)
+
+
+def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """For every embedding its number of close vectors, its group, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_table(spark, base, "embeddings"), cosine=0.9)
