@@ -11,6 +11,7 @@ from tableload.llm import quality, secrets
 from tableload.llm.decontaminate import benchmark_hits
 from tableload.llm.near_duplicates import near_duplicates
 from tableload.llm.token_files import read_token_files, write_token_files
+from tableload.llm.url_filter import judge_urls
 from tableload.llm.vectors import near_duplicate_vectors
 from tableload.sources.scratch import new_work_dir
 from tableload.sources.tables import read_table
@@ -77,3 +78,16 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """For every embedding its number of close vectors, its group, and whether it is the one to keep."""
     return near_duplicate_vectors(read_table(spark, base, "embeddings"), cosine=0.9)
+
+
+#: Hosts and paths decided by hand.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether to crawl each page: by rule, else by how the labelled pages of its path template fare.
+
+    A page carries the labels of the document with its number: poor quality or toxic.
+    """
+    labels = read_table(spark, base, "labels").select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("poor"))
+    return judge_urls(read_table(spark, base, "pages"), labels, URL_RULES)
