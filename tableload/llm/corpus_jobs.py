@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tableload.llm import quality, secrets
 from tableload.llm.decontaminate import benchmark_hits
 from tableload.llm.near_duplicates import near_duplicates
+from tableload.llm.pieces import decode_pieces, encode_pieces
 from tableload.llm.token_files import read_token_files, write_token_files
 from tableload.llm.url_filter import judge_urls
 from tableload.llm.vectors import near_duplicate_vectors
@@ -91,3 +92,21 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """
     labels = read_table(spark, base, "labels").select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("poor"))
     return judge_urls(read_table(spark, base, "pages"), labels, URL_RULES)
+
+
+def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
+    """Per document its SentencePiece ids, their number, and whether they decode to the same text."""
+    docs.sparkSession.sparkContext.addFile(model_file)
+    model = os.path.basename(model_file)
+    encoded = docs.select("doc_id", "text", encode_pieces("text", model).alias("ids"))
+    same = decode_pieces("ids", model) == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), same.alias("round_trip"), "ids")
+
+
+def piece_round_trips(spark: SparkSession, base: str, model_file: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model and decode it again.
+
+    ``model_file`` is by default the model in the folder that TOKENIZER_DIR names.
+    """
+    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_and_decode(read_table(spark, base, "documents"), path)

@@ -17,6 +17,7 @@ with one row per shard, in document order.
 from __future__ import annotations
 
 import json
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,6 +50,10 @@ def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
     return (found.astype(np.uint32) << np.arange(bits, dtype=np.uint32)).sum(axis=1, dtype=np.uint32)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class TextEncoder:
     """Token ids of whole texts by a tokenizer file, without special tokens added."""
 
@@ -64,7 +69,7 @@ class TextEncoder:
         apart = first.get("behavior") == "Removed" and first.get("invert") and r"[\p{L}]+" in first["pattern"].get("Regex", "")
         self.words = WordCache(self._encode_words) if lowers and apart else None
 
-    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """Ids of words without white space; a plain word and the marks after it are encoded apart."""
         parts = []
         for word in words:
@@ -72,18 +77,19 @@ class TextEncoder:
             parts.append((stem, word[len(stem) :]) if stem.isalnum() else (word, b""))
         new = {p for pair in parts for p in pair if p}
         plain = [p for p in new if p.isalpha()]
-        ids = {p: [t.id for t in self.tokenizer.model.tokenize(p.decode())] for p in plain}
+        ids = {p: _packed([t.id for t in self.tokenizer.model.tokenize(p.decode())]) for p in plain}
         other = [p for p in new if p not in ids]
         found = self.tokenizer.encode_batch_fast([p.decode() for p in other], add_special_tokens=False)
-        ids.update(zip(other, (e.ids for e in found), strict=True))
-        ids[b""] = []
+        ids.update(zip(other, (_packed(e.ids) for e in found), strict=True))
+        ids[b""] = b""
         return [ids[a] + ids[b] for a, b in parts]
 
-    def encode(self, text: bytes) -> np.ndarray:
-        lowered = text.lower()
-        if self.words and not any(t in lowered for t in self.added):
-            return np.frombuffer(self.words.ids(lowered.split()), dtype="<u4")
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype="<u4")
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        lowered = [t.lower() for t in texts]
+        by_word = [bool(self.words) and not any(a in t for a in self.added) for t in lowered]
+        found = iter(self.words.ids([t.split() for t, w in zip(lowered, by_word, strict=True) if w]) if self.words else [])
+        return [next(found) if w else _packed(self.tokenizer.encode(t.decode(), add_special_tokens=False).ids) for t, w in zip(texts, by_word, strict=True)]
 
 
 _encoders: dict[str, TextEncoder] = {}
@@ -172,14 +178,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         files, where = _file_system(folder)
         files.create_dir(where)
         name = f"shard-{task.partitionId():06d}.ids"
-        encoder = text_encoder(tokenizer)
+        encoder, end = text_encoder(tokenizer), _packed([end_id])
         draft = f"{where}/{name}.{task.taskAttemptId()}"
         shard = ShardWriter(files.open_output_stream(draft), encoder.bits)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
-                    shard.add(doc_id, np.append(encoder.encode(text or b""), np.uint32(end_id)))
+                encoded = encoder.encode([t or b"" for t in part["text"].to_pylist()])
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoded, strict=True):
+                    shard.add(doc_id, np.frombuffer(ids + end, dtype="<u4"))
         shard.close()
         files.move(draft, f"{where}/{name}")
         if shard.docs:

@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-
 #: Words kept per worker, about 200 MB; a full table starts again empty.
 WORDS_KEPT = 1_000_000
 
@@ -18,20 +16,14 @@ WORDS_KEPT = 1_000_000
 class WordCache:
     """Maps words to their ids, held as little-endian 32-bit integers."""
 
-    def __init__(self, encode: Callable[[list], list[list[int]]], kept: int = WORDS_KEPT):
+    def __init__(self, encode: Callable[[list], list[bytes]], kept: int = WORDS_KEPT):
         self.encode, self.kept, self.known = encode, kept, {}
 
-    def ids(self, words: list) -> bytes:
-        """The ids of the words in a row."""
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn(words)
-            return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: list) -> None:
+    def ids(self, texts: list[list]) -> list[bytes]:
+        """The ids of each text, given as its words."""
         if len(self.known) > self.kept:
             self.known.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        for word, ids in zip(new, self.encode(new), strict=True):
-            self.known[word] = np.array(ids, dtype="<u4").tobytes()
+        # In a fixed order, so that a repeated task makes the same calls.
+        new = [w for w in dict.fromkeys(w for words in texts for w in words) if w not in self.known]
+        self.known.update(zip(new, self.encode(new), strict=True))
+        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
