@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tableload.llm import quality, secrets
 from tableload.llm.decontaminate import benchmark_hits
 from tableload.llm.near_duplicates import near_duplicates
+from tableload.llm.passages import shared_passages
+from tableload.llm.perspectives import rotate_perspectives
 from tableload.llm.pieces import decode_pieces, encode_pieces
 from tableload.llm.token_files import read_token_files, write_token_files
 from tableload.llm.url_filter import judge_urls
@@ -38,7 +40,7 @@ def secret_scan(spark: SparkSession, base: str) -> DataFrame:
     return docs.select("doc_id", *counts, F.sha2(_joined(strong), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans"))
 
 
-def _held_out() -> Column:
+def held_out() -> Column:
     """A fifth of the documents, by their id, that no model learns from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
@@ -46,9 +48,9 @@ def _held_out() -> Column:
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """A quality score for every document, learnt from the labelled ones that are not held out."""
     docs = read_table(spark, base, "documents").select("doc_id", "text", "n_chars")
-    model = quality.train_quality_model(docs, read_table(spark, base, "labels").where(~_held_out()))
+    model = quality.train_quality_model(docs, read_table(spark, base, "labels").where(~held_out()))
     scored = quality.score_quality(docs, model)
-    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
 
 
 def token_files(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
@@ -110,3 +112,13 @@ def piece_round_trips(spark: SparkSession, base: str, model_file: str | None = N
     """
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_and_decode(read_table(spark, base, "documents"), path)
+
+
+def chat_perspectives(spark: SparkSession, base: str) -> DataFrame:
+    """Every conversation as a training text for each of its speakers, with the spans to train on."""
+    return rotate_perspectives(read_table(spark, base, "conversations"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages of about 50 words or more that a document shares with an earlier one."""
+    return shared_passages(read_table(spark, base, "documents"))

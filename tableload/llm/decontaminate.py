@@ -116,3 +116,13 @@ def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     counted = docs.select("doc_id", F.xxhash64("text").alias("version"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
     joined = counted.alias("d").join(both.alias("h"), F.expr("d.doc_id <=> h.doc_id and d.version = h.version"), "left")
     return joined.select("d.doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+
+
+def without_benchmark_texts(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text and more) whose text has no window of ``items``, in the same columns."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    hits, _ = matched_windows(keyed, items.where("item_id is not null").select("item_id", "text"))
+    found = broadcast_if_small(hits.select(F.col("doc_id").alias("hit_id"), "version").distinct().checkpoint())
+    same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("text") == F.col("version"))
+    return docs.join(found, same, "left_anti")

@@ -167,3 +167,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     joined = rows.join(found, ["sequence", "band"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return joined.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def one_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` with only the smallest doc_id of each group of near copies, in the same columns.
+
+    Of rows repeated under one doc_id one stays. Rows without doc_id all stay.
+    """
+    judged = near_duplicates(docs, percent).where("doc_id is not null").groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    special = judged.where("not kept or rows > 1").checkpoint()
+    once = docs.join(broadcast_if_small(special), "doc_id", "left_anti")
+    again = docs.join(broadcast_if_small(special.where("kept")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.select(*docs.columns).unionByName(again.select(*docs.columns))

@@ -71,6 +71,22 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.concatenate([[0], np.searchsorted(starts, ends_of_texts)])
 
 
+def _runs(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every run of ``width`` words, by its first word."""
+    powers, inverses = _power_tables(len(words) + 1)
+    last = max(0, len(words) - width + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers[: len(words)], dtype=np.uint64)])
+    return mix((sums[width : width + last] - sums[:last]) * inverses[:last] + np.uint64(width))
+
+
+def shingle_positions(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, offsets): text i has the hashes of its runs of ``width`` words, in order, at offsets[i]:offsets[i + 1]."""
+    words, at = word_hashes(texts)
+    spans = _runs(words, width)
+    own = [spans[s : max(s, e - width + 1)] for s, e in zip(at[:-1], at[1:], strict=True)]
+    return np.concatenate([*own, np.zeros(0, np.uint64)]), np.concatenate([[0], np.cumsum([len(o) for o in own], dtype=np.int64)])
+
+
 def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(shingle hashes, offsets, sequence hashes).
 
@@ -86,8 +102,7 @@ def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray
         powers, inverses = _power_tables(len(words) + 1)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers[: len(words)], dtype=np.uint64)])
         whole = mix((sums[at[1:]] - sums[at[:-1]]) * inverses[at[:-1]] + counts.astype(np.uint64))
-        last = max(0, len(words) - width + 1)
-        spans = mix((sums[width : width + last] - sums[:last]) * inverses[:last] + np.uint64(width))
+        spans = _runs(words, width)
         sequence = np.where(counts > 0, whole, np.uint64(0))
     for i, n in enumerate(counts):
         if n >= width:
