@@ -13,6 +13,7 @@ from tableload.llm.near_duplicates import near_duplicates
 from tableload.llm.passages import shared_passages
 from tableload.llm.perspectives import rotate_perspectives
 from tableload.llm.pieces import decode_pieces, encode_pieces
+from tableload.llm.sizes import small_batches
 from tableload.llm.token_files import read_token_files, write_token_files
 from tableload.llm.url_filter import judge_urls
 from tableload.llm.vectors import near_duplicate_vectors
@@ -34,7 +35,7 @@ def _count(spans: str, kind: str) -> Column:
 
 def secret_scan(spark: SparkSession, base: str) -> DataFrame:
     """The credentials in every document: counts of the strong kinds, a digest of them, and all spans."""
-    docs = read_table(spark, base, "documents").select("doc_id", secrets.secret_spans("text").alias("found"))
+    docs = small_batches(read_table(spark, base, "documents")).select("doc_id", secrets.secret_spans("text").alias("found"))
     strong = F.filter("found", lambda s: s["kind"].isin(*secrets.STRONG_KINDS))
     counts = [_count("found", k).alias(f"n_{k}") for k in secrets.STRONG_KINDS]
     return docs.select("doc_id", *counts, F.sha2(_joined(strong), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans"))
@@ -100,7 +101,7 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
     """Per document its SentencePiece ids, their number, and whether they decode to the same text."""
     docs.sparkSession.sparkContext.addFile(model_file)
     model = os.path.basename(model_file)
-    encoded = docs.select("doc_id", "text", encode_pieces("text", model).alias("ids"))
+    encoded = small_batches(docs).select("doc_id", "text", encode_pieces("text", model).alias("ids"))
     same = decode_pieces("ids", model) == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), same.alias("round_trip"), "ids")
 

@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableload.llm.components import connected_components
-from tableload.llm.sizes import broadcast_if_small
-from tableload.llm.wordhash import mix, pieces, shingle_sets
+from tableload.llm.sizes import broadcast_if_small, small_batches
+from tableload.llm.wordhash import mix, shingle_sets, text_pieces
 
 SHINGLE_WORDS = 5
 #: Of 26 bands of 5 bins, at least one agrees for all but one in four million pairs at a similarity of 0.85.
 BANDS, BAND_BINS = 26, 5
 BINS = BANDS * BAND_BINS
-BLOCK_ROWS = 512
+BLOCK_ROWS = 256
+#: Sets are sketched in portions of about this many shingles, to bound a worker's memory.
+SKETCHED_AT_ONCE = 1 << 16
 _EMPTY = np.uint64(2**64 - 1)
 _SALTS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64))
 
@@ -63,10 +65,9 @@ def _bands(sketch: np.ndarray) -> np.ndarray:
 @F.arrow_udf(T.StructType([T.StructField("sequence", T.LongType()), T.StructField("n_shingles", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))]))
 def _signatures(texts: pa.Array) -> pa.Array:
     """Per text the hash of its word sequence, its number of shingles and its band hashes."""
-    data = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
     sequences, sizes, bands = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for a, b in pieces(data):
-        shingles, offsets, sequence = shingle_sets(data[a:b], SHINGLE_WORDS)
+    for _, part in text_pieces(texts):
+        shingles, offsets, sequence = shingle_sets(part, SHINGLE_WORDS)
         n = np.diff(offsets)
         full = np.concatenate([[0], np.cumsum(n[n > 0])])
         sequences.append(sequence.view(np.int64))
@@ -80,10 +81,9 @@ def _signatures(texts: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.StructType([T.StructField("sequence", T.LongType()), T.StructField("shingles", T.BinaryType())]))
 def _shingles(texts: pa.Array) -> pa.Array:
-    data = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
     sequences, sets = [np.zeros(0, np.int64)], []
-    for a, b in pieces(data):
-        shingles, offsets, sequence = shingle_sets(data[a:b], SHINGLE_WORDS)
+    for _, part in text_pieces(texts):
+        shingles, offsets, sequence = shingle_sets(part, SHINGLE_WORDS)
         sequences.append(sequence.view(np.int64))
         sets += [shingles[s:e].tobytes() for s, e in zip(offsets[:-1], offsets[1:], strict=True)]
     return pa.StructArray.from_arrays([pa.array(np.concatenate(sequences)), pa.array(sets, pa.binary())], names=["sequence", "shingles"])
@@ -97,7 +97,10 @@ def linked_stars(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.n
     through others are not compared again.
     """
     sizes = np.array([len(s) for s in sets])
-    sketch = sketches(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)])).astype(np.uint32)
+    portions = np.flatnonzero(np.diff(np.cumsum(sizes) // SKETCHED_AT_ONCE, prepend=-1))
+    sketch = np.concatenate([
+        sketches(np.concatenate(sets[a:b]), np.concatenate([[0], np.cumsum(sizes[a:b])])).astype(np.uint32)
+        for a, b in zip(portions, [*portions[1:], len(sets)], strict=True)])
     share = percent / 100
     least = (share - 5 * np.sqrt(share * (1 - share) / BINS)) * BINS
     group = np.arange(len(sets))
@@ -126,10 +129,11 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
     dealt = dealt.select("pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id", "shingles")
 
     def link(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
         ids = np.asarray(table["doc_id"])
-        sets = [np.frombuffer(s, dtype=np.uint64) for s in table["shingles"].to_pylist()]
-        first = linked_stars(sets, np.asarray(table["own"]), percent) if len(sets) > 1 else np.arange(len(sets))
+        order = np.argsort(ids)
+        ids, column = ids[order], table["shingles"]
+        sets = [np.frombuffer(column[int(i)].as_buffer(), dtype=np.uint64) for i in order]  # views, not copies
+        first = linked_stars(sets, np.asarray(table["own"])[order], percent) if len(sets) > 1 else np.arange(len(sets))
         joined = first != np.arange(len(ids))
         return pa.table({"a": ids[joined], "b": ids[first[joined]]})
 
@@ -146,7 +150,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     and link with nothing, nor does a row without doc_id. Rows repeated under one
     doc_id are one document. Other columns are ignored.
     """
-    marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _signatures("text").alias("s")).select("doc_id", "s.*")
+    marked = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), _signatures("text").alias("s")).select("doc_id", "s.*")
     marked = marked.checkpoint()
     classes = marked.where("n_shingles > 0 and doc_id is not null").groupBy("sequence", "bands").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
     classes = classes.checkpoint()

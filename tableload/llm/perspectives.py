@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableload.llm.sizes import small_batches
+
 PART_TURNS = 512
 SYSTEM = "system"
 OPEN, CLOSE = "<|", "<|end|>\n"
@@ -61,7 +63,7 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     or role belong to no dialogue and are left out. A participant who says nothing in
     a part still has a view of it, with nothing to train on.
     """
-    rows = turns.where("conv_id is not null and role is not null").select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
+    rows = small_batches(turns).where("conv_id is not null and role is not null").select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
     last = F.lit(2**62)
     placed = rows.distinct().select("*", F.coalesce(F.floor(F.col("turn") / PART_TURNS), last).cast("long").alias("part"))
     line = F.struct(F.coalesce("turn", last).alias("turn"), "role", "text")

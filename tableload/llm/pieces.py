@@ -23,6 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, models, normalizers
 
 from tableload.llm.wordcache import WordCache
+from tableload.llm.wordhash import text_pieces
 
 SPACE = "▁"
 #: Piece types and model types as the file format numbers them.
@@ -31,6 +32,7 @@ UNIGRAM, BPE = 1, 2
 #: A run of spaces with the word after it; no piece reaches over its end.
 WORD = re.compile(r" +[^ ]*")
 WORDS_A_TEXT = 64
+LISTS_AT_ONCE = 64
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -132,7 +134,7 @@ class PieceCodec:
         self.original = SentencePieceProcessor(model_proto=data)
         inner = any(SPACE in p.lstrip(SPACE) for p, _, k in model.pieces if k in (NORMAL, USER_DEFINED))
         by_word = not (inner or model.charsmap or model.squeeze_spaces) and model.dummy_prefix
-        self.words = WordCache(self._agreed) if by_word else None
+        self.words = WordCache(self._agreed, kept=250_000) if by_word else None
         self.opens = np.array([p.startswith(SPACE) for p, _, _ in model.pieces])
         self.prefixed = model.dummy_prefix
         self.spelled = [_spelling(p, k) for p, _, k in model.pieces]
@@ -194,7 +196,8 @@ def encode_pieces(text: Column | str, model: str) -> Column:
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        ids = _codec(model).encode([t or "" for t in texts.to_pylist()])
+        codec = _codec(model)
+        ids = [own for _, part in text_pieces(texts) for own in codec.encode([t.decode() for t in part])]
         ends = np.concatenate([[0], np.cumsum([len(i) for i in ids], dtype=np.int64)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32)))
 
@@ -206,6 +209,9 @@ def decode_pieces(ids: Column | str, model: str) -> Column:
 
     @F.arrow_udf(T.StringType())
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array(_codec(model).decode([i or [] for i in lists.to_pylist()]), pa.string())
+        codec, texts = _codec(model), []
+        for at in range(0, len(lists), LISTS_AT_ONCE):
+            texts += codec.decode([i or [] for i in lists.slice(at, LISTS_AT_ONCE).to_pylist()])
+        return pa.array(texts, pa.string())
 
     return decode(ids)

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableload.llm.wordhash import pieces, word_hashes
+from tableload.llm.sizes import small_batches
+from tableload.llm.wordhash import text_pieces, word_hashes
 
 WORD_BUCKETS = 1 << 16
 BINS = 16
@@ -105,10 +106,6 @@ def fit(index: np.ndarray, value: np.ndarray, offsets: np.ndarray, labels: np.nd
     return FactorisationMachine(bias, weights.astype(np.float32), factors.astype(np.float32))
 
 
-def _as_bytes(texts: pa.Array) -> list[bytes]:
-    return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
-
-
 def _declared(lengths: pa.Array) -> np.ndarray:
     return np.asarray(lengths.cast(pa.int64()).fill_null(-1))
 
@@ -126,7 +123,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 4
     """
     marked = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     sample = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    known = docs.select("doc_id", "text", _declared_length(docs).alias("declared"))
+    known = small_batches(docs).select("doc_id", "text", _declared_length(docs).alias("declared"))
     rows = known.join(F.broadcast(sample), "doc_id").select("doc_id", "quality", _feature_rows("text", "declared").alias("f"))
     found = rows.select("doc_id", "quality", "f.*").dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
     if not found.num_rows:
@@ -138,8 +135,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 4
 
 @F.arrow_udf(T.StructType([T.StructField("index", T.ArrayType(T.IntegerType())), T.StructField("value", T.ArrayType(T.FloatType()))]))
 def _feature_rows(texts: pa.Array, declared: pa.Array) -> pa.Array:
-    data, lengths = _as_bytes(texts), _declared(declared)
-    found = [features(data[a:b], lengths[a:b]) for a, b in pieces(data)]
+    lengths = _declared(declared)
+    found = [features(part, lengths[at : at + len(part)]) for at, part in text_pieces(texts)]
     sizes = np.concatenate([[0], *(np.diff(x[2]) for x in found)]).cumsum()
     lists = [pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.zeros(0), *(x[k] for x in found)]).astype(kind))) for k, kind in ((0, np.int32), (1, np.float32))]
     return pa.StructArray.from_arrays(lists, names=["index", "value"])
@@ -154,7 +151,8 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, name: str = "sco
 
     @F.arrow_udf(T.DoubleType())
     def score(texts: pa.Array, declared: pa.Array) -> pa.Array:
-        data, lengths = _as_bytes(texts), _declared(declared)
-        return pa.array(np.concatenate([np.zeros(0), *(model.probabilities(*features(data[a:b], lengths[a:b])) for a, b in pieces(data))]))
+        lengths = _declared(declared)
+        scores = (model.probabilities(*features(part, lengths[at : at + len(part)])) for at, part in text_pieces(texts))
+        return pa.array(np.concatenate([np.zeros(0), *scores]))
 
-    return docs.withColumn(name, score(F.col("text"), _declared_length(docs)))
+    return small_batches(docs).withColumn(name, score(F.col("text"), _declared_length(docs)))

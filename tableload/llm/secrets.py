@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableload.llm.sizes import small_batches
+
 STRONG_KINDS = ("assign", "access", "hex")
 WEAK_KINDS = ("user_id", "key_part", "endpoint")
 KINDS = STRONG_KINDS + WEAK_KINDS
@@ -121,5 +123,5 @@ def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     as it is. Repeated rows are treated alike. The column ``n_chars``, where
     present, follows the new text.
     """
-    out = docs.withColumn(text, _redacted(F.col(text)))
+    out = small_batches(docs).withColumn(text, _redacted(F.col(text)))
     return out.withColumn("n_chars", F.char_length(text).cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out

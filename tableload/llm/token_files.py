@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tableload.llm.sizes import small_batches
 from tableload.llm.wordcache import WordCache
 
 BLOCK = 1 << 16
@@ -192,7 +193,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         if shard.docs:
             yield pa.RecordBatch.from_pydict({"shard": [task.partitionId()], "file": [name], "n_docs": [len(shard.docs)], "n_ids": [shard.n_ids]})
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("tie"))
+    rows = small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("tie"))
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     ordered.mapInArrow(write, "shard long, file string, n_docs long, n_ids long").write.parquet(f"{folder}/manifest")
 
@@ -223,4 +224,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard file
     shards = spark.read.parquet(f"{folder}/manifest").select("shard", "file", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("first"))
-    return shards.repartition("file").mapInArrow(read, "doc_id long, start long, tokens binary")
+    # A given number of partitions, or Spark would put the small table of names into one task.
+    return shards.repartition(max(1, shards.count()), "file").mapInArrow(read, "doc_id long, start long, tokens binary")

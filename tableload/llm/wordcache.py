@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-#: Words kept per worker, about 200 MB; a full table starts again empty.
-WORDS_KEPT = 1_000_000
+#: Words kept per worker, about 120 MB. Common words come early, so a full table stays as it is.
+WORDS_KEPT = 600_000
 
 
 class WordCache:
@@ -21,9 +21,10 @@ class WordCache:
 
     def ids(self, texts: list[list]) -> list[bytes]:
         """The ids of each text, given as its words."""
-        if len(self.known) > self.kept:
-            self.known.clear()
         # In a fixed order, so that a repeated task makes the same calls.
         new = [w for w in dict.fromkeys(w for words in texts for w in words) if w not in self.known]
-        self.known.update(zip(new, self.encode(new), strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
+        learnt = dict(zip(new, self.encode(new), strict=True))
+        if len(self.known) < self.kept:
+            self.known.update(learnt)
+            return [b"".join(map(self.known.__getitem__, words)) for words in texts]
+        return [b"".join([learnt[w] if w in learnt else self.known[w] for w in words]) for words in texts]

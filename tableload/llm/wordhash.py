@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -44,16 +46,19 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverses
 
 
-def pieces(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts holding about PIECE_BYTES; a longer text stands alone."""
-    start, held = 0, 0
-    for i, text in enumerate(texts):
-        if held and held + len(text) > PIECE_BYTES:
-            yield start, i
-            start, held = i, 0
-        held += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+def text_pieces(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """(number of the first, texts) for consecutive texts of about PIECE_BYTES together, NULL as empty.
+
+    A longer text stands alone. Only one piece at a time is copied out of the array.
+    """
+    binary = texts.cast(pa.binary())
+    ends = np.cumsum(np.asarray(pc.binary_length(binary).fill_null(0), dtype=np.int64))
+    start = 0
+    while start < len(binary):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + PIECE_BYTES, side="right")))
+        yield start, [t or b"" for t in binary.slice(start, end - start).to_pylist()]
+        start = end
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
