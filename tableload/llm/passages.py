@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableload.llm.wordhash import mix, pieces, shingle_positions
+from tableload.llm.sizes import small_batches
+from tableload.llm.wordhash import mix, shingle_positions, text_pieces
 
 GRAM, SPREAD = 6, 6
 #: What a chain pays per skipped word of either text.
@@ -55,10 +56,9 @@ def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @F.arrow_udf(T.ArrayType(T.StructType([T.StructField("seed", T.LongType()), T.StructField("place", T.IntegerType())])))
 def _seeds(texts: pa.Array) -> pa.Array:
-    data = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
     keys, places, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [0]
-    for a, b in pieces(data):
-        hashes, offsets = shingle_positions(data[a:b], GRAM)
+    for _, part in text_pieces(texts):
+        hashes, offsets = shingle_positions(part, GRAM)
         for s, e in zip(offsets[:-1], offsets[1:], strict=True):
             key, place = seeds(hashes[s:e])
             keys.append(key)
@@ -165,8 +165,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     be up to SPREAD - 1 words short. NULL and short texts share nothing, and rows
     without doc_id are not compared. Rows under one doc_id count as one document.
     """
-    found = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.explode_outer(_seeds("text")).alias("s"))
-    found = found.select("doc_id", "s.*").where("seed is not null").checkpoint()
+    found = small_batches(docs).where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.explode_outer(_seeds("text")).alias("s"))
+    found = found.select("doc_id", "s.*").where("seed is not null")
     first = found.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
     first = first.select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source_place"))
     matches = found.join(first, "seed").where("doc_id > source_id").select("doc_id", "place", "source_id", "source_place")
