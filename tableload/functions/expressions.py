@@ -6,13 +6,15 @@ code generation.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Lower-case version-4 UUID text: 8-4-4-4-12 hex digits, version digit 4,
 # variant digit 8, 9, a or b.
-UUID_V4_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$"
+UUID_V4_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z"
 
 # Java regular expression for leading or trailing white space.
 EDGE_WHITESPACE = r"^\s+|\s+$"
@@ -57,8 +59,15 @@ def _guarded(value: Column, checked: Column, source: T.DataType, target: T.DataT
             out_of_range = ((probe < F.lit(-bound).cast("decimal(38,0)"))
                             | (probe > F.lit(bound - 1).cast("decimal(38,0)")))
     elif isinstance(target, T.DecimalType):
-        probe = checked.cast("double")
-        out_of_range = (F.abs(probe) >= F.lit(float(10 ** (target.precision - target.scale)))) | F.isnan(probe)
+        bound = 10 ** (target.precision - target.scale)
+        if isinstance(source, _FRACTIONAL):
+            probe = checked.cast("double")
+            out_of_range = (F.abs(probe) >= F.lit(float(bound))) | F.isnan(probe)
+        elif target.precision - target.scale >= 38:
+            return value
+        else:
+            exact = checked if isinstance(source, T.DecimalType) else checked.cast("decimal(20,0)")
+            out_of_range = F.abs(exact) >= F.lit(Decimal(bound))
     else:
         return value
     return F.when(checked.isNotNull() & out_of_range,
@@ -75,6 +84,10 @@ def assign_cast(c: Column, source: T.DataType, target: T.DataType, name: str) ->
     dates or binary, and nested values must already have the target's type.
     A value that does not fit the target type is an error, never NULL.
     """
+    if isinstance(target, (T.VarcharType, T.CharType)):
+        text = assign_cast(c, source, T.StringType(), name)
+        too_long = F.raise_error(F.lit(f"column {name!r}: text longer than {target.simpleString()}"))
+        return F.when(F.char_length(text) > target.length, too_long).otherwise(text)
     if source == target or isinstance(source, T.NullType):
         return c.cast(target)
     if isinstance(target, _INTEGRAL):

@@ -746,10 +746,11 @@ def stream_append_measurements(spark: SparkSession, base: str) -> DataFrame:
     """measurement after appending measurement_feed read as a stream of batches."""
     schema = open_schema(spark, base, "stream_append")
     stream = streams.read_feed_stream(spark, base, "measurement_feed", _feed_schema(spark, base, "measurement_feed"))
+    known = read_table(spark, base, "measurement_feed")  # what is there at the start
 
     def apply(df: DataFrame, epoch: int) -> None:
         loads.append_feed(schema, df, "measurement", "stream_append", FEEDS["measurement_feed"][1],
-                          measurement_id_order())
+                          measurement_id_order(), whole_feed=known)
 
     checkpoint = schema.store.root + "/_stream"
     streams.run_until_drained(stream, apply, checkpoint)

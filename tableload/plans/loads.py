@@ -87,9 +87,13 @@ def append_feed(schema: TargetSchema, feed: DataFrame, table: str, job: str,
                 metadata: Sequence[str], id_order: Sequence[str | Column],
                 batch_col: str = "batch_no", batches_per_commit: int | None = None,
                 stop: StopAt | None = None, stats: dict | None = None,
-                max_retries: int = 20) -> DataFrame:
+                max_retries: int = 20, whole_feed: DataFrame | None = None) -> DataFrame:
     """Append ``feed`` to ``table`` batch by batch, all or nothing per batch.
 
+    Missing ids start above the largest id in the schema and in the feed, so a
+    drawn id never meets one that a later batch brings. Where ``feed`` is one
+    delivery of many, ``whole_feed`` has the rows known so far.
+
     Rules come from the catalog: required columns (less the id, which is
     filled), references, the table's key (its unique group other than the id)
     and the id itself. Batches already recorded for ``job`` are skipped.
@@ -110,6 +114,8 @@ def append_feed(schema: TargetSchema, feed: DataFrame, table: str, job: str,
         references=tuple(checked_references(spec, spec.columns)), id_order=tuple(id_order),
         id_col=idc, batch_col=batch_col)
 
+    supplied = _next_above((feed if whole_feed is None else whole_feed).select(idc), idc)
+
     while True:
         state = schema.state()
         done = state.progress.get(job, {}).get("last_batch")
@@ -122,7 +128,7 @@ def append_feed(schema: TargetSchema, feed: DataFrame, table: str, job: str,
             pending = pending.filter(F.col(batch_col).isin(upcoming))
         stored = schema.read(table, state)
         parents = parent_keys(schema, state, rules.references)
-        counter = schema.counter(state)
+        counter = max(schema.counter(state), supplied)
         verdicts, end = batch_append.resolve(spark, pending, stored, parents, rules, counter)
         if not verdicts:
             break

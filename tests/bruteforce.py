@@ -43,8 +43,8 @@ def append_measurements(base: str) -> tuple[list[dict], dict[int, dict]]:
     ids = {r["t_id"] for r in stored}
     baskets = {r["t_id"] for r in rows(base, "basket_defs")}
     springs = {r["t_id"] for r in rows(base, "spring")}
-    counter = start_counter(base)
     feed = rows(base, "measurement_feed")
+    counter = max([start_counter(base), *(r["t_id"] + 1 for r in feed if r["t_id"] is not None)])
     verdicts = {}
     for b in sorted({r["batch_no"] for r in feed}):
         batch = [r for r in feed if r["batch_no"] == b]
