@@ -545,13 +545,13 @@ def resume_measurement_load_after_stop(spark: SparkSession, base: str) -> DataFr
 
 def _upsert_springs(spark: SparkSession, base: str, job: str, keep: Sequence[str] = (),
                     schema: TargetSchema | None = None, feed: DataFrame | None = None,
-                    batch_col: str | None = "batch_no", stop=None) -> tuple[TargetSchema, DataFrame]:
+                    batch_col: str | None = "batch_no", **kw) -> tuple[TargetSchema, DataFrame]:
     schema = schema or open_schema(spark, base, job)
     feed = feed if feed is not None else read_table(spark, base, "spring_feed")
     rules = loads.UpsertRules("spring", on=FEED_KEYS["spring_feed"], keep=tuple(keep),
                               id_order=spring_id_order(), batch_col=batch_col)
     verdicts = loads.upsert_feed(schema, feed, rules, job, metadata=FEEDS["spring_feed"][1],
-                                 carry=("extracted_at",), stop=stop)
+                                 carry=("extracted_at",), **kw)
     return schema, verdicts
 
 
@@ -607,10 +607,12 @@ def null_never_erases_audit(spark: SparkSession, base: str) -> DataFrame:
 def resume_spring_upsert_after_stop(spark: SparkSession, base: str) -> DataFrame:
     """The batch-wise spring upsert stopped part way several times and restarted."""
     schema = open_schema(spark, base, "resume_springs")
+    batches = read_table(spark, base, "spring_feed").select("batch_no").distinct().count()
+    per_commit = max(1, -(-batches // 4))
     stops = [loads.StopAt(0, during_write=True), loads.StopAt(1), loads.StopAt(1, during_write=True)]
     for stop in stops + [None]:
         try:
-            _upsert_springs(spark, base, "upsert", schema=schema, stop=stop)
+            _upsert_springs(spark, base, "upsert", schema=schema, stop=stop, batches_per_commit=per_commit)
             break
         except loads.JobStopped:
             continue
@@ -764,9 +766,10 @@ def stream_upsert_spring_feed(spark: SparkSession, base: str) -> DataFrame:
     """spring after applying spring_feed read as a stream of batches."""
     schema = open_schema(spark, base, "stream_springs")
     stream = streams.read_feed_stream(spark, base, "spring_feed", _feed_schema(spark, base, "spring_feed"))
+    known = read_table(spark, base, "spring_feed")  # what is there at the start
 
     def apply(df: DataFrame, epoch: int) -> None:
-        _upsert_springs(spark, base, "stream_springs", schema=schema, feed=df)
+        _upsert_springs(spark, base, "stream_springs", schema=schema, feed=df, whole_feed=known)
 
     streams.run_until_drained(stream, apply, schema.store.root + "/_stream")
     return schema.read("spring")
@@ -777,9 +780,10 @@ def stream_upsert_measurement_corrections(spark: SparkSession, base: str) -> Dat
     schema = open_schema(spark, base, "stream_corrections")
     stream = streams.read_feed_stream(spark, base, "measurement_feed", _feed_schema(spark, base, "measurement_feed"))
     rules = loads.UpsertRules("measurement", on=FEED_KEYS["measurement_feed"], id_order=measurement_id_order())
+    known = read_table(spark, base, "measurement_feed")  # what is there at the start
 
     def apply(df: DataFrame, epoch: int) -> None:
-        loads.upsert_feed(schema, df, rules, "stream_corrections", metadata=FEEDS["measurement_feed"][1])
+        loads.upsert_feed(schema, df, rules, "stream_corrections", metadata=FEEDS["measurement_feed"][1], whole_feed=known)
 
     streams.run_until_drained(stream, apply, schema.store.root + "/_stream")
     return schema.read("measurement")
@@ -809,7 +813,7 @@ def stream_id_high_water(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def concurrent_feed_loads(spark: SparkSession, base: str) -> DataFrame:
-    """Two loads on one schema at the same time, then a load racing a reset.
+    """Two loads into measurement at the same time, then a load racing a reset.
 
     Writers never lock; each commit names the version it was computed from and
     loses if another writer got there first, in which case its step is
@@ -829,13 +833,15 @@ def concurrent_feed_loads(spark: SparkSession, base: str) -> DataFrame:
 
     schema = open_schema(spark, base, "concurrent")
     spring_rules = loads.UpsertRules("spring", on=FEED_KEYS["spring_feed"], id_order=spring_id_order())
+    readings = read_table(spark, base, "measurement_feed")
+
+    def append_half(name: str, remainder: int, stats: dict) -> None:
+        loads.append_feed(schema, readings.filter(F.pmod("batch_no", F.lit(2)) == remainder), "measurement", name,
+                          FEEDS["measurement_feed"][1], measurement_id_order(), stats=stats, whole_feed=readings)
+
     jobs = {
-        "upsert spring_feed": lambda st: loads.upsert_feed(
-            schema, read_table(spark, base, "spring_feed"), spring_rules, "springs",
-            metadata=FEEDS["spring_feed"][1], carry=("extracted_at",), stats=st),
-        "append measurement_feed": lambda st: loads.append_feed(
-            schema, read_table(spark, base, "measurement_feed"), "measurement", "measurements",
-            FEEDS["measurement_feed"][1], measurement_id_order(), stats=st),
+        "append even batches": lambda st: append_half("even", 0, st),
+        "append odd batches": lambda st: append_half("odd", 1, st),
     }
     threads = [threading.Thread(target=run, args=(n, f, "two loads")) for n, f in jobs.items()]
     for t in threads:

@@ -6,6 +6,8 @@ Each function computes the next state of a target table and writes nothing.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,7 +94,12 @@ def merge_frames(target: DataFrame, incoming: DataFrame, spec: TableSpec, keys:
         new_rows = new_rows.withColumn(IN_TARGET, F.lit(None).cast("boolean"))
         joined = updated.unionByName(new_rows.select(*updated.columns))
     else:
-        joined = tgt.join(src, cond, "full_outer")
+        # Rows with a NULL key match nothing; in the join they would all land in one task.
+        tgt_keyed = reduce(and_, [F.col(k).isNotNull() for k in keys])
+        src_keyed = reduce(and_, [F.col(_SRC + k).isNotNull() for k in keys])
+        joined = tgt.filter(tgt_keyed).join(src.filter(src_keyed), cond, "full_outer")
+        joined = (joined.unionByName(tgt.filter(~tgt_keyed), allowMissingColumns=True)
+                  .unionByName(src.filter(~src_keyed), allowMissingColumns=True))
 
     in_t = F.coalesce(F.col(IN_TARGET), F.lit(False))
     in_s = F.coalesce(F.col(IN_SOURCE), F.lit(False))

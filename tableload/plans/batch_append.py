@@ -8,19 +8,14 @@ set-wise:
 1. One pass finds, per batch, the rules broken against the stored table alone
    (NULL required columns, unknown references, keys or ids repeated within the
    batch or already stored) plus its row count, missing-id count and largest id.
-2. The driver walks these per-batch summaries in batch order, accepting every
-   batch without a broken rule and laying out the id range each one draws.
-3. Batches interact only through keys or ids that occur in several batches and
-   through ids at or above the counter (which may fall inside a range an earlier
-   batch draws). That material is usually small; behind a size check it is
-   collected and the driver's walk of step 2 settles every batch exactly. Past
-   the size limit, cluster passes look for the earliest accepted batch with an
-   interaction, reject it and repeat from there.
+2. A second pass finds the pairs of batches that hold the same key or id.
+3. The driver walks the batches in order: a batch is accepted unless it breaks a
+   rule or shares a key or id with one accepted before it. Accepted batches draw
+   consecutive id ranges from a counter above every id in the schema and the feed.
 4. All accepted rows are numbered and written in one job.
 
-Only per-batch summaries (one row per batch) reach the driver. Pre-aggregating
-to distinct (key, batch) pairs before the window keeps a key repeated in many
-rows from landing whole in one task.
+Callers pass a bounded number of batches at a time, which bounds the summaries and
+pairs that reach the driver whatever the number of rows.
 """
 
 from __future__ import annotations
@@ -28,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableload.operators import checks
@@ -54,14 +49,10 @@ class BatchVerdict:
     batch: int
     rows: int
     missing_ids: int
-    max_id: int | None
     broken: set[str] = field(default_factory=set)
     accepted: bool = False
     first_id: int | None = None
 
-    def flag(self, rule: str) -> bool:
-        return rule in self.broken
-
 
 def reference_rule(fk: ForeignKey) -> str:
     return f"unknown:{fk.column}"
@@ -105,163 +96,65 @@ def batch_summary(feed: DataFrame, rules: AppendRules) -> DataFrame:
     return feed.groupBy(F.col(b).alias("batch")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.when(F.col(idc).isNull(), 1).otherwise(0)).alias("missing_ids"),
-        F.max(idc).alias("max_id"),
     )
 
 
-def _lay_out(verdicts: list[BatchVerdict], dynamic: dict[int, set[str]], counter: int) -> int:
-    """Accept batches in order and assign each accepted batch its first id."""
-    for v in verdicts:
-        v.accepted = not v.broken and not dynamic.get(v.batch)
-        v.first_id = None
-        if not v.accepted:
-            continue
-        start = max(counter, (v.max_id or 0) + 1)
-        if v.missing_ids:
-            if start + v.missing_ids - 1 > MAX_ID:
-                raise IdRangeError(f"batch {v.batch} would draw ids past {MAX_ID}")
-            v.first_id = start
-            counter = start + v.missing_ids
-        else:
-            counter = max(counter, (v.max_id or 0) + 1)
-    return counter
-
+def batch_pairs(holders: DataFrame, clash: Column | None = None) -> DataFrame:
+    """Distinct (earlier, later) pairs of batches from ``holders``, which has an array
+    ``_held`` of structs starting with ``batch``: one per batch that holds some value.
+    ``clash``, over the structs ``_a`` and ``_b``, picks the pairs that count."""
+    lists = holders.filter(F.size("_held") > 1).select("_held").distinct()
+    pairs = (lists.select("_held", F.explode("_held").alias("_a"))
+             .select("_a", F.explode("_held").alias("_b")).filter(F.col("_b.batch") > F.col("_a.batch")))
+    if clash is not None:
+        pairs = pairs.filter(clash)
+    return pairs.select(F.col("_a.batch").alias("earlier"), F.col("_b.batch").alias("later")).distinct()
 
-def interactions(spark: SparkSession, feed: DataFrame, verdicts: list[BatchVerdict],
-                 rules: AppendRules) -> dict[int, set[str]]:
-    """Rules each batch breaks against the batches accepted before it."""
-    b, idc, key = rules.batch_col, rules.id_col, list(rules.key)
-    accepted = [(v.batch,) for v in verdicts if v.accepted]
-    if not accepted:
-        return {}
-    acc = spark.createDataFrame(accepted, f"{b} long").withColumn("_acc", F.lit(True))
-    rows = feed.select(b, idc, *key).join(F.broadcast(acc), b, "left").withColumn(
-        "_acc", F.coalesce(F.col("_acc"), F.lit(False)))
-
-    def shared(cols: list[str], rule: str) -> DataFrame:
-        pairs = rows.filter(_not_null(cols)).groupBy(*cols, b).agg(F.max("_acc").alias("_acc"))
-        first = F.min(F.when(F.col("_acc"), F.col(b))).over(Window.partitionBy(*cols))
-        return (pairs.withColumn("_first", first).filter(F.col(b) > F.col("_first"))
-                .select(F.col(b).alias("batch")).distinct().withColumn("rule", F.lit(rule)))
-
-    parts = [shared(key, "key_stored"), shared([idc], "id_taken")]
-    ranges = [(v.batch, v.first_id, v.first_id + v.missing_ids - 1)
-              for v in verdicts if v.accepted and v.first_id is not None]
-    if ranges:
-        rdf = spark.createDataFrame(ranges, "_rb long, _lo long, _hi long")
-        lowest = min(r[1] for r in ranges)
-        hits = (rows.filter(F.col(idc) >= lowest)
-                .join(F.broadcast(rdf), (F.col(idc) >= F.col("_lo")) & (F.col(idc) <= F.col("_hi"))
-                      & (F.col(b) > F.col("_rb")))
-                .select(F.col(b).alias("batch")).distinct().withColumn("rule", F.lit("id_taken")))
-        parts.append(hits)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    found: dict[int, set[str]] = {}
-    for r in out.collect():
-        found.setdefault(r["batch"], set()).add(r["rule"])
-    return found
-
-
-# Interaction material (keys and ids seen in several batches, ids at or above
-# the counter) up to this many rows is resolved on the driver in one walk;
-# more than that falls back to iterative passes on the cluster.
-DRIVER_RESOLVE_ROWS = 2_000_000
-
-
-def _interaction_material(feed: DataFrame, rules: AppendRules, counter: int, limit: int):
-    """Per batch: keys and ids it shares with other batches, and its ids at or
-    above ``counter`` (only those can fall inside a range the counter draws).
-    None when more than ``limit`` rows would reach the driver."""
-    b, idc, key = rules.batch_col, rules.id_col, list(rules.key)
 
-    def shared(cols: list[str]) -> DataFrame:
-        pairs = feed.filter(_not_null(cols)).select(*cols, b).distinct()
-        multi = pairs.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
-        return pairs.join(multi, cols, "left_semi")
-
-    parts = {
-        "key": shared(key).select(b, F.struct(*key).alias("v")),
-        "id": shared([idc]).select(b, F.struct(F.col(idc)).alias("v")),
-        "high": feed.filter(F.col(idc) >= F.lit(counter)).select(b, F.struct(F.col(idc)).alias("v")).distinct(),
-    }
-    out: dict[str, dict[int, list]] = {}
-    for name, df in parts.items():
-        got = df.limit(limit + 1).collect()
-        if len(got) > limit:
-            return None
-        limit -= len(got)
-        per: dict[int, list] = {}
-        for r in got:
-            per.setdefault(r[b], []).append(tuple(r["v"]))
-        out[name] = per
-    return out
+def _sharing(feed: DataFrame, cols: Sequence[str], batch: str) -> DataFrame:
+    """Pairs of batches with a non-NULL ``cols`` in common."""
+    held = F.sort_array(F.collect_set(F.struct(F.col(batch).alias("batch"))))
+    return batch_pairs(feed.filter(_not_null(cols)).groupBy(*cols).agg(held.alias("_held")))
 
 
-def _walk(verdicts: list[BatchVerdict], material: dict, counter: int) -> int:
-    """Accept batches in order against everything accepted before them."""
-    import bisect
+def settle(verdicts: Sequence, shared: dict[int, list[tuple[int, str]]], counter: int) -> int:
+    """Accept batches in order and lay out the ids each one draws; returns the counter after them.
 
-    claimed_keys: set = set()
-    claimed_ids: set = set()
-    starts: list[int] = []
-    ends: list[int] = []
+    ``shared`` has, per batch, the earlier batches it clashes with and the rule that
+    breaks if they were accepted.
+    """
+    accepted: set[int] = set()
     for v in verdicts:
-        keys = material["key"].get(v.batch, ())
-        ids_ = material["id"].get(v.batch, ())
-        if any(k in claimed_keys for k in keys):
-            v.broken.add("key_stored")
-        if any(i in claimed_ids for i in ids_):
-            v.broken.add("id_taken")
-        for (e,) in material["high"].get(v.batch, ()):
-            j = bisect.bisect_right(starts, e) - 1
-            if j >= 0 and e <= ends[j]:
-                v.broken.add("id_taken")
-                break
-        v.accepted = not v.broken
-        v.first_id = None
+        v.broken |= {rule for earlier, rule in shared.get(v.batch, ()) if earlier in accepted}
+        v.accepted, v.first_id = not v.broken, None
         if not v.accepted:
             continue
-        claimed_keys.update(keys)
-        claimed_ids.update(ids_)
-        start = max(counter, (v.max_id or 0) + 1)
+        accepted.add(v.batch)
         if v.missing_ids:
-            if start + v.missing_ids - 1 > MAX_ID:
+            if counter + v.missing_ids - 1 > MAX_ID:
                 raise IdRangeError(f"batch {v.batch} would draw ids past {MAX_ID}")
-            v.first_id = start
-            starts.append(start)
-            ends.append(start + v.missing_ids - 1)
-            counter = start + v.missing_ids
-        else:
-            counter = max(counter, (v.max_id or 0) + 1)
+            v.first_id = counter
+            counter += v.missing_ids
     return counter
 
 
-def resolve(spark: SparkSession, feed: DataFrame, stored: DataFrame, parents: dict[str, DataFrame],
-            rules: AppendRules, counter: int, driver_rows: int = DRIVER_RESOLVE_ROWS,
-            ) -> tuple[list[BatchVerdict], int]:
-    """Verdicts for every batch of ``feed`` (sorted by batch) and the counter after them."""
-    summary = {r["batch"]: r for r in batch_summary(feed, rules).collect()}
-    broken: dict[int, set[str]] = {}
+def resolve(feed: DataFrame, stored: DataFrame, parents: dict[str, DataFrame],
+            rules: AppendRules, counter: int) -> tuple[list[BatchVerdict], int]:
+    """Verdicts for every batch of ``feed`` (sorted by batch) and the counter after them.
+
+    ``counter`` must lie above every id in ``feed``.
+    """
+    verdicts = {r["batch"]: BatchVerdict(r["batch"], r["rows"], r["missing_ids"])
+                for r in batch_summary(feed, rules).collect()}
     for r in static_rules(feed, stored, parents, rules).collect():
-        broken.setdefault(r["batch"], set()).add(r["rule"])
-    verdicts = [BatchVerdict(bt, s["rows"], s["missing_ids"], s["max_id"], set(broken.get(bt, ())))
-                for bt, s in sorted(summary.items())]
-    material = _interaction_material(feed, rules, counter, driver_rows) if driver_rows else None
-    if material is not None:
-        return verdicts, _walk(verdicts, material, counter)
-    dynamic: dict[int, set[str]] = {}
-    while True:
-        end = _lay_out(verdicts, dynamic, counter)
-        found = interactions(spark, feed, verdicts, rules)
-        clashing = [v.batch for v in verdicts if v.accepted and found.get(v.batch)]
-        if not clashing:
-            for v in verdicts:
-                v.broken |= found.get(v.batch, set()) | dynamic.get(v.batch, set())
-            return verdicts, end
-        first = min(clashing)
-        dynamic[first] = found[first]
+        verdicts[r["batch"]].broken.add(r["rule"])
+    pairs = (_sharing(feed, rules.key, rules.batch_col).withColumn("rule", F.lit("key_stored"))
+             .unionByName(_sharing(feed, [rules.id_col], rules.batch_col).withColumn("rule", F.lit("id_taken"))))
+    shared: dict[int, list[tuple[int, str]]] = {}
+    for r in pairs.collect():
+        shared.setdefault(r["later"], []).append((r["earlier"], r["rule"]))
+    ordered = [verdicts[b] for b in sorted(verdicts)]
+    return ordered, settle(ordered, shared, counter)
 
 
 def accepted_rows(spark: SparkSession, feed: DataFrame, verdicts: list[BatchVerdict],

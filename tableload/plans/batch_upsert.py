@@ -4,16 +4,14 @@ A batch-wise upsert judges each batch against the table left by the batches
 accepted before it. When no key and no supplied id occurs in more than one
 batch, and no matched row changes its stored id, a batch's merged rows depend
 only on the stored table, so every batch is merged and checked in one pass.
-What is left sequential is the id counter: the driver walks the per-batch
-summaries in order, and an id supplied at or above the counter is checked
-against the ranges earlier accepted batches draw. Everything accepted is then
-written in one job. When the independence test fails the caller falls back to
-applying batches one at a time.
+Ids are drawn above every id in the schema and the feed, so a drawn id never
+meets a supplied one. Everything accepted is then written in one job. Batches
+that share keys are chained instead (:func:`chained`). Callers pass a bounded
+number of batches at a time.
 """
 
 from __future__ import annotations
 
-import bisect
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -22,15 +20,10 @@ from pyspark.sql import functions as F
 
 from tableload.operators import checks
 from tableload.operators.conform import default_value
-from tableload.operators.ids import MAX_ID, IdRangeError, dense_index
-from tableload.plans.batch_append import reference_rule
+from tableload.operators.ids import dense_index
+from tableload.plans.batch_append import batch_pairs, reference_rule, settle
 from tableload.spec import ForeignKey, TableSpec
 
-# Supplied ids at or above the counter reach the driver for the range walk up
-# to this many; beyond it the batch-at-a-time path is used.
-DRIVER_RESOLVE_ROWS = 2_000_000
-
-
 @dataclass
 class UpsertVerdict:
     batch: int
@@ -38,7 +31,6 @@ class UpsertVerdict:
     matched: int
     inserted: int
     missing_ids: int
-    max_id: int | None
     broken: set[str] = field(default_factory=set)
     accepted: bool = False
     first_id: int | None = None
@@ -51,6 +43,13 @@ def _all_not_null(cols: Sequence[str]) -> Column:
     return cond
 
 
+def any_null(cols: Sequence[str]) -> Column:
+    cond = F.lit(False)
+    for c in cols:
+        cond = cond | F.col(c).isNull()
+    return cond
+
+
 def independent(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], idc: str, kept: set[str],
                 bcol: str) -> bool:
     """True when batches cannot affect each other's merge."""
@@ -106,12 +105,6 @@ def static_verdicts(merged: DataFrame, stored: DataFrame, spec: TableSpec, keys:
                     bcol: str) -> dict[int, UpsertVerdict]:
     """Per batch: counts and the rules its merged rows break against the stored table."""
     idc = spec.id_col
-    flagged = merged
-    rules = []
-    if required:
-        nulls = F.greatest(*[F.col(c).isNull() for c in required]) if len(required) > 1 \
-            else F.col(required[0]).isNull()
-        rules.append(F.when(nulls, F.lit("null_required")))
     unknown_refs = []
     for fk in fks:
         # Distinct (batch, reference) pairs first, so a reference held by a
@@ -121,18 +114,16 @@ def static_verdicts(merged: DataFrame, stored: DataFrame, spec: TableSpec, keys:
                              checks.orphan_rows(pairs, parents[fk.column], fk.column, fk.ref_column)
                              .select(F.col(bcol).alias("batch")).distinct()))
     owners = stored.select(F.col(idc).alias("_owner_id"), *[F.col(k).alias(f"_owner_{k}") for k in keys])
-    flagged = flagged.join(owners, flagged[idc] == owners["_owner_id"], "left")
+    flagged = merged.join(owners, merged[idc] == owners["_owner_id"], "left")
     same_key = F.lit(True)
     for k in keys:
         same_key = same_key & F.col(k).eqNullSafe(F.col(f"_owner_{k}"))
-    rules.append(F.when(F.col("_owner_id").isNotNull() & ~same_key, F.lit("id_taken")))
-    arr = F.filter(F.array(*rules), lambda x: x.isNotNull())
     per_batch = flagged.groupBy(F.col(bcol).alias("batch")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("_matched").cast("long")).alias("matched"),
         F.sum((~F.col("_matched") & F.col(idc).isNull()).cast("long")).alias("missing"),
-        F.max(idc).alias("max_id"),
-        F.array_distinct(F.flatten(F.collect_list(arr))).alias("rules"),
+        F.max(any_null(required)).alias("null_required"),
+        F.max(F.col("_owner_id").isNotNull() & ~(same_key & F.col("_matched"))).alias("id_taken"),
     )
     identity = F.when(F.col("_matched"), F.to_json(F.struct(*keys))).otherwise(F.col("_row").cast("string"))
     twice_id = (merged.filter(F.col(idc).isNotNull()).groupBy(bcol, idc)
@@ -141,8 +132,8 @@ def static_verdicts(merged: DataFrame, stored: DataFrame, spec: TableSpec, keys:
     twice_key = checks.duplicate_keys(merged, [bcol, *keys]).select(F.col(bcol).alias("batch")).distinct()
     out: dict[int, UpsertVerdict] = {}
     for r in per_batch.collect():
-        out[r["batch"]] = UpsertVerdict(r["batch"], r["rows"], r["matched"], r["rows"] - r["matched"],
-                                        r["missing"], r["max_id"], set(r["rules"] or []))
+        broken = {rule for rule in ("null_required", "id_taken") if r[rule]}
+        out[r["batch"]] = UpsertVerdict(r["batch"], r["rows"], r["matched"], r["rows"] - r["matched"], r["missing"], broken)
     for r in twice_id.collect():
         out[r["batch"]].broken.add("id_taken")
     for r in twice_key.collect():
@@ -153,43 +144,6 @@ def static_verdicts(merged: DataFrame, stored: DataFrame, spec: TableSpec, keys:
     return out
 
 
-def walk(verdicts: list[UpsertVerdict], high: dict[int, list[int]], counter: int) -> int:
-    """Accept batches in order, laying out the ranges the counter draws."""
-    starts: list[int] = []
-    ends: list[int] = []
-    for v in verdicts:
-        for e in high.get(v.batch, ()):
-            j = bisect.bisect_right(starts, e) - 1
-            if j >= 0 and e <= ends[j]:
-                v.broken.add("id_taken")
-                break
-        v.accepted = not v.broken
-        if not v.accepted:
-            continue
-        start = max(counter, (v.max_id or 0) + 1)
-        if v.missing_ids:
-            if start + v.missing_ids - 1 > MAX_ID:
-                raise IdRangeError(f"batch {v.batch} would draw ids past {MAX_ID}")
-            v.first_id = start
-            starts.append(start)
-            ends.append(start + v.missing_ids - 1)
-            counter = start + v.missing_ids
-        else:
-            counter = max(counter, (v.max_id or 0) + 1)
-    return counter
-
-
-def high_ids(merged: DataFrame, idc: str, bcol: str, counter: int, limit: int) -> dict[int, list[int]] | None:
-    got = (merged.filter(F.col(idc) >= F.lit(counter)).select(bcol, idc).distinct()
-           .limit(limit + 1).collect())
-    if len(got) > limit:
-        return None
-    out: dict[int, list[int]] = {}
-    for r in got:
-        out.setdefault(r[bcol], []).append(r[idc])
-    return out
-
-
 def final_table(spark: SparkSession, stored: DataFrame, merged: DataFrame, spec: TableSpec,
                 keys: Sequence[str], verdicts: list[UpsertVerdict], bcol: str,
                 id_order: Sequence[Column]) -> DataFrame:
@@ -232,28 +186,25 @@ def _tagged_feed(incoming: DataFrame) -> DataFrame:
 
 def chained(spark: SparkSession, incoming: DataFrame, stored: DataFrame, spec: TableSpec, keys: Sequence[str],
             kept: set[str], carry: Sequence[str], bcol: str, parents: dict[str, DataFrame],
-            fks: Sequence[ForeignKey], required: Sequence[str], counter: int, id_order: Sequence[Column],
-            limit: int = DRIVER_RESOLVE_ROWS):
+            fks: Sequence[ForeignKey], required: Sequence[str], counter: int, id_order: Sequence[Column]):
     """Settle batches that share keys without applying them one at a time.
 
     Each key's rows are chained in batch order with windows: a row sees the
     stored row and the rows of earlier accepted batches, takes the latest
     non-NULL value of each updatable column and the first (creating) row's
     value of each kept or absent column. The driver then walks the per-batch
-    flags, id claims and drawn ranges; when its accepted set differs from the
-    one assumed, the pass repeats with the new set. Each pass fixes at least
-    the earliest batch that changed, so it ends. Returns (verdicts, counter,
-    final table), or None when a key would change its id along the way or the
-    material for the walk is too large; the caller then applies batches one
-    at a time.
+    flags and the pairs of batches that claim one id; when its accepted set
+    differs from the one assumed, the pass repeats with the new set. Each pass
+    fixes at least the earliest batch that changed, so it ends. Returns
+    (verdicts, counter, final table), or None when a key would change its id
+    along the way; the caller then applies batches one at a time.
     """
     idc = spec.id_col
     keys = list(keys)
     present = [c for c in spec.columns if c in incoming.columns]
     keyed = _all_not_null(keys)
     batches = sorted(r[0] for r in incoming.select(bcol).distinct().collect())
-    if not batches or batches[0] < 0:
-        return None
+    before_all = batches[0] - 1
     feed = _tagged_feed(incoming)
     feed_keys = feed.filter(keyed).select(*keys).distinct()
     stored_hit = stored.join(feed_keys, keys, "left_semi")
@@ -274,7 +225,7 @@ def chained(spark: SparkSession, incoming: DataFrame, stored: DataFrame, spec: T
                                   *[F.lit(None).alias(c) for c in carry if c != bcol],
                                   *([F.lit(None).cast("long").alias(bcol)] if bcol in carry else []),
                                   F.lit(None).cast("long").alias("_row"),
-                                  F.lit(-1).cast("long").alias("_batch"), F.lit(True).alias("_stored"))
+                                  F.lit(before_all).cast("long").alias("_batch"), F.lit(True).alias("_stored"))
     stored_el = stored_el.select(*feed_el.columns)
     chain = feed_el.filter(_all_not_null([f"_v_{k}" for k in keys])).unionByName(stored_el)
     loose = feed_el.filter(~_all_not_null([f"_v_{k}" for k in keys]))
@@ -317,20 +268,13 @@ def chained(spark: SparkSession, incoming: DataFrame, stored: DataFrame, spec: T
         return keyed_rows.unionByName(loose_rows)
 
     def flags(merged: DataFrame) -> dict[int, UpsertVerdict]:
-        rules = []
-        if required:
-            nulls = F.greatest(*[F.col(c).isNull() for c in required]) if len(required) > 1 \
-                else F.col(required[0]).isNull()
-            rules.append(F.when(nulls, F.lit("null_required")))
-        arr = F.filter(F.array(*rules), lambda x: x.isNotNull()) if rules else F.array().cast("array<string>")
         per = merged.groupBy("_batch").agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum(F.col("_matched").cast("long")).alias("matched"),
             F.sum((~F.col("_matched") & F.col(idc).isNull()).cast("long")).alias("missing"),
-            F.max(idc).alias("max_id"),
-            F.array_distinct(F.flatten(F.collect_list(arr))).alias("rules"))
-        out = {r["_batch"]: UpsertVerdict(r["_batch"], r["rows"], r["matched"], r["rows"] - r["matched"],
-                                          r["missing"], r["max_id"], set(r["rules"] or [])) for r in per.collect()}
+            F.max(any_null(required)).alias("null_required"))
+        out = {r["_batch"]: UpsertVerdict(r["_batch"], r["rows"], r["matched"], r["rows"] - r["matched"], r["missing"],
+                                          {"null_required"} if r["null_required"] else set()) for r in per.collect()}
         found = []
         for fk in fks:
             pairs = merged.filter(F.col(fk.column).isNotNull()).select("_batch", fk.column).distinct()
@@ -352,21 +296,16 @@ def chained(spark: SparkSession, incoming: DataFrame, stored: DataFrame, spec: T
             out[r["_batch"]].broken.add(r["_rule"])
         return out
 
-    def material(merged: DataFrame):
-        new_ids = merged.filter((~F.col("_matched") | F.col("_reid")) & F.col(idc).isNotNull()) \
-            .select("_batch", idc, "_origin")
-        multi = new_ids.select(idc, "_batch").distinct().groupBy(idc).count().filter(F.col("count") > 1).select(idc)
-        claims = new_ids.join(multi, idc, "left_semi").limit(limit + 1).collect()
-        high = new_ids.filter(F.col(idc) >= F.lit(counter)).select("_batch", idc).distinct().limit(limit + 1).collect()
-        if len(claims) > limit or len(high) > limit:
-            return None
-        by_claim: dict[int, list] = {}
-        for r in claims:
-            by_claim.setdefault(r["_batch"], []).append((r[idc], r["_origin"]))
-        by_high: dict[int, list[int]] = {}
-        for r in high:
-            by_high.setdefault(r["_batch"], []).append(r[idc])
-        return by_claim, by_high
+    def rival_claims(merged: DataFrame) -> dict[int, list[tuple[int, str]]]:
+        """Per batch, the earlier ones that give one of its new ids to another row."""
+        new_ids = merged.filter((~F.col("_matched") | F.col("_reid")) & F.col(idc).isNotNull())
+        claims = new_ids.groupBy(idc, "_batch").agg(F.min("_origin").alias("lo"), F.max("_origin").alias("hi"))
+        held = F.sort_array(F.collect_list(F.struct(F.col("_batch").alias("batch"), "lo", "hi")))
+        rivals = (F.col("_a.lo") != F.col("_b.lo")) | (F.col("_a.hi") != F.col("_b.hi"))
+        out: dict[int, list[tuple[int, str]]] = {}
+        for r in batch_pairs(claims.groupBy(idc).agg(held.alias("_held")), rivals).collect():
+            out.setdefault(r["later"], []).append((r["earlier"], "id_taken"))
+        return out
 
     accepted = [b for b in batches]
     for _ in range(len(batches) + 1):
@@ -374,64 +313,18 @@ def chained(spark: SparkSession, incoming: DataFrame, stored: DataFrame, spec: T
         # picks its partition count, and a lost executor costs no recomputation).
         merged = merged_rows(accepted).checkpoint(eager=True)
         per = flags(merged)
-        mat = material(merged)
-        if mat is None:
-            return None
-        claims, high = mat
         verdicts = [per[b] for b in sorted(per)]
-        hits: list[int] = []
-        end = _walk_claims(verdicts, claims, high, counter, hits)
+        end = settle(verdicts, rival_claims(merged), counter)
         now = [v.batch for v in verdicts if v.accepted]
         if now == accepted:
             break
         accepted = now
     else:
         return None
-    if hits and checks.any_rows(merged.filter(F.col("_reid") & F.col("_batch").isin(accepted))):
-        # A re-id frees the drawn id; telling whether a later supplied id then
-        # fits takes the batch-at-a-time path.
-        return None
     final = _chained_final(spark, stored, merged, spec, keys, verdicts, bcol, id_order)
     return verdicts, end, final
 
 
-def _walk_claims(verdicts: list[UpsertVerdict], claims: dict, high: dict, counter: int,
-                 hits: list[int] | None = None) -> int:
-    """``walk`` plus ids supplied by inserted rows of several batches: the first
-    accepted spring to supply an id owns it."""
-    owner: dict[int, int] = {}
-    starts: list[int] = []
-    ends: list[int] = []
-    for v in verdicts:
-        for t, origin in claims.get(v.batch, ()):
-            if t in owner and owner[t] != origin:
-                v.broken.add("id_taken")
-        for e in high.get(v.batch, ()):
-            j = bisect.bisect_right(starts, e) - 1
-            if j >= 0 and e <= ends[j]:
-                v.broken.add("id_taken")
-                if hits is not None:
-                    hits.append(v.batch)
-                break
-        v.accepted = not v.broken
-        v.first_id = None
-        if not v.accepted:
-            continue
-        for t, origin in claims.get(v.batch, ()):
-            owner.setdefault(t, origin)
-        start = max(counter, (v.max_id or 0) + 1)
-        if v.missing_ids:
-            if start + v.missing_ids - 1 > MAX_ID:
-                raise IdRangeError(f"batch {v.batch} would draw ids past {MAX_ID}")
-            v.first_id = start
-            starts.append(start)
-            ends.append(start + v.missing_ids - 1)
-            counter = start + v.missing_ids
-        else:
-            counter = max(counter, (v.max_id or 0) + 1)
-    return counter
-
-
 def _chained_final(spark: SparkSession, stored: DataFrame, merged: DataFrame, spec: TableSpec,
                    keys: Sequence[str], verdicts: list[UpsertVerdict], bcol: str,
                    id_order: Sequence[Column]) -> DataFrame:

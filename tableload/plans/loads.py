@@ -27,13 +27,20 @@ from tableload.sources.store import ConcurrentCommitError, Store
 from tableload.spec import ForeignKey, TableSpec
 
 VERDICT_SCHEMA = ("batch_no bigint, rows bigint, matched bigint, inserted bigint, accepted boolean, "
-                  "rules array<string>")
+                  "rules array<string>, digest decimal(38,0)")
+
+#: Batches settled and committed together. This bounds what a load's verdicts bring to the driver.
+BATCHES_A_COMMIT = 200
 
 
 class JobStopped(RuntimeError):
     """Raised by a stop hook to simulate a job that stops part way."""
 
 
+class LateRowsError(RuntimeError):
+    """A feed brings rows of a batch that was already settled without them."""
+
+
 @dataclass
 class StopAt:
     """Stop a job after ``commits`` commits, optionally while writing the next one."""
@@ -70,6 +77,31 @@ def _verdict_rows(spark, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, VERDICT_SCHEMA)
 
 
+def _next_batches(pending: DataFrame, batch_col: str, count: int) -> list[int]:
+    """The lowest ``count`` batch numbers in ``pending``."""
+    found = [r[0] for r in pending.select(batch_col).distinct().orderBy(batch_col).limit(count).collect()]
+    if None in found:
+        raise ValueError(f"rows without {batch_col} belong to no batch")
+    return found
+
+
+def _digests(rows: DataFrame, batch_col: str, cols: Sequence[str]) -> DataFrame:
+    """Per batch, what tells its rows from others: their number and a sum of hashes of ``cols``."""
+    return rows.groupBy(F.col(batch_col).alias("batch_no")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*cols).cast("decimal(20,0)")).cast("decimal(38,0)").alias("digest"))
+
+
+def _refuse_late_rows(schema: TargetSchema, rows: DataFrame, job: str, batch_col: str, cols: Sequence[str]) -> None:
+    """Raise where ``rows`` has a batch that ``job`` is past but did not settle with just these rows."""
+    done = schema.state().progress.get(job, {}).get("last_batch")
+    if done is None:
+        return
+    again = _digests(rows.filter(F.col(batch_col) <= F.lit(done)), batch_col, cols)
+    late = again.join(recorded_verdicts(schema, job), ["batch_no", "rows", "digest"], "left_anti").first()
+    if late is not None:
+        raise LateRowsError(f"{job}: batch {late['batch_no']} comes with other rows than it was settled with")
+
+
 def checked_references(spec: TableSpec, columns: Sequence[str]) -> list[ForeignKey]:
     """References of ``spec`` on columns the incoming rows carry, self-references excluded."""
     return [fk for fk in spec.foreign_keys if fk.column in columns and fk.ref_table != spec.name]
@@ -85,7 +117,7 @@ def parent_keys(schema: TargetSchema, state, fks: Sequence[ForeignKey]) -> dict[
 
 def append_feed(schema: TargetSchema, feed: DataFrame, table: str, job: str,
                 metadata: Sequence[str], id_order: Sequence[str | Column],
-                batch_col: str = "batch_no", batches_per_commit: int | None = None,
+                batch_col: str = "batch_no", batches_per_commit: int = BATCHES_A_COMMIT,
                 stop: StopAt | None = None, stats: dict | None = None,
                 max_retries: int = 20, whole_feed: DataFrame | None = None) -> DataFrame:
     """Append ``feed`` to ``table`` batch by batch, all or nothing per batch.
@@ -96,7 +128,9 @@ def append_feed(schema: TargetSchema, feed: DataFrame, table: str, job: str,
 
     Rules come from the catalog: required columns (less the id, which is
     filled), references, the table's key (its unique group other than the id)
-    and the id itself. Batches already recorded for ``job`` are skipped.
+    and the id itself. Every ``batches_per_commit`` batches are committed
+    together. Batches already recorded for ``job`` are skipped; if they now come
+    with other rows, :class:`LateRowsError` is raised.
     Returns the verdicts of every batch processed under ``job``.
 
     If another writer commits first, the step is recomputed on the newer state
@@ -114,27 +148,26 @@ def append_feed(schema: TargetSchema, feed: DataFrame, table: str, job: str,
         references=tuple(checked_references(spec, spec.columns)), id_order=tuple(id_order),
         id_col=idc, batch_col=batch_col)
 
-    supplied = _next_above((feed if whole_feed is None else whole_feed).select(idc), idc)
+    supplied = _supplied_above(feed, whole_feed, idc)
+    digested = [*rules.key, idc]
+    _refuse_late_rows(schema, conformed, job, batch_col, digested)
 
     while True:
         state = schema.state()
         done = state.progress.get(job, {}).get("last_batch")
         pending = conformed if done is None else conformed.filter(F.col(batch_col) > F.lit(done))
-        if batches_per_commit:
-            upcoming = sorted(r[0] for r in pending.select(batch_col).distinct().collect())
-            if not upcoming:
-                break
-            upcoming = upcoming[:batches_per_commit]
-            pending = pending.filter(F.col(batch_col).isin(upcoming))
+        upcoming = _next_batches(pending, batch_col, batches_per_commit)
+        if not upcoming:
+            break
+        pending = pending.filter(F.col(batch_col) <= F.lit(upcoming[-1]))
         stored = schema.read(table, state)
         parents = parent_keys(schema, state, rules.references)
         counter = max(schema.counter(state), supplied)
-        verdicts, end = batch_append.resolve(spark, pending, stored, parents, rules, counter)
-        if not verdicts:
-            break
+        verdicts, end = batch_append.resolve(pending, stored, parents, rules, counter)
         rows = batch_append.accepted_rows(spark, pending, verdicts, rules, spec.columns)
+        digests = {r["batch_no"]: r["digest"] for r in _digests(pending, batch_col, digested).collect()}
         report = _verdict_rows(spark, [
-            (v.batch, v.rows, 0, v.rows if v.accepted else 0, v.accepted, sorted(v.broken))
+            (v.batch, v.rows, 0, v.rows if v.accepted else 0, v.accepted, sorted(v.broken), digests[v.batch])
             for v in verdicts])
 
         def write() -> str:
@@ -160,7 +193,7 @@ def append_feed(schema: TargetSchema, feed: DataFrame, table: str, job: str,
             continue
         if stop:
             stop.after_commit()
-        if not batches_per_commit:
+        if len(upcoming) < batches_per_commit:
             break
     return recorded_verdicts(schema, job)
 
@@ -176,9 +209,6 @@ class UpsertRules:
     keep: tuple[str, ...] = ()
     id_order: tuple[str | Column, ...] = ()
     batch_col: str | None = "batch_no"
-    # Batches up to this many rows are broadcast into the merge, so the stored
-    # table is never shuffled; larger ones use a shuffled full outer join.
-    small_batch_rows: int = 100_000
 
 
 def _all_set(cols: Sequence[str]) -> Column:
@@ -188,25 +218,13 @@ def _all_set(cols: Sequence[str]) -> Column:
     return cond
 
 
-def _merge_flags(merged: DataFrame, spec: TableSpec, parents: dict[str, DataFrame],
-                 fks: Sequence[ForeignKey], required: Sequence[str], idc: str) -> DataFrame:
-    """Per merged row: the rules a changed or inserted row breaks."""
-    changed = F.col(IN_SOURCE)
-    flagged = merged
+def _with_references(merged: DataFrame, parents: dict[str, DataFrame], fks: Sequence[ForeignKey]) -> DataFrame:
+    """``merged`` with a column ``_hit_<column>`` per reference, NULL where the referenced row is missing."""
     for fk in fks:
         keys = parents[fk.column].select(F.col(fk.ref_column).alias(f"_ref_{fk.column}")).distinct() \
             .withColumn(f"_hit_{fk.column}", F.lit(True))
-        flagged = flagged.join(keys, flagged[fk.column] == keys[f"_ref_{fk.column}"], "left")
-    rules = []
-    if required:
-        nulls = F.greatest(*[F.col(c).isNull() for c in required]) if len(required) > 1 \
-            else F.col(required[0]).isNull()
-        rules.append(F.when(changed & nulls, F.lit("null_required")))
-    for fk in fks:
-        rules.append(F.when(changed & F.col(fk.column).isNotNull() & F.col(f"_hit_{fk.column}").isNull(),
-                            F.lit(batch_append.reference_rule(fk))))
-    arr = F.filter(F.array(*rules), lambda x: x.isNotNull()) if rules else F.array().cast("array<string>")
-    return flagged.withColumn("_rules", arr)
+        merged = merged.join(keys, merged[fk.column] == keys[f"_ref_{fk.column}"], "left")
+    return merged
 
 
 def upsert_batch(schema: TargetSchema, state, batch: DataFrame, rules: UpsertRules,
@@ -229,32 +247,31 @@ def upsert_batch(schema: TargetSchema, state, batch: DataFrame, rules: UpsertRul
     tagged = batch.withColumn("_row", F.monotonically_increasing_id())
     # The merged table feeds the checks, the id numbering and the write; keep
     # it (spilling to disk if need be) rather than re-running the merge.
-    merged = merge_frames(stored, tagged, spec, keys, kept, carry=[*carry, "_row"],
-                          small_incoming=n <= rules.small_batch_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    merged = merge_frames(stored, tagged, spec, keys, kept, carry=[*carry, "_row"]).persist(StorageLevel.MEMORY_AND_DISK)
     fks = checked_references(spec, incoming_cols)
     parents = parent_keys(schema, state, fks)
     required = [c for c in spec.required if c != idc]
-    flagged = _merge_flags(merged, spec, parents, fks, required, idc)
-    changed = flagged.filter(F.col(IN_SOURCE))
+    changed = _with_references(merged, parents, fks).filter(F.col(IN_SOURCE))
+    broken_by = {"null_required": batch_upsert.any_null(required)}
+    for fk in fks:
+        broken_by[batch_append.reference_rule(fk)] = F.col(fk.column).isNotNull() & F.col(f"_hit_{fk.column}").isNull()
     facts = changed.agg(
         F.sum(F.when(F.col(IN_TARGET), 1).otherwise(0)).alias("matched"),
         F.sum(F.when(~F.col(IN_TARGET), 1).otherwise(0)).alias("inserted"),
-        F.array_distinct(F.flatten(F.collect_list("_rules"))).alias("rules"),
+        *[F.max(cond).alias(rule) for rule, cond in broken_by.items()],
         F.max(idc).alias("max_id"),
         F.sum(F.when(~F.col(IN_TARGET) & F.col(idc).isNull(), 1).otherwise(0)).alias("missing"),
     ).first()
-    broken = set(facts["rules"] or [])
+    broken = {rule for rule in broken_by if facts[rule]}
     if repeated:
         broken.add("key_repeated")
     ids_changed = changed.filter(F.col(idc).isNotNull()).select(idc).distinct()
-    small = n <= rules.small_batch_rows
-    probe = F.broadcast(ids_changed) if small else ids_changed
     # A stored row counts once even when a repeated key matched it twice.
     identity = F.when(F.col(IN_TARGET), F.struct(F.lit(0).alias("side"), F.to_json(F.struct(*keys)).alias("key"),
                                                  F.lit(None).cast("long").alias("row"))) \
         .otherwise(F.struct(F.lit(1).alias("side"), F.lit(None).cast("string").alias("key"),
                             F.col("_row").alias("row")))
-    clash = (merged.filter(F.col(idc).isNotNull()).join(probe, idc, "left_semi")
+    clash = (merged.filter(F.col(idc).isNotNull()).join(ids_changed, idc, "left_semi")
              .groupBy(idc).agg(F.countDistinct(identity).alias("count")).filter(F.col("count") > 1))
     if checks.any_rows(clash):
         broken.add("id_taken")
@@ -266,15 +283,18 @@ def upsert_batch(schema: TargetSchema, state, batch: DataFrame, rules: UpsertRul
 def upsert_feed(schema: TargetSchema, feed: DataFrame, rules: UpsertRules, job: str,
                 metadata: Sequence[str] = (), carry: Sequence[str] = (),
                 stop: StopAt | None = None, stats: dict | None = None,
-                max_retries: int = 20) -> DataFrame:
+                max_retries: int = 20, batches_per_commit: int = BATCHES_A_COMMIT,
+                whole_feed: DataFrame | None = None) -> DataFrame:
     """Upsert ``feed`` into ``rules.table`` batch by batch (one batch when
     ``rules.batch_col`` is None), each batch on the state left by the ones
     before. A rejected batch changes nothing. Inserted rows lacking an id draw
     consecutive ids in ``rules.id_order`` from one above the largest id in the
-    schema; the counter never falls. Each accepted batch publishes a complete
-    new table version together with the counter and the job's progress. A
-    batch whose commit loses a race with another writer is recomputed on the
-    newer state.
+    schema and the feed (``whole_feed`` where ``feed`` is one delivery of many);
+    the counter never falls. Every ``batches_per_commit`` batches publish a new
+    table version together with the counter and the job's progress, and are
+    recomputed if another writer commits first. Batches already recorded for
+    ``job`` are skipped; if they now come with other rows,
+    :class:`LateRowsError` is raised.
     """
     stats = stats if stats is not None else {}
     stats.setdefault("retries", 0)
@@ -283,40 +303,52 @@ def upsert_feed(schema: TargetSchema, feed: DataFrame, rules: UpsertRules, job:
     carry_cols = list(dict.fromkeys(([bcol] if bcol else []) + list(carry)))
     incoming = present_columns(feed, spec, metadata=[m for m in metadata if m not in carry_cols],
                                carry=carry_cols)
-    if bcol:
-        while True:
+    idc = spec.id_col
+    supplied = _supplied_above(feed, whole_feed, idc) if idc in feed.columns else 1
+
+    def apply(batch: int | None) -> None:
+        while not _upsert_step(schema, incoming, rules, job, batch, carry_cols, stop, supplied):
+            lost_commit()
+
+    def lost_commit() -> None:
+        stats["retries"] += 1
+        if stats["retries"] > max_retries:
+            raise ConcurrentCommitError(f"{job}: gave up after {max_retries} lost commits")
+
+    if not bcol:
+        apply(None)
+        return recorded_verdicts(schema, job)
+    _refuse_late_rows(schema, incoming, job, bcol, _digested(incoming, rules, idc))
+    while True:
+        state = schema.state()
+        done = state.progress.get(job, {}).get("last_batch")
+        pending = incoming if done is None else incoming.filter(F.col(bcol) > F.lit(done))
+        upcoming = _next_batches(pending, bcol, batches_per_commit)
+        if upcoming:
+            pending = pending.filter(F.col(bcol) <= F.lit(upcoming[-1]))
             try:
-                if _upsert_setwise(schema, incoming, rules, job, carry_cols, stop):
-                    return recorded_verdicts(schema, job)
-                break
+                if not _upsert_setwise(schema, state, pending, rules, job, carry_cols, stop, supplied):
+                    for b in upcoming:
+                        apply(b)
             except ConcurrentCommitError:
-                stats["retries"] += 1
-                if stats["retries"] > max_retries:
-                    raise
-        batches = sorted(r[0] for r in incoming.select(bcol).distinct().collect())
-    else:
-        batches = [None]
-    for b in batches:
-        while not _upsert_step(schema, incoming, rules, job, b, carry_cols, stop):
-            stats["retries"] += 1
-            if stats["retries"] > max_retries:
-                raise ConcurrentCommitError(f"{job}: gave up after {max_retries} lost commits")
-    return recorded_verdicts(schema, job)
+                lost_commit()
+                continue
+        if len(upcoming) < batches_per_commit:
+            return recorded_verdicts(schema, job)
+
+
+def _digested(incoming: DataFrame, rules: UpsertRules, idc: str) -> list[str]:
+    return list(dict.fromkeys(c for c in [*rules.on, idc] if c in incoming.columns))
 
 
-def _upsert_setwise(schema: TargetSchema, incoming: DataFrame, rules: UpsertRules, job: str,
-                    carry_cols: list[str], stop: StopAt | None) -> bool:
-    """Apply every pending batch in a few passes when batches are independent
-    (see :mod:`tableload.plans.batch_upsert`); False when they are not."""
+def _upsert_setwise(schema: TargetSchema, state, pending: DataFrame, rules: UpsertRules, job: str,
+                    carry_cols: list[str], stop: StopAt | None, supplied: int) -> bool:
+    """Apply the batches of ``pending`` in a few passes (see :mod:`tableload.plans.batch_upsert`);
+    False where a batch moves a stored row to another id."""
     spark = schema.spark
     spec = schema.catalog[rules.table]
     idc = spec.id_col
     bcol = rules.batch_col
-    state = schema.state()
-    done = state.progress.get(job, {}).get("last_batch")
-    pending = incoming if done is None else incoming.filter(F.col(bcol) > F.lit(done))
-    if not checks.any_rows(pending):
-        return True
     keys = normalize_keys(spec, list(rules.on))
     incoming_cols = [c for c in pending.columns if c not in carry_cols]
     kept = normalize_keep(spec, rules.keep, incoming_cols, keys)
@@ -324,15 +356,13 @@ def _upsert_setwise(schema: TargetSchema, incoming: DataFrame, rules: UpsertRule
     fks = checked_references(spec, incoming_cols)
     parents = parent_keys(schema, state, fks)
     required = [c for c in spec.required if c != idc]
-    counter = schema.counter(state)
+    counter = max(schema.counter(state), supplied)
     if batch_upsert.independent(pending, stored, keys, idc, kept, bcol):
-        merged = batch_upsert.merge_all(pending, stored, spec, keys, kept, carry_cols)
-        high = batch_upsert.high_ids(merged, idc, bcol, counter, batch_upsert.DRIVER_RESOLVE_ROWS)
-        if high is None:
-            return False
+        # About ten steps read the merged rows; the join runs once.
+        merged = batch_upsert.merge_all(pending, stored, spec, keys, kept, carry_cols).checkpoint()
         by_batch = batch_upsert.static_verdicts(merged, stored, spec, keys, parents, fks, required, bcol)
         verdicts = [by_batch[b] for b in sorted(by_batch)]
-        end = batch_upsert.walk(verdicts, high, counter)
+        end = batch_append.settle(verdicts, {}, counter)
         final = batch_upsert.final_table(spark, stored, merged, spec, keys, verdicts, bcol, list(rules.id_order))
     else:
         settled = batch_upsert.chained(spark, pending, stored, spec, keys, kept, carry_cols, bcol, parents, fks,
@@ -340,7 +370,8 @@ def _upsert_setwise(schema: TargetSchema, incoming: DataFrame, rules: UpsertRule
         if settled is None:
             return False
         verdicts, end, final = settled
-    report = _verdict_rows(spark, [(v.batch, v.rows, v.matched, v.inserted, v.accepted, sorted(v.broken))
+    digests = {r["batch_no"]: r["digest"] for r in _digests(pending, bcol, _digested(pending, rules, idc)).collect()}
+    report = _verdict_rows(spark, [(v.batch, v.rows, v.matched, v.inserted, v.accepted, sorted(v.broken), digests[v.batch])
                                    for v in verdicts])
 
     def write() -> str:
@@ -360,7 +391,7 @@ def _upsert_setwise(schema: TargetSchema, incoming: DataFrame, rules: UpsertRule
 
 
 def _upsert_step(schema: TargetSchema, incoming: DataFrame, rules: UpsertRules, job: str, b,
-                 carry_cols: list[str], stop: StopAt | None) -> bool:
+                 carry_cols: list[str], stop: StopAt | None, supplied: int) -> bool:
     """Apply one batch; False when another writer committed first."""
     spark = schema.spark
     spec = schema.catalog[rules.table]
@@ -374,29 +405,32 @@ def _upsert_step(schema: TargetSchema, incoming: DataFrame, rules: UpsertRules,
         return True
     batch = (incoming.filter(F.col(bcol) == F.lit(b)) if bcol else incoming).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _apply_batch(schema, state, batch, rules, job, b, carry_cols, stop)
+        return _apply_batch(schema, state, batch, rules, job, b, carry_cols, stop, supplied)
     finally:
         batch.unpersist()
 
 
 def _apply_batch(schema: TargetSchema, state, batch: DataFrame, rules: UpsertRules, job: str, b,
-                 carry_cols: list[str], stop: StopAt | None) -> bool:
+                 carry_cols: list[str], stop: StopAt | None, supplied: int) -> bool:
     merged, facts = upsert_batch(schema, state, batch, rules, carry_cols)
+    digest = _digests(batch.withColumn("_b", F.lit(b).cast("long")), "_b",
+                      _digested(batch, rules, schema.catalog[rules.table].id_col)).first()
+    facts["digest"] = None if digest is None else digest["digest"]
     try:
-        return _publish_batch(schema, state, merged, facts, rules, job, b, stop)
+        return _publish_batch(schema, state, merged, facts, rules, job, b, stop, supplied)
     finally:
         merged.unpersist()
 
 
 def _publish_batch(schema: TargetSchema, state, merged: DataFrame, facts: dict, rules: UpsertRules,
-                   job: str, b, stop: StopAt | None) -> bool:
+                   job: str, b, stop: StopAt | None, supplied: int) -> bool:
     spark = schema.spark
     spec = schema.catalog[rules.table]
     idc = spec.id_col
     accepted = not facts["broken"]
-    counter = schema.counter(state)
+    counter = max(schema.counter(state), supplied)
     report = _verdict_rows(spark, [(b if b is not None else 0, facts["rows"], facts["matched"],
-                                    facts["inserted"], accepted, sorted(facts["broken"]))])
+                                    facts["inserted"], accepted, sorted(facts["broken"]), facts["digest"])])
     tables: dict[str, dict] = {}
     vname = _verdict_table(job)
     old_v = state.tables.get(vname, {"segments": []})["segments"]
@@ -470,6 +504,12 @@ def replace_table(schema: TargetSchema, source: DataFrame, table: str, id_order:
     return max(end, counter)
 
 
+def _supplied_above(feed: DataFrame, whole_feed: DataFrame | None, idc: str) -> int:
+    """One above the largest id the deliveries bring."""
+    known = _next_above(feed, idc)
+    return known if whole_feed is None else max(known, _next_above(whole_feed, idc))
+
+
 def _next_above(df: DataFrame, idc: str) -> int:
     top = df.agg(F.max(idc)).first()[0]
     return 1 if top is None else int(top) + 1

@@ -129,7 +129,17 @@ def test_load_order_and_validation(spark, sf001):
     assert by[("t_ili2db_basket", "reference", "dataset")] == 0
     assert by[("t_ili2db_dataset", "required", "t_id")] == 0
     assert by[("spring", "unique", "code")] == 0
-    assert len(rules) == sum(1 for _ in rules)
+    assert len(by) == len(rules)
+
+
+def test_feed_columns_against_their_targets(spark, sf001):
+    got = {(r.feed_table, r.column_name): r for r in register.feed_schema_check(spark, sf001).collect()}
+    assert got["spring_feed", "batch_no"].status == "metadata"
+    cast = got["spring_feed", "yield_lpm"]
+    assert (cast.feed_type, cast.target_type, cast.status) == ("decimal(12,3)", "decimal(10,2)", "cast")
+    assert got["capture_feed", "built_year"].status == "cast" and got["capture_feed", "kind"].status == "same"
+    assert got["spring_feed", "t_ili_tid"].status == "absent"
+    assert "unknown" not in {r.status for r in got.values()}
 
 
 def test_reload_restores_the_models(spark, sf001):
@@ -172,12 +182,32 @@ def test_gated_reset_runs_only_when_switched_on(spark, sf001):
     assert on["spring"] == 0 and on["spring_kind"] == 5
 
 
+def test_every_stop_of_the_spring_upsert_fires(spark, sf001, monkeypatch):
+    from tableload.plans import loads
+    fired = []
+
+    class Counted(loads.JobStopped):
+        def __init__(self, *args):
+            super().__init__(*args)
+            fired.append(args)
+
+    monkeypatch.setattr(loads, "JobStopped", Counted)
+    out = register.resume_spring_upsert_after_stop(spark, sf001)
+    assert len(fired) == 3
+    assert_same(spark_bag(out), dict_bag(bruteforce.upsert_springs(sf001)[0], bruteforce.SPRING_COLS))
+
+
+def test_streamed_corrections_match_row_model(spark, sf001):
+    assert_same(spark_bag(register.stream_upsert_measurement_corrections(spark, sf001)),
+                dict_bag(bruteforce.upsert_measurements(sf001), bruteforce.MEASUREMENT_COLS))
+
+
 def test_concurrent_loads_both_commit(spark, sf001):
     out = register.concurrent_feed_loads(spark, sf001).collect()
     assert all(r.outcome == "committed" for r in out)
     two = {r.table_name: r.rows for r in out if r.scenario == "two loads"}
     assert two["measurement"] == len(bruteforce.append_measurements(sf001)[0])
-    assert two["spring"] == len(bruteforce.upsert_springs(sf001)[0])
+    assert two["spring"] == len(bruteforce.rows(sf001, "spring"))
 
 
 def test_batch_at_a_time_fallback_matches_row_model(spark, sf001, monkeypatch):

@@ -17,6 +17,8 @@ from tableload.sources.scratch import new_work_dir
 from tableload.sources.store import ConcurrentCommitError, Store
 from tableload.spec import TableSpec
 
+from .frames import assert_same, spark_bag
+
 KV = T.StructType([T.StructField("k", T.LongType()), T.StructField("a", T.StringType()),
                    T.StructField("b", T.LongType())])
 KV_SPEC = TableSpec("kv", KV, id_col=None)
@@ -71,24 +73,47 @@ def test_stopped_load_keeps_previous_version_readable(spark, sf001):
     assert schema.state().version == again
 
 
-def test_cluster_fallback_settles_the_same_verdicts(spark, sf001):
-    from tableload.plans import batch_append
-    from tableload.operators.conform import conform
-    schema = register.open_schema(spark, sf001, "fallback")
-    spec = schema.catalog["measurement"]
-    feed = conform(register.read_table(spark, sf001, "measurement_feed"), spec, ["received_at"], carry=["batch_no"])
-    rules = batch_append.AppendRules("measurement", ("spring_ref", "measured_at"),
-                                     ("t_basket", "spring_ref", "measured_at", "quality"),
-                                     tuple(fk for fk in spec.foreign_keys), register.measurement_id_order())
-    state = schema.state()
-    parents = loads.parent_keys(schema, state, rules.references)
-    stored = schema.read("measurement", state)
-    counter = schema.counter(state)
-    fast, end_fast = batch_append.resolve(spark, feed, stored, parents, rules, counter)
-    slow, end_slow = batch_append.resolve(spark, feed, stored, parents, rules, counter, driver_rows=0)
-    assert end_fast == end_slow
-    assert [(v.batch, v.accepted, sorted(v.broken), v.first_id) for v in fast] == \
-           [(v.batch, v.accepted, sorted(v.broken), v.first_id) for v in slow]
+def _append(schema, feed, **kw):
+    rows = loads.append_feed(schema, feed, "measurement", "append", ("batch_no", "received_at"),
+                             register.measurement_id_order(), **kw).collect()
+    return sorted((r.batch_no, r.rows, r.accepted, tuple(r.rules)) for r in rows)
+
+
+def test_commits_of_few_batches_give_the_same_result(spark, sf001):
+    feed = register.read_table(spark, sf001, "measurement_feed")
+    one, many = (register.open_schema(spark, sf001, name) for name in ("at_once", "in_parts"))
+    assert _append(one, feed) == _append(many, feed, batches_per_commit=2)
+    assert many.state().version > one.state().version
+    assert_same(spark_bag(one.read("measurement")), spark_bag(many.read("measurement")))
+
+
+def test_late_rows_of_a_settled_batch_are_refused(spark, sf001):
+    feed = register.read_table(spark, sf001, "measurement_feed")
+    last = feed.agg(F.max("batch_no")).first()[0]
+    half = F.pmod(F.xxhash64("spring_ref", "measured_at"), F.lit(2)) == 0
+    schema = register.open_schema(spark, sf001, "late")
+    first = feed.filter((F.col("batch_no") < last) | half)
+    _append(schema, first)
+    version = schema.state().version
+    _append(schema, first)  # the same delivery again changes nothing
+    with pytest.raises(loads.LateRowsError, match=str(last)):
+        _append(schema, feed.filter((F.col("batch_no") == last) & ~half))
+    assert schema.state().version == version
+
+
+def test_rows_with_null_keys_stay_out_of_the_merge_join(spark):
+    target = spark.createDataFrame([(None, "old", 1), (1, "old", 1)], KV)
+    feed = spark.createDataFrame([(None, "new", None), (1, None, 2)], KV)
+    out = merge.upsert(target, feed, KV_SPEC, on="k")
+    assert _plan(out).count("isnotnull(k") >= 2
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([(None, "old", 1), (None, "new", None), (1, "old", 2)], key=str)
+
+
+def test_plain_store_paths_belong_to_the_default_file_system(spark, tmp_path):
+    for root in (str(tmp_path / "a"), f"file:{tmp_path}/b", f"file://{tmp_path}/c"):
+        store = Store(spark, root)
+        assert store.fs.local and store.commit(store.state(), next_id=5).version == 0
+        assert Store(spark, root).state().next_id == 5
 
 
 def _plan(df) -> str:
