@@ -609,7 +609,7 @@ def resume_spring_upsert_after_stop(spark: SparkSession, base: str) -> DataFrame
     schema = open_schema(spark, base, "resume_springs")
     batches = read_table(spark, base, "spring_feed").select("batch_no").distinct().count()
     per_commit = max(1, -(-batches // 4))
-    stops = [loads.StopAt(0, during_write=True), loads.StopAt(1), loads.StopAt(1, during_write=True)]
+    stops = [loads.StopAt(0, during_write=True), loads.StopAt(1), loads.StopAt(0, during_write=True)]
     for stop in stops + [None]:
         try:
             _upsert_springs(spark, base, "upsert", schema=schema, stop=stop, batches_per_commit=per_commit)
