@@ -43,6 +43,19 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, 2 - 2 * (a @ b.T)))
 
 
+def _may_meet(a: np.ndarray, b: np.ndarray, reach_a: np.ndarray | float, reach_b: np.ndarray | float) -> np.ndarray:
+    """For all rows of ``a`` and ``b``, whether they are at most both reaches apart.
+
+    |x - y| <= r + s means x.y + r^2/2 + rs + s^2/2 >= 1 for unit vectors, so one matrix
+    product in single precision tells. Its rounding error is allowed for: pairs just
+    beyond the limit may pass, none within it is missed.
+    """
+    r, s = np.broadcast_to(reach_a, len(a)), np.broadcast_to(reach_b, len(b))
+    left = np.column_stack([a, r, r**2 / 2, np.ones(len(a))]).astype(np.float32)
+    right = np.column_stack([b, s, np.ones(len(b)), s**2 / 2]).astype(np.float32)
+    return left @ right.T >= 1 - 4 * left.shape[1] * np.finfo(np.float32).eps
+
+
 @dataclass
 class Ball:
     """One level: the rows that are centres, the farthest descendant of each, and their members (rows of the level below)."""
@@ -64,14 +77,14 @@ def cover_tree(rows: np.ndarray, top: float, levels: int = LEVELS) -> list[Ball]
         size = top / 2**level
         open_, centres, radius, members = np.ones(len(below), dtype=bool), [], [], []
         for start in range(0, len(below), STRIPE):
-            stripe = _distances(rows[below[start : start + STRIPE]], rows[below])
-            for k in range(len(stripe)):
+            near = _may_meet(rows[below[start : start + STRIPE]], rows[below], size, 0.0)
+            for k in range(len(near)):
                 if open_[start + k]:
-                    inside = np.flatnonzero(open_ & (stripe[k] <= size))
-                    inside = np.union1d(inside, start + k)
+                    inside = np.flatnonzero(open_ & near[k])
                     open_[inside] = False
-                    centres.append(below[start + k])
-                    radius.append((stripe[k][inside] + reach[inside]).max() if len(inside) > 1 else reach[start + k])
+                    centre = below[start + k]
+                    centres.append(centre)
+                    radius.append((_distances(rows[below[inside]], rows[centre]) + reach[inside]).max() if len(inside) > 1 else reach[start + k])
                     members.append(inside)
         below, reach = np.array(centres), np.array(radius)
         tree.insert(0, Ball(below, reach, members))
@@ -85,7 +98,7 @@ def close_pairs(a: np.ndarray, b: np.ndarray, tree_a: list[Ball], tree_b: list[B
     left, right = [], []
     for start in range(0, len(top_a.centres), STRIPE):
         part = slice(start, start + STRIPE)
-        near = _distances(a[top_a.centres[part]], b[top_b.centres]) <= top_a.radius[part, None] + top_b.radius + most
+        near = _may_meet(a[top_a.centres[part]], b[top_b.centres], top_a.radius[part], top_b.radius + most)
         for x, y in zip(*np.nonzero(near), strict=True):
             _descend(a, b, tree_a, tree_b, 0, start + x, y, cosine, most, left, right)
     empty = np.zeros(0, dtype=int)
