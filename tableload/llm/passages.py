@@ -36,8 +36,9 @@ LEAST_MATCHED = 0.5
 def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(keys, places) of a text's seeds, from the hashes of its word runs in order.
 
-    A seed that recurs in the text gets a key of its own each time, so that repeats
-    match in order.
+    Every occurrence of a seed has the seed's key, so a copy is found however often
+    either text repeats it. From the second occurrence on there is a key of its own
+    too, so that texts with the same repeats also match in order.
     """
     if not len(hashes):
         return hashes, np.zeros(0, dtype=np.int64)
@@ -51,7 +52,8 @@ def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     turn = np.arange(len(keys)) - np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))
     repeat = np.empty(len(keys), dtype=np.uint64)
     repeat[order] = turn
-    return np.where(repeat > 0, mix(keys + repeat), keys), places
+    again = repeat > 0
+    return np.concatenate([keys, mix(keys[again] + repeat[again])]), np.concatenate([places, places[again]])
 
 
 @F.arrow_udf(T.ArrayType(T.StructType([T.StructField("seed", T.LongType()), T.StructField("place", T.IntegerType())])))
@@ -71,8 +73,9 @@ def _seeds(texts: pa.Array) -> pa.Array:
 def chains(here: list[int], there: list[int]) -> list[tuple[int, int, int, int, int]]:
     """(start, end, start there, end there, matched words) of the chains among matches.
 
-    ``here`` ascends. Starts and ends are word numbers, ends exclusive. Each match is
-    part of one chain.
+    ``here`` ascends; matches of one place go by ``there``, descending, so that no chain
+    takes two. Starts and ends are word numbers, ends exclusive. The best chains come
+    first, and matches of words that they hold already are left out.
     """
     rank = {q: r + 1 for r, q in enumerate(sorted(set(there)))}
     tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(rank) + 1)
@@ -94,34 +97,60 @@ def chains(here: list[int], there: list[int]) -> list[tuple[int, int, int, int,
         while r < len(tree):
             tree[r] = max(tree[r], entry)
             r += r & -r
-    found, used = [], [False] * len(here)
+    found, used = [], set()
     for end in sorted(range(len(here)), key=lambda m: -score[m]):
-        if used[end]:
+        if here[end] in used and here[end] + GRAM - 1 in used:
             continue
         at = start = end
-        matched = 0
-        while at >= 0 and not used[at]:
-            used[at] = True
+        matched, own = 0, []
+        while at >= 0 and not (here[at] in used and here[at] + GRAM - 1 in used):
+            own.append(here[at])
             matched += GRAM if at == end else min(GRAM, here[start] - here[at])
             start, at = at, before[at]
+        used.update(p + k for p in own for k in range(GRAM))
         found.append((here[start], here[end] + GRAM, there[start], there[end] + GRAM, matched))
     return found
 
 
+def _without_fragments(parts: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """The chains (start, end, source, its start, its end, matched words) by start, without short ones inside a longer one that has no gap."""
+    whole = np.zeros(max((p[1] for p in parts), default=0), dtype=bool)
+    kept = []
+    for part in sorted(parts, key=lambda p: p[0] - p[1]):
+        start, end = part[:2]
+        if end - start >= LEAST_WORDS or not whole[start:end].all():
+            kept.append(part)
+            if part[5] == end - start:
+                whole[start:end] = True
+    return sorted(kept)
+
+
 def passages(places: np.ndarray, sources: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int, int, int, int]]:
     """(passage start, passage end, source, its start, its end, matched words) per chain in the repeated passages of a document."""
     parts = []
-    order = np.lexsort((there, places, sources))
+    ascending = np.argsort(places, kind="stable")
+    places, sources, there = places[ascending], sources[ascending], there[ascending]
+    order = np.lexsort((-there, places, sources))
     cuts = np.flatnonzero(np.diff(sources[order])) + 1
     for own in np.split(order, cuts):
         parts += [(*c[:2], int(sources[own[0]]), *c[2:]) for c in chains(places[own].tolist(), there[own].tolist())]
-    parts.sort()
+    # Words in matched seeds, each counted once however many sources have it.
+    matched = np.unique(places)
+    words = np.concatenate([[0], np.cumsum(np.minimum(GRAM, np.diff(matched, append=matched[-1] + GRAM)))])
     found, group, end = [], [], -1
-    for part in [*parts, None]:
+    for part in [*_without_fragments(parts), None]:
         if group and (part is None or part[0] > end + JOIN_WORDS):
             start = group[0][0]
-            if end - start >= LEAST_WORDS and sum(g[5] for g in group) >= LEAST_MATCHED * (end - start):
+            first, last = np.searchsorted(matched, (start, end))
+            if end - start >= LEAST_WORDS and words[last] - words[first] >= LEAST_MATCHED * (end - start):
                 found += [(start, end, *g[2:]) for g in group]
+            elif end - start >= LEAST_WORDS:
+                # Scattered matches around a passage do not hide it: stretches without a gap stand alone.
+                own = matched[first:last]
+                for run in np.split(own, np.flatnonzero(np.diff(own) > GRAM) + 1):
+                    if run[-1] + GRAM - run[0] >= LEAST_WORDS:
+                        inside = slice(*np.searchsorted(places, (run[0], run[-1] + 1)))
+                        found += passages(places[inside], sources[inside], there[inside])
             group, end = [], -1
         if part:
             group.append(part)
