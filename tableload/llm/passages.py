@@ -3,7 +3,9 @@
 Seeds are hashes of GRAM words in a row, the smallest of every SPREAD neighbours, so
 documents that share GRAM + SPREAD - 1 words share a seed. Each seed is matched with
 its first occurrence in the corpus only; a passage held by a million documents gives a
-million matches, not all their pairs. Within a pair of documents the matches are
+million matches, not all their pairs. The phrases of a passage may first occur in
+several older documents, so runs of RUN words are matched in the same way: they lead to
+the document that has the passage as a whole. Within a pair of documents the matches are
 chained in the order of both texts: a chain gains the words it covers and pays for
 gaps, and a Fenwick tree finds each match's best predecessor. Chains are aligned seed
 by seed, and neighbouring ones make up a passage.
@@ -12,6 +14,7 @@ by seed, and neighbouring ones make up a passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,8 @@ from tableload.llm.sizes import small_batches
 from tableload.llm.wordhash import mix, shingle_positions, text_pieces
 
 GRAM, SPREAD = 6, 6
+#: Of the runs of RUN words, the smallest of every RUN_SPREAD neighbours: one in any 50 words.
+RUN, RUN_SPREAD = 40, 11
 #: What a chain pays per skipped word of either text.
 GAP_COST = 0.25
 #: Chains this many words apart belong to one passage.
@@ -33,6 +38,12 @@ LEAST_WORDS = 50 - 2 * (SPREAD - 1)
 LEAST_MATCHED = 0.5
 
 
+def _smallest(hashes: np.ndarray, spread: int) -> np.ndarray:
+    """The places of the smallest of every ``spread`` neighbours."""
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, min(spread, len(hashes)))
+    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+
+
 def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(keys, places) of a text's seeds, from the hashes of its word runs in order.
 
@@ -42,9 +53,7 @@ def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     if not len(hashes):
         return hashes, np.zeros(0, dtype=np.int64)
-    width = min(SPREAD, len(hashes))
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, width)
-    places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    places = _smallest(hashes, SPREAD)
     keys = hashes[places]
     order = np.argsort(keys, kind="stable")
     ranked = keys[order]
@@ -61,11 +70,15 @@ def _seeds(texts: pa.Array) -> pa.Array:
     keys, places, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [0]
     for _, part in text_pieces(texts):
         hashes, offsets = shingle_positions(part, GRAM)
-        for s, e in zip(offsets[:-1], offsets[1:], strict=True):
+        runs, run_offsets = shingle_positions(part, RUN)
+        for s, e, run_s, run_e in zip(offsets[:-1], offsets[1:], run_offsets[:-1], run_offsets[1:], strict=True):
             key, place = seeds(hashes[s:e])
-            keys.append(key)
-            places.append(place)
-            sizes.append(len(key))
+            own = runs[run_s:run_e]
+            run_place = _smallest(own, RUN_SPREAD) if len(own) else place[:0]
+            # The lowest bit tells runs from seeds.
+            keys += [key & ~np.uint64(1), own[run_place] | np.uint64(1)]
+            places += [place, run_place]
+            sizes.append(len(key) + len(run_place))
     fields = [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(places).astype(np.int32))]
     return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.StructArray.from_arrays(fields, names=["seed", "place"]))
 
@@ -98,7 +111,10 @@ def chains(here: list[int], there: list[int]) -> list[tuple[int, int, int, int,
             tree[r] = max(tree[r], entry)
             r += r & -r
     found, used = [], set()
-    for end in sorted(range(len(here)), key=lambda m: -score[m]):
+    best_ends = [(-s, m) for m, s in enumerate(score)]
+    heapify(best_ends)
+    while best_ends:
+        _, end = heappop(best_ends)
         if here[end] in used and here[end] + GRAM - 1 in used:
             continue
         at = start = end
@@ -107,11 +123,32 @@ def chains(here: list[int], there: list[int]) -> list[tuple[int, int, int, int,
             own.append(here[at])
             matched += GRAM if at == end else min(GRAM, here[start] - here[at])
             start, at = at, before[at]
+        # A chain that better ones have cut short waits for its new turn.
+        if at >= 0 and best_ends and score[at] - score[end] > best_ends[0][0]:
+            heappush(best_ends, (score[at] - score[end], end))
+            continue
         used.update(p + k for p in own for k in range(GRAM))
         found.append((here[start], here[end] + GRAM, there[start], there[end] + GRAM, matched))
     return found
 
 
+def spelled_out(places: np.ndarray, sources: np.ndarray, there: np.ndarray, is_run: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The matches (place, source, place there) with those of runs turned into matches of GRAM words, end to end."""
+    places, sources, there = places.astype(np.int64), sources.astype(np.int64), there.astype(np.int64)
+    if not is_run.any():
+        return places, sources, there
+    p, source, shift = places[is_run], sources[is_run], there[is_run] - places[is_run]
+    order = np.lexsort((p, shift, source))
+    p, source, shift = p[order], source[order], shift[order]
+    # Overlapping runs at the same distance are one stretch.
+    cuts = np.flatnonzero((np.diff(source) != 0) | (np.diff(shift) != 0) | (np.diff(p) > RUN)) + 1
+    firsts, lasts = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(p)]]) - 1
+    steps = [np.append(np.arange(s, e, GRAM), e) for s, e in zip(p[firsts], p[lasts] + RUN - GRAM, strict=True)]
+    sizes, spelled = [len(s) for s in steps], np.concatenate(steps)
+    return (np.concatenate([places[~is_run], spelled]), np.concatenate([sources[~is_run], np.repeat(source[firsts], sizes)]),
+            np.concatenate([there[~is_run], spelled + np.repeat(shift[firsts], sizes)]))
+
+
 def _without_fragments(parts: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
     """The chains (start, end, source, its start, its end, matched words) by start, without short ones inside a longer one that has no gap."""
     whole = np.zeros(max((p[1] for p in parts), default=0), dtype=bool)
@@ -180,7 +217,7 @@ def _chain_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for table in _documents(b for b in batches if b.num_rows):
         if table.num_rows * SPREAD >= LEAST_WORDS // 2:
             doc = table["doc_id"][0].as_py()
-            rows = passages(*(np.asarray(table[c]) for c in ("place", "source_id", "source_place")))
+            rows = passages(*spelled_out(*(np.asarray(table[c]) for c in ("place", "source_id", "source_place", "is_run"))))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*((doc, *r) for r in rows), strict=True)], names=names)
 
@@ -198,6 +235,6 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     found = found.select("doc_id", "s.*").where("seed is not null")
     first = found.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
     first = first.select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source_place"))
-    matches = found.join(first, "seed").where("doc_id > source_id").select("doc_id", "place", "source_id", "source_place")
+    matches = found.join(first, "seed").where("doc_id > source_id").select("doc_id", "place", "source_id", "source_place", (F.col("seed") % 2 != 0).alias("is_run"))
     ordered = matches.repartition("doc_id").sortWithinPartitions("doc_id")
     return ordered.mapInArrow(_chain_documents, "doc_id long, start_word long, end_word long, source_id long, source_start long, source_end long, matched_words long")
