@@ -4,9 +4,9 @@ Three kinds of span are strong enough to report alone: a value assigned to a
 secret's name, an access key id, and a long run of hex digits. Three weaker kinds
 are only parts of a credential: a name of an account (``user_id``), a random
 looking word (``key_part``) and the address of a service (``endpoint``). A weak
-part is reported only where the text holds its complement nearby: an account's
-name and a secret, weak or strong, within one scope. A scope is a stretch of text
-without a blank line, and two parts link only within ``REACH`` characters.
+part is reported only where the text holds its complement in the same scope: an
+account's name and a secret, weak or strong. A scope is a stretch of text without a
+blank line, however long, as a key file may have its account far from its key.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from tableload.llm.sizes import small_batches
 STRONG_KINDS = ("assign", "access", "hex")
 WEAK_KINDS = ("user_id", "key_part", "endpoint")
 KINDS = STRONG_KINDS + WEAK_KINDS
-REACH = 300
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -53,7 +52,7 @@ def strong_spans(text: str) -> list[tuple[int, str, int]]:
 
 
 def linked_parts(text: str, strong: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
-    """The weak parts whose complement lies within reach in the same scope."""
+    """The weak parts whose complement lies in the same scope."""
     names = [(m.start(), "user_id", m.end()) for m in USER_ID.finditer(text)] if ":" in text or "=" in text else []
     who = sorted(names + [s for s in strong if s[1] == "access"])
     if not who:
@@ -67,16 +66,16 @@ def linked_parts(text: str, strong: list[tuple[int, str, int]]) -> list[tuple[in
     what = sorted(keys + [s for s in strong if s[1] != "access"])
     borders = [m.start() for m in BLANK_LINE.finditer(text)]
 
-    def near(part: tuple[int, str, int], others: list[tuple[int, str, int]]) -> bool:
+    def linked(part: tuple[int, str, int], others: list[tuple[int, str, int]]) -> bool:
         scope = bisect_right(borders, part[0])
-        low = max(part[0] - REACH, borders[scope - 1] if scope else 0)
-        high = min(part[2] + REACH, borders[scope] if scope < len(borders) else len(text))
+        low = borders[scope - 1] if scope else 0
+        high = borders[scope] if scope < len(borders) else len(text)
         return bisect_left(others, (low,)) < bisect_left(others, (high,))
 
-    pairs = sorted(p for p in who if near(p, what)) + sorted(p for p in what if near(p, who))
+    pairs = sorted(p for p in who if linked(p, what)) + sorted(p for p in what if linked(p, who))
     ends = [(m.start(), "endpoint", m.end()) for m in ENDPOINT.finditer(text)] if pairs else []
     pairs.sort()
-    return [p for p in pairs if p[1] in WEAK_KINDS] + [e for e in ends if near(e, pairs)]
+    return [p for p in pairs if p[1] in WEAK_KINDS] + [e for e in ends if linked(e, pairs)]
 
 
 def find_spans(text: str | None) -> list[dict]:
