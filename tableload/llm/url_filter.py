@@ -3,7 +3,8 @@
 Every host gets a tree of path templates. A path segment stays in a template where it
 is common at its place on that host, and becomes ``*`` where it varies (numbers,
 titles). Sibling templates that differ in their last fixed segment are merged where
-their labelled pages do not tell them apart. A template is rejected where the smoothed
+their labelled pages do not tell them apart, level by level until none are left to
+merge. A template is rejected where the smoothed
 share of poor pages among its labelled ones is over one half. Everything runs on
 Spark's own functions.
 """
@@ -16,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableload.llm.sizes import broadcast_if_small
+from tableload.sources.scratch import ensure_checkpoint_dir
 
 #: A segment is fixed where at least this share of its host's paths have it at its place, and this many.
 FIXED_SHARE, FIXED_PAGES = 0.02, 5
 #: Labelled pages that the smoothing adds, poor ones at the corpus's own rate.
 PRIOR_PAGES = 10
-MERGE_PASSES = 2
 
 
 def host_of(url: Column) -> Column:
@@ -77,6 +78,20 @@ def _merged(branches: DataFrame) -> DataFrame:
     return branches.join(moved, ["host", "branch"]).select("host", "template", F.col("to").alias("branch"), "labelled", "poor")
 
 
+def merge_branches(branches: DataFrame) -> DataFrame:
+    """``branches`` merged until nothing changes; every pass that changes any leaves fewer fixed segments."""
+    ensure_checkpoint_dir(branches.sparkSession)
+    fixed = F.sum(F.size(F.filter("branch", lambda s: s != "*")))
+    branches = branches.checkpoint()
+    left = branches.agg(fixed).first()[0]
+    while left:
+        branches = _merged(branches).checkpoint()
+        before, left = left, branches.agg(fixed).first()[0]
+        if left == before:
+            break
+    return branches
+
+
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str]) -> DataFrame:
     """Judge every row of ``pages`` (page_id, url).
 
@@ -92,9 +107,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str]) -> Da
     placed = with_templates(parts)
     marks = labels.where("page_id is not null and poor is not null").groupBy("page_id").agg(F.max(F.col("poor").cast("int")).alias("poor"))
     counted = placed.join(marks, "page_id", "left").groupBy("host", "template").agg(F.count("poor").alias("labelled"), F.coalesce(F.sum("poor"), F.lit(0)).alias("poor"))
-    branches = counted.withColumn("branch", F.col("template"))
-    for _ in range(MERGE_PASSES):
-        branches = _merged(branches)
+    branches = merge_branches(counted.withColumn("branch", F.col("template")))
     rate = marks.agg(F.coalesce(F.avg("poor"), F.lit(0.0)).alias("rate"))
     purity = branches.groupBy("host", "branch").agg(F.sum("labelled").alias("n"), F.sum("poor").alias("b")).join(F.broadcast(rate))
     rejected = purity.where((F.col("b") + PRIOR_PAGES * F.col("rate")) / (F.col("n") + PRIOR_PAGES) > 0.5).select("host", "branch")
