@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableload.llm import quality, secrets
 from tableload.llm.decontaminate import benchmark_hits
+from tableload.llm.fill_in_middle import fill_in_middle, restored
+from tableload.llm.license_scan import license_finder
+from tableload.llm.merkle import content_digest, merkle_proofs, path_digest, root_from
 from tableload.llm.near_duplicates import near_duplicates
 from tableload.llm.passages import shared_passages
 from tableload.llm.perspectives import rotate_perspectives
@@ -123,3 +127,31 @@ def chat_perspectives(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Passages of about 50 words or more that a document shares with an earlier one."""
     return shared_passages(read_table(spark, base, "documents"))
+
+
+def middles_filled_in(spark: SparkSession, base: str) -> DataFrame:
+    """Every document cut in three by lines and rearranged for fill-in-the-middle training, with digests of it and of the text restored from it."""
+    docs = small_batches(read_table(spark, base, "documents")).select("doc_id", fill_in_middle("doc_id", "text").alias("cut"))
+    return docs.select("doc_id", F.col("cut.n_units").alias("n"), "cut.form", "cut.prefix_chars", "cut.middle_chars",
+                       F.sha2("cut.output", 256).alias("output_sha256"), F.sha2(restored("cut.output", "cut.form"), 256).alias("restored_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's place in a hash tree over the corpus, and a trial of it: a fifth of the texts are
+    lower-cased, which the root must tell wherever it changed a letter."""
+    docs = read_table(spark, base, "documents")
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    digest = lambda text: content_digest("doc_id", "source", "lang", "n_chars", text)
+    found = merkle_proofs(docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"), digest(tampered).alias("claimed")))
+    found = found.select("row.*", "subroot", "root", path_digest("path").alias("proof_sha256"), root_from("row.claimed", "path").alias("folded_root"))
+    return found.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def license_labels(spark: SparkSession, base: str) -> DataFrame:
+    """The licences that every document names or whose notice it carries; ``score`` is the largest share of a notice found, 1 for a phrase."""
+    docs = small_batches(read_table(spark, base, "documents"))
+    found = docs.select("doc_id", license_finder(docs).alias("found")).select("doc_id", "found.*")
+    labels = lambda *arrays: F.array_join(F.array_sort(F.array_distinct(F.concat(*[F.col(f"{a}.label") for a in arrays]))), ",")
+    score = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0)))
+    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places.word").alias("first_word"),
+                        F.array_max("places.word").alias("last_word"), labels("places").alias("base_labels"), labels("places", "notices").alias("labels"), score.alias("score"))
