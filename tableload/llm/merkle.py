@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableload.llm.sizes import broadcast_if_small
 from tableload.operators.ids import dense_index
 from tableload.sources.scratch import ensure_checkpoint_dir
 
@@ -146,7 +147,7 @@ def merkle_proofs(rows: DataFrame, leaf: str = "leaf", doc_id: str = "doc_id", s
     leaves = rows.select(group.alias("_group"), F.col(doc_id).alias("_id"), F.col(leaf).alias("_digest"), F.struct("*").alias("_row"))
     totals = leaves.groupBy("_group").agg(F.count(F.lit(1)).alias("_total")).checkpoint()
     most = totals.agg(F.max("_total")).first()[0] or 1
-    placed = with_places(leaves).drop("_id").join(totals, "_group")
+    placed = with_places(leaves).drop("_id").join(broadcast_if_small(totals), "_group")
     levels, tops = _climb(placed, most)
     numbered, sources = dense_index(tops.select("_group", "_digest"), ["_group"], "_place")
     top = numbered.select(F.lit(0).alias("_group"), F.lit(sources).cast("long").alias("_total"), "_place", "_digest", F.col("_group").alias("_source"))
