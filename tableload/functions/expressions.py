@@ -38,6 +38,11 @@ def keep_unless_null(incoming: Column, stored: Column) -> Column:
     return F.coalesce(incoming, stored)
 
 
+def differs(a: Column, b: Column) -> Column:
+    """True when two values differ: NULL equals NULL and NaN equals NaN."""
+    return ~a.eqNullSafe(b)
+
+
 class ConversionError(TypeError):
     """A source column cannot be assigned to its target column."""
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableload.functions.expressions import is_uuid_v4, strip_fold
+from tableload.functions.expressions import differs, is_uuid_v4, strip_fold
 from tableload.operators import cascade, checks, ids, registry
 from tableload.operators.conform import conform, match_columns
 from tableload.plans import loads, reset
@@ -435,10 +435,6 @@ def approx_feed_column_profile(spark: SparkSession, base: str) -> DataFrame:
 # snapshot comparison and pass-through
 # --------------------------------------------------------------------------
 
-def _differs(a: Column, b: Column) -> Column:
-    return ~a.eqNullSafe(b)
-
-
 def capture_snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
     """Inserted, deleted, changed or same per (spring_ref, capture_no)."""
     cat = catalog(spark, base)
@@ -453,9 +449,9 @@ def capture_snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
     diffs = []
     for c in compared:
         if c == spec.id_col:
-            d = F.col(f"n_{c}").isNotNull() & _differs(F.col(f"s_{c}"), F.col(f"n_{c}"))
+            d = F.col(f"n_{c}").isNotNull() & differs(F.col(f"s_{c}"), F.col(f"n_{c}"))
         else:
-            d = _differs(F.col(f"s_{c}"), F.col(f"n_{c}"))
+            d = differs(F.col(f"s_{c}"), F.col(f"n_{c}"))
         diffs.append(F.when(d, F.lit(c)))
     changed = F.filter(F.array(*diffs), lambda x: x.isNotNull())
     both = F.col("_s").isNotNull() & F.col("_n").isNotNull()
@@ -472,7 +468,7 @@ def _column_differences(before: DataFrame, after: DataFrame, key: str, columns:
     b = before.select(*[F.col(c).alias(f"b_{c}") for c in columns])
     a = after.select(*[F.col(c).alias(f"a_{c}") for c in columns])
     joined = b.join(a, b[f"b_{key}"] == a[f"a_{key}"], "full_outer")
-    diffs = F.filter(F.array(*[F.when(_differs(F.col(f"b_{c}"), F.col(f"a_{c}")), F.lit(c)) for c in columns]),
+    diffs = F.filter(F.array(*[F.when(differs(F.col(f"b_{c}"), F.col(f"a_{c}")), F.lit(c)) for c in columns]),
                      lambda x: x.isNotNull())
     return joined.select(F.coalesce(F.col(f"b_{key}"), F.col(f"a_{key}")).alias(key),
                          F.explode(diffs).alias("column_name"))
@@ -543,9 +539,10 @@ def resume_measurement_load_after_stop(spark: SparkSession, base: str) -> DataFr
     return schema.read("measurement")
 
 
-def _upsert_springs(spark: SparkSession, base: str, job: str, keep: Sequence[str] = (),
-                    schema: TargetSchema | None = None, feed: DataFrame | None = None,
-                    batch_col: str | None = "batch_no", **kw) -> tuple[TargetSchema, DataFrame]:
+def merged_springs(spark: SparkSession, base: str, job: str, keep: Sequence[str] = (),
+                   schema: TargetSchema | None = None, feed: DataFrame | None = None,
+                   batch_col: str | None = "batch_no", **kw) -> tuple[TargetSchema, DataFrame]:
+    """(target schema, verdicts) after merging spring_feed batch by batch."""
     schema = schema or open_schema(spark, base, job)
     feed = feed if feed is not None else read_table(spark, base, "spring_feed")
     rules = loads.UpsertRules("spring", on=FEED_KEYS["spring_feed"], keep=tuple(keep),
@@ -557,19 +554,19 @@ def _upsert_springs(spark: SparkSession, base: str, job: str, keep: Sequence[str
 
 def upsert_spring_feed(spark: SparkSession, base: str) -> DataFrame:
     """spring after merging spring_feed on code, batch by batch, NULLs never erasing."""
-    schema, _ = _upsert_springs(spark, base, "upsert_spring_feed")
+    schema, _ = merged_springs(spark, base, "upsert_spring_feed")
     return schema.read("spring")
 
 
 def upsert_spring_feed_keep(spark: SparkSession, base: str) -> DataFrame:
     """As upsert_spring_feed, with t_id and valid_from written on insert only."""
-    schema, _ = _upsert_springs(spark, base, "upsert_spring_feed_keep", keep=("t_id", "valid_from"))
+    schema, _ = merged_springs(spark, base, "upsert_spring_feed_keep", keep=("t_id", "valid_from"))
     return schema.read("spring")
 
 
 def spring_feed_batch_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Per spring_feed batch: accepted or not, rows matched and inserted, rules broken."""
-    _, verdicts = _upsert_springs(spark, base, "spring_verdicts")
+    _, verdicts = merged_springs(spark, base, "spring_verdicts")
     flags = _flags(verdicts, {"repeated_code": ["key_repeated"],
                               "bad_basket": ["null_required", "unknown:t_basket"],
                               "id_taken": ["id_taken"]})
@@ -582,7 +579,7 @@ def null_never_erases_audit(spark: SparkSession, base: str) -> DataFrame:
     cat = catalog(spark, base)
     spec = cat["spring"]
     before = target_table(spark, base, cat, "spring")
-    schema, verdicts = _upsert_springs(spark, base, "audit", keep=("t_id", "valid_from"))
+    schema, verdicts = merged_springs(spark, base, "audit", keep=("t_id", "valid_from"))
     after = schema.read("spring")
     kept = ("t_id", "valid_from")
     b = before.filter(F.col("code").isNotNull()).select(*[F.col(c).alias(f"b_{c}") for c in spec.columns])
@@ -590,13 +587,13 @@ def null_never_erases_audit(spark: SparkSession, base: str) -> DataFrame:
     pairs = b.join(a, F.col("b_code") == F.col("a_code"))
     broken = F.filter(F.array(*[
         F.when((F.col(f"b_{c}").isNotNull() & F.col(f"a_{c}").isNull())
-               | (F.lit(c in kept) & _differs(F.col(f"b_{c}"), F.col(f"a_{c}"))), F.lit(c))
+               | (F.lit(c in kept) & differs(F.col(f"b_{c}"), F.col(f"a_{c}"))), F.lit(c))
         for c in spec.columns]), lambda x: x.isNotNull())
     law = pairs.select(F.col("b_code").alias("code"), F.explode(broken).alias("column_name"))
     accepted = [r["batch_no"] for r in verdicts.filter("accepted").select("batch_no").collect()]
     feed = read_table(spark, base, "spring_feed").filter(F.col("batch_no").isin(accepted))
     again = feed.withColumn("batch_no", F.col("batch_no") + F.lit(10**12))
-    _upsert_springs(spark, base, "audit_again", keep=kept, schema=schema, feed=again)
+    merged_springs(spark, base, "audit_again", keep=kept, schema=schema, feed=again)
     twice = schema.read("spring").filter(F.col("code").isNotNull())
     repeat = _column_differences(after.filter(F.col("code").isNotNull()).withColumnRenamed("code", "_code")
                                  .withColumn("code", F.col("_code")).drop("_code"),
@@ -612,7 +609,7 @@ def resume_spring_upsert_after_stop(spark: SparkSession, base: str) -> DataFrame
     stops = [loads.StopAt(0, during_write=True), loads.StopAt(1), loads.StopAt(0, during_write=True)]
     for stop in stops + [None]:
         try:
-            _upsert_springs(spark, base, "upsert", schema=schema, stop=stop, batches_per_commit=per_commit)
+            merged_springs(spark, base, "upsert", schema=schema, stop=stop, batches_per_commit=per_commit)
             break
         except loads.JobStopped:
             continue
@@ -624,21 +621,25 @@ def upsert_spring_feed_single_statement(spark: SparkSession, base: str) -> DataF
     feed = read_table(spark, base, "spring_feed")
     repeats = checks.duplicate_keys(feed, ["code"])
     if not checks.any_rows(repeats):
-        _upsert_springs(spark, base, "single_statement", batch_col=None)
+        merged_springs(spark, base, "single_statement", batch_col=None)
     return repeats
 
 
-def _upsert_measurements(spark: SparkSession, base: str, job: str) -> TargetSchema:
-    schema = open_schema(spark, base, job)
-    rules = loads.UpsertRules("measurement", on=FEED_KEYS["measurement_feed"], id_order=measurement_id_order())
-    loads.upsert_feed(schema, read_table(spark, base, "measurement_feed"), rules, job,
-                      metadata=FEEDS["measurement_feed"][1])
+def measurement_rules() -> loads.UpsertRules:
+    return loads.UpsertRules("measurement", on=FEED_KEYS["measurement_feed"], id_order=measurement_id_order())
+
+
+def merged_measurements(spark: SparkSession, base: str, job: str, schema: TargetSchema | None = None, **kw) -> TargetSchema:
+    """The target schema after merging measurement_feed batch by batch."""
+    schema = schema or open_schema(spark, base, job)
+    loads.upsert_feed(schema, read_table(spark, base, "measurement_feed"), measurement_rules(), job,
+                      metadata=FEEDS["measurement_feed"][1], **kw)
     return schema
 
 
 def upsert_measurement_corrections(spark: SparkSession, base: str) -> DataFrame:
     """measurement after merging measurement_feed on (spring_ref, measured_at), batch by batch."""
-    return _upsert_measurements(spark, base, "upsert_measurements").read("measurement")
+    return merged_measurements(spark, base, "upsert_measurements").read("measurement")
 
 
 def upsert_capture_snapshot(spark: SparkSession, base: str) -> DataFrame:
@@ -769,7 +770,7 @@ def stream_upsert_spring_feed(spark: SparkSession, base: str) -> DataFrame:
     known = read_table(spark, base, "spring_feed")  # what is there at the start
 
     def apply(df: DataFrame, epoch: int) -> None:
-        _upsert_springs(spark, base, "stream_springs", schema=schema, feed=df, whole_feed=known)
+        merged_springs(spark, base, "stream_springs", schema=schema, feed=df, whole_feed=known)
 
     streams.run_until_drained(stream, apply, schema.store.root + "/_stream")
     return schema.read("spring")
@@ -779,11 +780,10 @@ def stream_upsert_measurement_corrections(spark: SparkSession, base: str) -> Dat
     """measurement after applying measurement_feed as a stream of corrections and new readings."""
     schema = open_schema(spark, base, "stream_corrections")
     stream = streams.read_feed_stream(spark, base, "measurement_feed", _feed_schema(spark, base, "measurement_feed"))
-    rules = loads.UpsertRules("measurement", on=FEED_KEYS["measurement_feed"], id_order=measurement_id_order())
     known = read_table(spark, base, "measurement_feed")  # what is there at the start
 
     def apply(df: DataFrame, epoch: int) -> None:
-        loads.upsert_feed(schema, df, rules, "stream_corrections", metadata=FEEDS["measurement_feed"][1], whole_feed=known)
+        loads.upsert_feed(schema, df, measurement_rules(), "stream_corrections", metadata=FEEDS["measurement_feed"][1], whole_feed=known)
 
     streams.run_until_drained(stream, apply, schema.store.root + "/_stream")
     return schema.read("measurement")

@@ -1,19 +1,24 @@
-"""Batch-wise upserts settled in a few passes when batches are independent.
+"""Batch-wise upserts settled in a few passes instead of one job per batch.
 
 A batch-wise upsert judges each batch against the table left by the batches
 accepted before it. When no key and no supplied id occurs in more than one
 batch, and no matched row changes its stored id, a batch's merged rows depend
 only on the stored table, so every batch is merged and checked in one pass.
-Ids are drawn above every id in the schema and the feed, so a drawn id never
-meets a supplied one. Everything accepted is then written in one job. Batches
-that share keys are chained instead (:func:`chained`). Callers pass a bounded
-number of batches at a time.
+Batches that share keys are chained instead (:func:`chained`). Ids are drawn
+above every id in the schema and the feed, so a drawn id never meets a supplied
+one. Callers pass a bounded number of batches at a time.
+
+The result holds the rows of accepted batches as each batch left them, and on
+request as it found them. The table after the batches follows from these rows and
+the stored ones, and so does what every batch changed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +29,10 @@ from tableload.operators.ids import dense_index
 from tableload.plans.batch_append import batch_pairs, reference_rule, settle
 from tableload.spec import ForeignKey, TableSpec
 
+#: Of incoming rows: the number of their batch. Of settled ones also the row before the batch.
+BATCH, BEFORE = "_batch", "_before"
+
+
 @dataclass
 class UpsertVerdict:
     batch: int
@@ -36,157 +45,213 @@ class UpsertVerdict:
     first_id: int | None = None
 
 
+@dataclass
+class Settled:
+    """A verdict per batch, the counter after them, and the rows of accepted batches as each batch left them.
+
+    ``rows`` has the target's columns, ``_batch``, ``_matched`` and, where asked for,
+    ``_before``: the row as the batch found it, NULL for an inserted one.
+    """
+
+    verdicts: list[UpsertVerdict]
+    next_id: int
+    rows: DataFrame
+    keys_recur: bool
+
+
+@dataclass(frozen=True)
+class UpsertTarget:
+    """The stored table that batches merge into.
+
+    ``stored`` may be the part of the table that the batches can match; ``owners``
+    then has the ids and keys of the whole.
+    """
+
+    spec: TableSpec
+    keys: tuple[str, ...]
+    kept: frozenset[str]
+    stored: DataFrame
+    parents: dict[str, DataFrame]
+    references: tuple[ForeignKey, ...]
+    required: tuple[str, ...]
+    owners: DataFrame | None = None
+
+    def ids(self) -> DataFrame:
+        return (self.stored if self.owners is None else self.owners).select(self.spec.id_col, *self.keys)
+
+
 def _all_not_null(cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
+    return reduce(and_, [F.col(c).isNotNull() for c in cols], F.lit(True))
 
 
 def any_null(cols: Sequence[str]) -> Column:
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | F.col(c).isNull()
-    return cond
+    return reduce(or_, [F.col(c).isNull() for c in cols], F.lit(False))
 
 
-def independent(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], idc: str, kept: set[str],
-                bcol: str) -> bool:
+def independent(incoming: DataFrame, target: UpsertTarget) -> bool:
     """True when batches cannot affect each other's merge."""
-    keys = list(keys)
-    shared_key = (incoming.filter(_all_not_null(keys)).select(*keys, bcol).distinct()
+    keys, idc = list(target.keys), target.spec.id_col
+    shared_key = (incoming.filter(_all_not_null(keys)).select(*keys, BATCH).distinct()
                   .groupBy(*keys).count().filter(F.col("count") > 1))
     if checks.any_rows(shared_key):
         return False
     if idc in incoming.columns:
-        shared_id = (incoming.filter(F.col(idc).isNotNull()).select(idc, bcol).distinct()
+        shared_id = (incoming.filter(F.col(idc).isNotNull()).select(idc, BATCH).distinct()
                      .groupBy(idc).count().filter(F.col("count") > 1))
         if checks.any_rows(shared_id):
             return False
-        if idc not in kept:
+        if idc not in target.kept:
             moved = (incoming.filter(F.col(idc).isNotNull())
-                     .join(stored.select(*keys, F.col(idc).alias("_stored_id")), keys)
+                     .join(target.stored.select(*keys, F.col(idc).alias("_stored_id")), keys)
                      .filter(F.col(idc) != F.col("_stored_id")))
             if checks.any_rows(moved):
                 return False
     return True
 
 
-def merge_all(incoming: DataFrame, stored: DataFrame, spec: TableSpec, keys: Sequence[str],
-              kept: set[str], carry: Sequence[str]) -> DataFrame:
+def merge_all(incoming: DataFrame, target: UpsertTarget, capture: bool = False) -> DataFrame:
     """Every incoming row merged with the stored row of its key (one shuffle join).
 
-    Adds ``_matched`` and ``_row`` (a per-row tag) to the target's columns and
-    ``carry``."""
+    Adds ``_matched`` and ``_row`` (a per-row tag) to the target's columns and those
+    that ``incoming`` carries along."""
+    spec, keys = target.spec, target.keys
     present = [c for c in spec.columns if c in incoming.columns]
+    carry = [c for c in incoming.columns if c not in present]
     src = incoming.select(*[F.col(c).alias(f"_in_{c}") for c in present], *carry,
                           F.monotonically_increasing_id().alias("_row"))
-    tgt = stored.select(*[F.col(c).alias(f"_st_{c}") for c in spec.columns]).withColumn("_hit", F.lit(True))
-    cond = [src[f"_in_{k}"] == tgt[f"_st_{k}"] for k in keys]
-    joined = src.join(tgt, cond, "left")
+    tgt = target.stored.select(*[F.col(c).alias(f"_st_{c}") for c in spec.columns]).withColumn("_hit", F.lit(True))
+    joined = src.join(tgt, [src[f"_in_{k}"] == tgt[f"_st_{k}"] for k in keys], "left")
     matched = F.coalesce(F.col("_hit"), F.lit(False))
     cols = []
     for c in spec.columns:
         s = F.col(f"_st_{c}")
         if c in keys:
             expr = F.col(f"_in_{c}")
-        elif c in present and c in kept:
+        elif c in present and c in target.kept:
             expr = F.when(matched, s).otherwise(F.col(f"_in_{c}"))
         elif c in present:
             expr = F.when(matched, F.coalesce(F.col(f"_in_{c}"), s)).otherwise(F.col(f"_in_{c}"))
         else:
             expr = F.when(matched, s).otherwise(default_value(spec, c))
         cols.append(expr.alias(c))
+    if capture:
+        cols.append(F.when(matched, F.struct(*[F.col(f"_st_{c}").alias(c) for c in spec.columns])).alias(BEFORE))
     return joined.select(*cols, *carry, matched.alias("_matched"), "_row")
 
 
-def static_verdicts(merged: DataFrame, stored: DataFrame, spec: TableSpec, keys: Sequence[str],
-                    parents: dict[str, DataFrame], fks: Sequence[ForeignKey], required: Sequence[str],
-                    bcol: str) -> dict[int, UpsertVerdict]:
-    """Per batch: counts and the rules its merged rows break against the stored table."""
+def static_verdicts(merged: DataFrame, target: UpsertTarget, alone: bool) -> dict[int, UpsertVerdict]:
+    """Per batch: counts and the rules its merged rows break against the stored table.
+
+    A batch that is ``alone`` may move stored rows to other ids; the ids they leave are free.
+    """
+    spec, keys = target.spec, list(target.keys)
     idc = spec.id_col
     unknown_refs = []
-    for fk in fks:
+    for fk in target.references:
         # Distinct (batch, reference) pairs first, so a reference held by a
         # large share of the rows is one row per batch in the anti join.
-        pairs = merged.filter(F.col(fk.column).isNotNull()).select(bcol, fk.column).distinct()
+        pairs = merged.filter(F.col(fk.column).isNotNull()).select(BATCH, fk.column).distinct()
         unknown_refs.append((reference_rule(fk),
-                             checks.orphan_rows(pairs, parents[fk.column], fk.column, fk.ref_column)
-                             .select(F.col(bcol).alias("batch")).distinct()))
-    owners = stored.select(F.col(idc).alias("_owner_id"), *[F.col(k).alias(f"_owner_{k}") for k in keys])
+                             checks.orphan_rows(pairs, target.parents[fk.column], fk.column, fk.ref_column)
+                             .select(BATCH).distinct()))
+    owners = target.ids()
+    if alone:
+        owners = owners.join(merged.filter("_matched").select(*keys).distinct(), keys, "left_anti")
+    owners = owners.select(F.col(idc).alias("_owner_id"), *[F.col(k).alias(f"_owner_{k}") for k in keys])
     flagged = merged.join(owners, merged[idc] == owners["_owner_id"], "left")
-    same_key = F.lit(True)
-    for k in keys:
-        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_owner_{k}"))
-    per_batch = flagged.groupBy(F.col(bcol).alias("batch")).agg(
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_owner_{k}")) for k in keys])
+    per_batch = flagged.groupBy(BATCH).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("_matched").cast("long")).alias("matched"),
         F.sum((~F.col("_matched") & F.col(idc).isNull()).cast("long")).alias("missing"),
-        F.max(any_null(required)).alias("null_required"),
+        F.max(any_null(target.required)).alias("null_required"),
         F.max(F.col("_owner_id").isNotNull() & ~(same_key & F.col("_matched"))).alias("id_taken"),
     )
+    # A stored row counts once even when a repeated key matched it twice.
     identity = F.when(F.col("_matched"), F.to_json(F.struct(*keys))).otherwise(F.col("_row").cast("string"))
-    twice_id = (merged.filter(F.col(idc).isNotNull()).groupBy(bcol, idc)
-                .agg(F.countDistinct(identity).alias("n")).filter(F.col("n") > 1)
-                .select(F.col(bcol).alias("batch")).distinct())
-    twice_key = checks.duplicate_keys(merged, [bcol, *keys]).select(F.col(bcol).alias("batch")).distinct()
+    twice_id = (merged.filter(F.col(idc).isNotNull()).groupBy(BATCH, idc)
+                .agg(F.countDistinct(identity).alias("n")).filter(F.col("n") > 1).select(BATCH).distinct())
+    twice_key = checks.duplicate_keys(merged, [BATCH, *keys]).select(BATCH).distinct()
     out: dict[int, UpsertVerdict] = {}
     for r in per_batch.collect():
         broken = {rule for rule in ("null_required", "id_taken") if r[rule]}
-        out[r["batch"]] = UpsertVerdict(r["batch"], r["rows"], r["matched"], r["rows"] - r["matched"], r["missing"], broken)
-    for r in twice_id.collect():
-        out[r["batch"]].broken.add("id_taken")
-    for r in twice_key.collect():
-        out[r["batch"]].broken.add("key_repeated")
-    for rule, batches in unknown_refs:
+        out[r[BATCH]] = UpsertVerdict(r[BATCH], r["rows"], r["matched"], r["rows"] - r["matched"], r["missing"], broken)
+    for rule, batches in [("id_taken", twice_id), ("key_repeated", twice_key), *unknown_refs]:
         for r in batches.collect():
-            out[r["batch"]].broken.add(rule)
+            out[r[BATCH]].broken.add(rule)
     return out
 
 
-def final_table(spark: SparkSession, stored: DataFrame, merged: DataFrame, spec: TableSpec,
-                keys: Sequence[str], verdicts: list[UpsertVerdict], bcol: str,
-                id_order: Sequence[Column]) -> DataFrame:
-    """Stored rows no accepted batch touched, plus the accepted merged rows with
-    missing ids drawn from each batch's range."""
+def accepted_rows(spark: SparkSession, merged: DataFrame, spec: TableSpec, verdicts: list[UpsertVerdict],
+                  id_order: Sequence[Column], keys_recur: bool) -> DataFrame:
+    """The merged rows of accepted batches, with missing ids drawn from each batch's range."""
     idc = spec.id_col
-    acc = [v for v in verdicts if v.accepted]
-    if not acc:
-        return stored.select(*spec.columns)
-    acc_df = spark.createDataFrame([(v.batch,) for v in acc], f"{bcol} long")
-    rows = merged.join(F.broadcast(acc_df), bcol, "left_semi")
-    touched = rows.filter(F.col("_matched")).select(*keys)
-    untouched = stored.join(touched, [stored[k] == touched[k] for k in keys], "left_anti").select(*spec.columns)
-    have = rows.filter(F.col(idc).isNotNull() | F.col("_matched")).select(*spec.columns)
-    need = rows.filter(F.col(idc).isNull() & ~F.col("_matched"))
+    accepted = [v for v in verdicts if v.accepted]
+    rows = merged.filter(F.col(BATCH).isin([v.batch for v in accepted]) if accepted else F.lit(False))
     offsets, before = [], 0
-    for v in acc:
+    for v in accepted:
         if v.missing_ids:
             offsets.append((v.batch, v.first_id - before))
             before += v.missing_ids
-    out = untouched.unionByName(have)
-    if offsets:
-        numbered, count = dense_index(need, [F.col(bcol), *id_order])
-        if count != before:
-            raise RuntimeError(f"expected {before} rows without ids, numbered {count}")
-        off = spark.createDataFrame(offsets, f"{bcol} long, _off long")
-        filled = numbered.join(F.broadcast(off), bcol).withColumn(idc, (F.col("_k") + F.col("_off")).cast("long"))
-        out = out.unionByName(filled.select(*spec.columns))
-    return out
-
-
-# --------------------------------------------------------------------------
-# batches that share keys
-# --------------------------------------------------------------------------
+    if not offsets:
+        return rows
+    draws = ~F.col("_matched") & F.col(idc).isNull()
+    numbered, count = dense_index(rows.filter(draws), [F.col(BATCH), *id_order])
+    if count != before:
+        raise RuntimeError(f"expected {before} rows without ids, numbered {count}")
+    off = spark.createDataFrame(offsets, f"{BATCH} long, _off long")
+    drawn = numbered.join(F.broadcast(off), BATCH).withColumn(idc, (F.col("_k") + F.col("_off")).cast("long")).select(*rows.columns)
+    others = rows.filter(~draws)
+    if not keys_recur:
+        return others.unionByName(drawn)
+    # Later batches meet rows that were created without an id; both states show the id drawn then.
+    lacks = F.col(idc).isNull()
+    if BEFORE in rows.columns:
+        lacks = lacks | (F.col(BEFORE).isNotNull() & F.col(f"{BEFORE}.{idc}").isNull())
+    made = drawn.select(F.col("_row").alias("_made_row"), F.col(idc).alias("_made_id"))
+    later = others.filter(lacks).join(made, F.col("_origin") == F.col("_made_row"), "left").withColumn(idc, F.coalesce(idc, "_made_id"))
+    if BEFORE in rows.columns:
+        filled = F.col(BEFORE).withField(idc, F.coalesce(F.col(f"{BEFORE}.{idc}"), F.col("_made_id")))
+        later = later.withColumn(BEFORE, F.when(F.col(BEFORE).isNotNull(), filled))
+    return others.filter(~lacks).unionByName(later.select(*rows.columns)).unionByName(drawn)
+
+
+def table_after(stored: DataFrame, settled: Settled, spec: TableSpec, keys: Sequence[str]) -> DataFrame:
+    """``stored`` with every key that accepted batches touched as the last of them left it."""
+    keys, cols, rows = list(keys), spec.columns, settled.rows
+    if not any(v.accepted for v in settled.verdicts):
+        return stored.select(*cols)
+    keyed = _all_not_null(keys)
+    touched = rows.filter(keyed if settled.keys_recur else F.col("_matched")).select(*keys).distinct()
+    untouched = stored.join(touched, [stored[k] == touched[k] for k in keys], "left_anti").select(*cols)
+    if settled.keys_recur:
+        others = [c for c in cols if c not in keys]
+        latest = rows.filter(keyed).groupBy(*keys).agg(F.max_by(F.struct(*others), BATCH).alias("_s")).select(*keys, "_s.*")
+        rows = latest.select(*cols).unionByName(rows.filter(~keyed).select(*cols))
+    return untouched.unionByName(rows.select(*cols))
 
-def _tagged_feed(incoming: DataFrame) -> DataFrame:
-    """The feed with a stable per-row tag (checkpointed, so every pass sees the same tags)."""
-    return incoming.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
 
+def settle_upsert(spark: SparkSession, incoming: DataFrame, target: UpsertTarget, counter: int,
+                  id_order: Sequence[Column], alone: bool = False, capture: bool = False) -> Settled | None:
+    """Judge the batches of ``incoming`` and merge the accepted ones; writes nothing.
 
-def chained(spark: SparkSession, incoming: DataFrame, stored: DataFrame, spec: TableSpec, keys: Sequence[str],
-            kept: set[str], carry: Sequence[str], bcol: str, parents: dict[str, DataFrame],
-            fks: Sequence[ForeignKey], required: Sequence[str], counter: int, id_order: Sequence[Column]):
+    ``incoming`` has columns of the target, ``_batch`` and whatever ``id_order`` needs;
+    ``alone`` says that it is a single batch. ``counter`` lies above every id in the
+    schema and the feed. Returns None where several batches would have to be applied
+    one at a time, as a stored row changes its id on the way.
+    """
+    if not alone and not independent(incoming, target):
+        return chained(spark, incoming, target, counter, id_order, capture)
+    # About ten steps read the merged rows; the join runs once.
+    merged = merge_all(incoming, target, capture).checkpoint()
+    by_batch = static_verdicts(merged, target, alone)
+    verdicts = [by_batch[b] for b in sorted(by_batch)]
+    end = settle(verdicts, {}, counter)
+    return Settled(verdicts, end, accepted_rows(spark, merged, target.spec, verdicts, id_order, False), False)
+
+
+def chained(spark: SparkSession, incoming: DataFrame, target: UpsertTarget, counter: int, id_order: Sequence[Column],
+            capture: bool = False) -> Settled | None:
     """Settle batches that share keys without applying them one at a time.
 
     Each key's rows are chained in batch order with windows: a row sees the
@@ -195,17 +260,21 @@ def chained(spark: SparkSession, incoming: DataFrame, stored: DataFrame, spec: T
     value of each kept or absent column. The driver then walks the per-batch
     flags and the pairs of batches that claim one id; when its accepted set
     differs from the one assumed, the pass repeats with the new set. Each pass
-    fixes at least the earliest batch that changed, so it ends. Returns
-    (verdicts, counter, final table), or None when a key would change its id
-    along the way; the caller then applies batches one at a time.
+    fixes at least the earliest batch that changed, so it ends. A key's rows are
+    no more than the batches, as a batch that repeats a key is rejected. Returns
+    None when a key would change its id along the way; the caller then applies
+    batches one at a time.
     """
+    spec, stored, kept = target.spec, target.stored, target.kept
     idc = spec.id_col
-    keys = list(keys)
+    keys = list(target.keys)
     present = [c for c in spec.columns if c in incoming.columns]
+    carry = [c for c in incoming.columns if c not in present and c != BATCH]
     keyed = _all_not_null(keys)
-    batches = sorted(r[0] for r in incoming.select(bcol).distinct().collect())
+    batches = sorted(r[0] for r in incoming.select(BATCH).distinct().collect())
     before_all = batches[0] - 1
-    feed = _tagged_feed(incoming)
+    # Checkpointed, so that every pass sees the same row tags.
+    feed = incoming.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
     feed_keys = feed.filter(keyed).select(*keys).distinct()
     stored_hit = stored.join(feed_keys, keys, "left_semi")
     if idc in present and idc not in kept:
@@ -219,17 +288,15 @@ def chained(spark: SparkSession, incoming: DataFrame, stored: DataFrame, spec: T
         return F.col(c) if c in present else default_value(spec, c)
 
     cols = spec.columns
-    feed_el = feed.select(*[value(c).alias(f"_v_{c}") for c in cols], *carry, "_row",
-                          F.col(bcol).cast("long").alias("_batch"), F.lit(False).alias("_stored"))
+    feed_el = feed.select(*[value(c).alias(f"_v_{c}") for c in cols], *carry, "_row", BATCH, F.lit(False).alias("_stored"))
     stored_el = stored_hit.select(*[F.col(c).alias(f"_v_{c}") for c in cols],
-                                  *[F.lit(None).alias(c) for c in carry if c != bcol],
-                                  *([F.lit(None).cast("long").alias(bcol)] if bcol in carry else []),
+                                  *[F.lit(None).alias(c) for c in carry],
                                   F.lit(None).cast("long").alias("_row"),
                                   F.lit(before_all).cast("long").alias("_batch"), F.lit(True).alias("_stored"))
     stored_el = stored_el.select(*feed_el.columns)
     chain = feed_el.filter(_all_not_null([f"_v_{k}" for k in keys])).unionByName(stored_el)
     loose = feed_el.filter(~_all_not_null([f"_v_{k}" for k in keys]))
-    stored_ids = stored.filter(F.col(idc).isNotNull()).select(F.col(idc).alias("_sid"))
+    stored_ids = target.ids().filter(F.col(idc).isNotNull()).select(F.col(idc).alias("_sid"))
 
     def merged_rows(accepted: list[int]) -> DataFrame:
         acc = F.col("_stored") | F.col("_batch").isin(accepted) if accepted else F.col("_stored")
@@ -243,16 +310,21 @@ def chained(spark: SparkSession, incoming: DataFrame, stored: DataFrame, spec: T
                                                                             ignorenulls=True).over(w))
         rows = with_state.filter(~F.col("_stored"))
         matched = F.col("_creator").isNotNull()
-        out = []
+        out, found = [], []
         for c in cols:
             v = F.col(f"_v_{c}")
             if c in keys:
-                e = v
+                e = prior = v
             elif c in present and c not in kept:
-                e = F.when(matched, F.coalesce(v, F.col(f"_prior_{c}"))).otherwise(v)
+                prior = F.col(f"_prior_{c}")
+                e = F.when(matched, F.coalesce(v, prior)).otherwise(v)
             else:
-                e = F.when(matched, F.col(f"_creator.{c}")).otherwise(v)
+                prior = F.col(f"_creator.{c}")
+                e = F.when(matched, prior).otherwise(v)
             out.append(e.alias(c))
+            found.append(prior.alias(c))
+        as_found = [F.when(matched, F.struct(*found)).alias(BEFORE)] if capture else []
+        none_found = [F.lit(None).cast(spec.schema).alias(BEFORE)] if capture else []
         # A spring created without an id (it drew one) that a later row gives an
         # id: the row re-ids the spring and its id is checked like a new one.
         if idc in present and idc not in kept:
@@ -261,10 +333,10 @@ def chained(spark: SparkSession, incoming: DataFrame, stored: DataFrame, spec: T
             reid = F.lit(False)
         keyed_rows = rows.select(*out, *carry, "_row", "_batch", matched.alias("_matched"),
                                  F.when(matched, F.col("_creator._row")).otherwise(F.col("_row")).alias("_origin"),
-                                 reid.alias("_reid"))
+                                 reid.alias("_reid"), *as_found)
         loose_rows = loose.select(*[F.col(f"_v_{c}").alias(c) for c in cols], *carry, "_row", "_batch",
                                   F.lit(False).alias("_matched"), F.col("_row").alias("_origin"),
-                                  F.lit(False).alias("_reid"))
+                                  F.lit(False).alias("_reid"), *none_found)
         return keyed_rows.unionByName(loose_rows)
 
     def flags(merged: DataFrame) -> dict[int, UpsertVerdict]:
@@ -272,13 +344,13 @@ def chained(spark: SparkSession, incoming: DataFrame, stored: DataFrame, spec: T
             F.count(F.lit(1)).alias("rows"),
             F.sum(F.col("_matched").cast("long")).alias("matched"),
             F.sum((~F.col("_matched") & F.col(idc).isNull()).cast("long")).alias("missing"),
-            F.max(any_null(required)).alias("null_required"))
+            F.max(any_null(target.required)).alias("null_required"))
         out = {r["_batch"]: UpsertVerdict(r["_batch"], r["rows"], r["matched"], r["rows"] - r["matched"], r["missing"],
                                           {"null_required"} if r["null_required"] else set()) for r in per.collect()}
         found = []
-        for fk in fks:
+        for fk in target.references:
             pairs = merged.filter(F.col(fk.column).isNotNull()).select("_batch", fk.column).distinct()
-            found.append(checks.orphan_rows(pairs, parents[fk.column], fk.column, fk.ref_column)
+            found.append(checks.orphan_rows(pairs, target.parents[fk.column], fk.column, fk.ref_column)
                          .select("_batch").distinct().withColumn("_rule", F.lit(reference_rule(fk))))
         new_ids = merged.filter((~F.col("_matched") | F.col("_reid")) & F.col(idc).isNotNull())
         found.append(new_ids.join(stored_ids, new_ids[idc] == stored_ids["_sid"], "left_semi")
@@ -321,43 +393,4 @@ def chained(spark: SparkSession, incoming: DataFrame, stored: DataFrame, spec: T
         accepted = now
     else:
         return None
-    final = _chained_final(spark, stored, merged, spec, keys, verdicts, bcol, id_order)
-    return verdicts, end, final
-
-
-def _chained_final(spark: SparkSession, stored: DataFrame, merged: DataFrame, spec: TableSpec,
-                   keys: Sequence[str], verdicts: list[UpsertVerdict], bcol: str,
-                   id_order: Sequence[Column]) -> DataFrame:
-    """Stored rows no accepted batch touched, plus each spring's state after the
-    last accepted batch, with ids drawn for the springs created without one."""
-    idc = spec.id_col
-    cols = spec.columns
-    acc = [v for v in verdicts if v.accepted]
-    if not acc:
-        return stored.select(*cols)
-    rows = merged.filter(F.col("_batch").isin([v.batch for v in acc]))
-    need = rows.filter(~F.col("_matched") & F.col(idc).isNull())
-    offsets, before = [], 0
-    for v in acc:
-        if v.missing_ids:
-            offsets.append((v.batch, v.first_id - before))
-            before += v.missing_ids
-    keyed = _all_not_null(keys)
-    latest = (rows.filter(keyed).groupBy(*keys)
-              .agg(F.max_by(F.struct(*[F.col(c) for c in cols if c not in keys], "_origin"), "_batch").alias("_s"))
-              .select(*keys, *[F.col(f"_s.{c}").alias(c) for c in cols if c not in keys], F.col("_s._origin").alias("_origin")))
-    loose = rows.filter(~keyed).select(*cols, F.col("_row").alias("_origin"))
-    current = latest.select(*cols, "_origin").unionByName(loose)
-    if offsets:
-        numbered, count = dense_index(need.select("_row", "_batch", *[c for c in need.columns if c not in ("_row", "_batch")]),
-                                      [F.col("_batch"), *id_order])
-        if count != before:
-            raise RuntimeError(f"expected {before} rows without ids, numbered {count}")
-        off = spark.createDataFrame(offsets, "_batch long, _off long")
-        drawn = numbered.join(F.broadcast(off), "_batch").select(
-            F.col("_row").alias("_drawn_row"), (F.col("_k") + F.col("_off")).cast("long").alias("_drawn"))
-        current = (current.join(drawn, current["_origin"] == drawn["_drawn_row"], "left")
-                   .withColumn(idc, F.coalesce(F.col(idc), F.col("_drawn"))))
-    touched = rows.filter(keyed).select(*keys).distinct()
-    untouched = stored.join(touched, [stored[k] == touched[k] for k in keys], "left_anti").select(*cols)
-    return untouched.unionByName(current.select(*cols))
+    return Settled(verdicts, end, accepted_rows(spark, merged, spec, verdicts, id_order, True), True)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +18,9 @@ from tableload.operators import checks
 from tableload.operators.cascade import referencing_columns
 from tableload.operators.conform import conform, present_columns
 from tableload.operators.ids import assign_ids
-from tableload.operators.merge import IN_SOURCE, IN_TARGET, merge_frames, normalize_keep, normalize_keys
-from tableload.plans import batch_append, batch_upsert
+from tableload.operators.merge import normalize_keep, normalize_keys
+from tableload.plans import batch_append, batch_upsert, changes
+from tableload.plans.batch_upsert import BATCH
 from tableload.plans.reset import RefusedLoad
 from tableload.plans.target import TargetSchema
 from tableload.sources.store import ConcurrentCommitError, Store
@@ -149,7 +149,7 @@ def append_feed(schema: TargetSchema, feed: DataFrame, table: str, job: str,
         id_col=idc, batch_col=batch_col)
 
     supplied = _supplied_above(feed, whole_feed, idc)
-    digested = [*rules.key, idc]
+    digested = spec.columns
     _refuse_late_rows(schema, conformed, job, batch_col, digested)
 
     while True:
@@ -211,80 +211,35 @@ class UpsertRules:
     batch_col: str | None = "batch_no"
 
 
-def _all_set(cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
-def _with_references(merged: DataFrame, parents: dict[str, DataFrame], fks: Sequence[ForeignKey]) -> DataFrame:
-    """``merged`` with a column ``_hit_<column>`` per reference, NULL where the referenced row is missing."""
-    for fk in fks:
-        keys = parents[fk.column].select(F.col(fk.ref_column).alias(f"_ref_{fk.column}")).distinct() \
-            .withColumn(f"_hit_{fk.column}", F.lit(True))
-        merged = merged.join(keys, merged[fk.column] == keys[f"_ref_{fk.column}"], "left")
-    return merged
+def incoming_batches(feed: DataFrame, spec: TableSpec, rules: UpsertRules, metadata: Sequence[str],
+                     carry: Sequence[str]) -> DataFrame:
+    """``feed`` in the target's types, with ``carry`` and the number of each row's batch."""
+    bcol = rules.batch_col
+    carried = list(dict.fromkeys([*([bcol] if bcol else []), *carry]))
+    rows = present_columns(feed, spec, metadata=[m for m in metadata if m not in carried], carry=carried)
+    if not bcol:
+        return rows.withColumn(BATCH, F.lit(0).cast("long"))
+    return rows.withColumn(BATCH, F.col(bcol).cast("long")).drop(*([] if bcol in carry else [bcol]))
 
 
-def upsert_batch(schema: TargetSchema, state, batch: DataFrame, rules: UpsertRules,
-                 carry: Sequence[str]) -> tuple[DataFrame, dict]:
-    """Merge one batch into the stored table; returns the merged table (ids
-    filled) and the verdict facts. Nothing is written."""
-    spark = schema.spark
+def upsert_target(schema: TargetSchema, state, incoming: DataFrame, rules: UpsertRules, stored: DataFrame,
+                  owners: DataFrame | None = None) -> batch_upsert.UpsertTarget:
+    """What the rows of ``incoming`` merge into, with the catalog's rules for them."""
     spec = schema.catalog[rules.table]
-    idc = spec.id_col
     keys = normalize_keys(spec, list(rules.on))
-    incoming_cols = [c for c in batch.columns if c not in carry]
-    kept = normalize_keep(spec, rules.keep, incoming_cols, keys)
-    sizes = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
-                                     F.max(_all_set(keys)).alias("_complete")) \
-        .agg(F.sum("_n").alias("rows"),
-             F.max(F.when(F.col("_complete") & (F.col("_n") > 1), True)).alias("repeated")).first()
-    n = int(sizes["rows"] or 0)
-    repeated = bool(sizes["repeated"])
-    stored = schema.read(rules.table, state)
-    tagged = batch.withColumn("_row", F.monotonically_increasing_id())
-    # The merged table feeds the checks, the id numbering and the write; keep
-    # it (spilling to disk if need be) rather than re-running the merge.
-    merged = merge_frames(stored, tagged, spec, keys, kept, carry=[*carry, "_row"]).persist(StorageLevel.MEMORY_AND_DISK)
-    fks = checked_references(spec, incoming_cols)
-    parents = parent_keys(schema, state, fks)
-    required = [c for c in spec.required if c != idc]
-    changed = _with_references(merged, parents, fks).filter(F.col(IN_SOURCE))
-    broken_by = {"null_required": batch_upsert.any_null(required)}
-    for fk in fks:
-        broken_by[batch_append.reference_rule(fk)] = F.col(fk.column).isNotNull() & F.col(f"_hit_{fk.column}").isNull()
-    facts = changed.agg(
-        F.sum(F.when(F.col(IN_TARGET), 1).otherwise(0)).alias("matched"),
-        F.sum(F.when(~F.col(IN_TARGET), 1).otherwise(0)).alias("inserted"),
-        *[F.max(cond).alias(rule) for rule, cond in broken_by.items()],
-        F.max(idc).alias("max_id"),
-        F.sum(F.when(~F.col(IN_TARGET) & F.col(idc).isNull(), 1).otherwise(0)).alias("missing"),
-    ).first()
-    broken = {rule for rule in broken_by if facts[rule]}
-    if repeated:
-        broken.add("key_repeated")
-    ids_changed = changed.filter(F.col(idc).isNotNull()).select(idc).distinct()
-    # A stored row counts once even when a repeated key matched it twice.
-    identity = F.when(F.col(IN_TARGET), F.struct(F.lit(0).alias("side"), F.to_json(F.struct(*keys)).alias("key"),
-                                                 F.lit(None).cast("long").alias("row"))) \
-        .otherwise(F.struct(F.lit(1).alias("side"), F.lit(None).cast("string").alias("key"),
-                            F.col("_row").alias("row")))
-    clash = (merged.filter(F.col(idc).isNotNull()).join(ids_changed, idc, "left_semi")
-             .groupBy(idc).agg(F.countDistinct(identity).alias("count")).filter(F.col("count") > 1))
-    if checks.any_rows(clash):
-        broken.add("id_taken")
-    result = {"rows": n, "matched": facts["matched"] or 0, "inserted": facts["inserted"] or 0,
-              "max_id": facts["max_id"], "missing": facts["missing"] or 0, "broken": broken}
-    return merged, result
+    columns = [c for c in spec.columns if c in incoming.columns]
+    references = checked_references(spec, columns)
+    return batch_upsert.UpsertTarget(
+        spec=spec, keys=tuple(keys), kept=frozenset(normalize_keep(spec, rules.keep, columns, keys)), stored=stored,
+        parents=parent_keys(schema, state, references), references=tuple(references),
+        required=tuple(c for c in spec.required if c != spec.id_col), owners=owners)
 
 
 def upsert_feed(schema: TargetSchema, feed: DataFrame, rules: UpsertRules, job: str,
                 metadata: Sequence[str] = (), carry: Sequence[str] = (),
                 stop: StopAt | None = None, stats: dict | None = None,
                 max_retries: int = 20, batches_per_commit: int = BATCHES_A_COMMIT,
-                whole_feed: DataFrame | None = None) -> DataFrame:
+                whole_feed: DataFrame | None = None, keep_changes: bool = False) -> DataFrame:
     """Upsert ``feed`` into ``rules.table`` batch by batch (one batch when
     ``rules.batch_col`` is None), each batch on the state left by the ones
     before. A rejected batch changes nothing. Inserted rows lacking an id draw
@@ -293,174 +248,78 @@ def upsert_feed(schema: TargetSchema, feed: DataFrame, rules: UpsertRules, job:
     the counter never falls. Every ``batches_per_commit`` batches publish a new
     table version together with the counter and the job's progress, and are
     recomputed if another writer commits first. Batches already recorded for
-    ``job`` are skipped; if they now come with other rows,
-    :class:`LateRowsError` is raised.
+    ``job`` are skipped; if they now come with other rows or values,
+    :class:`LateRowsError` is raised. With ``keep_changes`` the same commit records
+    what every batch changed (see :mod:`tableload.plans.changes`).
     """
     stats = stats if stats is not None else {}
     stats.setdefault("retries", 0)
     spec = schema.catalog[rules.table]
-    bcol = rules.batch_col
-    carry_cols = list(dict.fromkeys(([bcol] if bcol else []) + list(carry)))
-    incoming = present_columns(feed, spec, metadata=[m for m in metadata if m not in carry_cols],
-                               carry=carry_cols)
-    idc = spec.id_col
-    supplied = _supplied_above(feed, whole_feed, idc) if idc in feed.columns else 1
-
-    def apply(batch: int | None) -> None:
-        while not _upsert_step(schema, incoming, rules, job, batch, carry_cols, stop, supplied):
-            lost_commit()
-
-    def lost_commit() -> None:
-        stats["retries"] += 1
-        if stats["retries"] > max_retries:
-            raise ConcurrentCommitError(f"{job}: gave up after {max_retries} lost commits")
-
-    if not bcol:
-        apply(None)
-        return recorded_verdicts(schema, job)
-    _refuse_late_rows(schema, incoming, job, bcol, _digested(incoming, rules, idc))
+    incoming = incoming_batches(feed, spec, rules, metadata, carry)
+    supplied = _supplied_above(feed, whole_feed, spec.id_col) if spec.id_col in feed.columns else 1
+    if rules.batch_col:
+        _refuse_late_rows(schema, incoming, job, BATCH, _written(incoming, spec))
+    one_by_one_to = None
     while True:
         state = schema.state()
         done = state.progress.get(job, {}).get("last_batch")
-        pending = incoming if done is None else incoming.filter(F.col(bcol) > F.lit(done))
-        upcoming = _next_batches(pending, bcol, batches_per_commit)
+        pending = incoming if done is None else incoming.filter(F.col(BATCH) > F.lit(done))
+        alone = not rules.batch_col or one_by_one_to is not None and (done is None or done < one_by_one_to)
+        count = 1 if alone else batches_per_commit
+        upcoming = _next_batches(pending, BATCH, count)
         if upcoming:
-            pending = pending.filter(F.col(bcol) <= F.lit(upcoming[-1]))
+            pending = pending.filter(F.col(BATCH) <= F.lit(upcoming[-1]))
+            target = upsert_target(schema, state, incoming, rules, schema.read(rules.table, state))
+            settled = batch_upsert.settle_upsert(schema.spark, pending, target, max(schema.counter(state), supplied),
+                                                 list(rules.id_order), alone or len(upcoming) == 1, keep_changes)
+            if settled is None:
+                one_by_one_to = upcoming[-1]
+                continue
             try:
-                if not _upsert_setwise(schema, state, pending, rules, job, carry_cols, stop, supplied):
-                    for b in upcoming:
-                        apply(b)
+                _publish_upsert(schema, state, pending, target, settled, job, stop)
             except ConcurrentCommitError:
-                lost_commit()
+                stats["retries"] += 1
+                if stats["retries"] > max_retries:
+                    raise
                 continue
-        if len(upcoming) < batches_per_commit:
+        if len(upcoming) < count or not rules.batch_col:
             return recorded_verdicts(schema, job)
 
 
-def _digested(incoming: DataFrame, rules: UpsertRules, idc: str) -> list[str]:
-    return list(dict.fromkeys(c for c in [*rules.on, idc] if c in incoming.columns))
+def _written(incoming: DataFrame, spec: TableSpec) -> list[str]:
+    return [c for c in spec.columns if c in incoming.columns]
 
 
-def _upsert_setwise(schema: TargetSchema, state, pending: DataFrame, rules: UpsertRules, job: str,
-                    carry_cols: list[str], stop: StopAt | None, supplied: int) -> bool:
-    """Apply the batches of ``pending`` in a few passes (see :mod:`tableload.plans.batch_upsert`);
-    False where a batch moves a stored row to another id."""
-    spark = schema.spark
-    spec = schema.catalog[rules.table]
-    idc = spec.id_col
-    bcol = rules.batch_col
-    keys = normalize_keys(spec, list(rules.on))
-    incoming_cols = [c for c in pending.columns if c not in carry_cols]
-    kept = normalize_keep(spec, rules.keep, incoming_cols, keys)
-    stored = schema.read(rules.table, state)
-    fks = checked_references(spec, incoming_cols)
-    parents = parent_keys(schema, state, fks)
-    required = [c for c in spec.required if c != idc]
-    counter = max(schema.counter(state), supplied)
-    if batch_upsert.independent(pending, stored, keys, idc, kept, bcol):
-        # About ten steps read the merged rows; the join runs once.
-        merged = batch_upsert.merge_all(pending, stored, spec, keys, kept, carry_cols).checkpoint()
-        by_batch = batch_upsert.static_verdicts(merged, stored, spec, keys, parents, fks, required, bcol)
-        verdicts = [by_batch[b] for b in sorted(by_batch)]
-        end = batch_append.settle(verdicts, {}, counter)
-        final = batch_upsert.final_table(spark, stored, merged, spec, keys, verdicts, bcol, list(rules.id_order))
-    else:
-        settled = batch_upsert.chained(spark, pending, stored, spec, keys, kept, carry_cols, bcol, parents, fks,
-                                       required, counter, list(rules.id_order))
-        if settled is None:
-            return False
-        verdicts, end, final = settled
-    digests = {r["batch_no"]: r["digest"] for r in _digests(pending, bcol, _digested(pending, rules, idc)).collect()}
-    report = _verdict_rows(spark, [(v.batch, v.rows, v.matched, v.inserted, v.accepted, sorted(v.broken), digests[v.batch])
-                                   for v in verdicts])
-
-    def write() -> str:
-        return schema.store.write_segment(final, rules.table)
-
-    seg = stop.before_commit(write) if stop else write()
-    vname = _verdict_table(job)
-    old_v = state.tables.get(vname, {"segments": []})["segments"]
-    vseg = schema.store.write_segment(report, vname)
-    schema.store.commit(state, tables={rules.table: {**state.tables[rules.table], "segments": [seg]},
-                                       vname: Store.entry(report.schema, old_v + [vseg])},
-                        next_id=end, progress={job: {"last_batch": verdicts[-1].batch, "next_id": end,
-                                                     "done": True}})
-    if stop:
-        stop.after_commit()
-    return True
+def verdict_report(spark, pending: DataFrame, spec: TableSpec, verdicts: Sequence[batch_upsert.UpsertVerdict]) -> DataFrame:
+    """A row per batch: its counts, the rules it broke, and a digest of what it delivered."""
+    digests = {r["batch_no"]: r["digest"] for r in _digests(pending, BATCH, _written(pending, spec)).collect()}
+    return _verdict_rows(spark, [(v.batch, v.rows, v.matched, v.inserted, v.accepted, sorted(v.broken), digests[v.batch])
+                                 for v in verdicts])
 
 
-def _upsert_step(schema: TargetSchema, incoming: DataFrame, rules: UpsertRules, job: str, b,
-                 carry_cols: list[str], stop: StopAt | None, supplied: int) -> bool:
-    """Apply one batch; False when another writer committed first."""
-    spark = schema.spark
-    spec = schema.catalog[rules.table]
-    idc = spec.id_col
-    bcol = rules.batch_col
-    state = schema.state()
-    done = state.progress.get(job, {}).get("last_batch")
-    if bcol and done is not None and b <= done:
-        return True
-    if not bcol and state.progress.get(job, {}).get("done"):
-        return True
-    batch = (incoming.filter(F.col(bcol) == F.lit(b)) if bcol else incoming).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _apply_batch(schema, state, batch, rules, job, b, carry_cols, stop, supplied)
-    finally:
-        batch.unpersist()
-
-
-def _apply_batch(schema: TargetSchema, state, batch: DataFrame, rules: UpsertRules, job: str, b,
-                 carry_cols: list[str], stop: StopAt | None, supplied: int) -> bool:
-    merged, facts = upsert_batch(schema, state, batch, rules, carry_cols)
-    digest = _digests(batch.withColumn("_b", F.lit(b).cast("long")), "_b",
-                      _digested(batch, rules, schema.catalog[rules.table].id_col)).first()
-    facts["digest"] = None if digest is None else digest["digest"]
-    try:
-        return _publish_batch(schema, state, merged, facts, rules, job, b, stop, supplied)
-    finally:
-        merged.unpersist()
-
-
-def _publish_batch(schema: TargetSchema, state, merged: DataFrame, facts: dict, rules: UpsertRules,
-                   job: str, b, stop: StopAt | None, supplied: int) -> bool:
-    spark = schema.spark
-    spec = schema.catalog[rules.table]
-    idc = spec.id_col
-    accepted = not facts["broken"]
-    counter = max(schema.counter(state), supplied)
-    report = _verdict_rows(spark, [(b if b is not None else 0, facts["rows"], facts["matched"],
-                                    facts["inserted"], accepted, sorted(facts["broken"]), facts["digest"])])
+def _publish_upsert(schema: TargetSchema, state, pending: DataFrame, target: batch_upsert.UpsertTarget,
+                    settled: batch_upsert.Settled, job: str, stop: StopAt | None) -> None:
+    """Write the table after the settled batches and everything recorded with it, in one commit."""
+    spec, store = target.spec, schema.store
     tables: dict[str, dict] = {}
-    vname = _verdict_table(job)
-    old_v = state.tables.get(vname, {"segments": []})["segments"]
-    end = counter
-    if accepted:
-        start = max(counter, (facts["max_id"] or 0) + 1)
-        has_id = merged.filter(F.col(idc).isNotNull() | ~F.col(IN_SOURCE) | F.col(IN_TARGET))
-        need = merged.filter(F.col(idc).isNull() & F.col(IN_SOURCE) & ~F.col(IN_TARGET))
-        if facts["missing"]:
-            filled, end = assign_ids(need, list(rules.id_order), start=start, id_col=idc)
-            final = has_id.select(*spec.columns).unionByName(filled.select(*spec.columns))
-        else:
-            end, final = start, has_id.select(*spec.columns)
-        end = max(end, counter)
 
-        def write() -> str:
-            return schema.store.write_segment(final, rules.table)
+    def add(name: str, rows: DataFrame) -> None:
+        old = state.tables.get(name, {"segments": []})["segments"]
+        tables[name] = Store.entry(rows.schema, [*old, store.write_segment(rows, name)])
 
-        seg = stop.before_commit(write) if stop else write()
-        tables[rules.table] = {**state.tables[rules.table], "segments": [seg]}
-    vseg = schema.store.write_segment(report, vname)
-    tables[vname] = Store.entry(report.schema, old_v + [vseg])
-    try:
-        schema.store.commit(state, tables=tables, next_id=end,
-                            progress={job: {"last_batch": b, "next_id": end, "done": True}})
-    except ConcurrentCommitError:
-        return False
+    def write() -> str:
+        return store.write_segment(batch_upsert.table_after(target.stored, settled, spec, target.keys), spec.name)
+
+    if any(v.accepted for v in settled.verdicts):
+        segment = stop.before_commit(write) if stop else write()
+        tables[spec.name] = {**state.tables[spec.name], "segments": [segment]}
+        if changes.BEFORE in settled.rows.columns:
+            add(changes.table_name(job), changes.from_settled(settled.rows, spec))
+    add(_verdict_table(job), verdict_report(schema.spark, pending, spec, settled.verdicts))
+    store.commit(state, tables=tables, next_id=settled.next_id,
+                 progress={job: {"last_batch": settled.verdicts[-1].batch, "next_id": settled.next_id}})
     if stop:
         stop.after_commit()
-    return True
 
 
 # --------------------------------------------------------------------------

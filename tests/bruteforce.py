@@ -98,14 +98,19 @@ def _round2(v):
     return Decimal(v).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
 
-def upsert_springs(base: str, keep: tuple[str, ...] = ()) -> tuple[list[dict], dict[int, dict]]:
-    """Final spring rows and per-batch facts of the batch-wise spring upsert."""
+def upsert_springs(base: str, keep: tuple[str, ...] = (), states: list | None = None) -> tuple[list[dict], dict[int, dict]]:
+    """Final spring rows and per-batch facts of the batch-wise spring upsert.
+
+    ``states`` gets (batch, table after it), first of all the stored table."""
     table = [{c: r[c] for c in SPRING_COLS} for r in rows(base, "spring")]
     baskets = {r["t_id"] for r in rows(base, "basket_defs")}
     feed = rows(base, "spring_feed")
     counter = max([start_counter(base), *(r["t_id"] + 1 for r in feed if r["t_id"] is not None)])
     verdicts = {}
+    states = states if states is not None else []
+    states.append((None, table))
     for b in sorted({r["batch_no"] for r in feed}):
+        states.append((b, table))
         batch = [r for r in feed if r["batch_no"] == b]
         index = {r["code"]: i for i, r in enumerate(table) if r["code"] is not None}
         codes = [r["code"] for r in batch if r["code"] is not None]
@@ -113,12 +118,17 @@ def upsert_springs(base: str, keep: tuple[str, ...] = ()) -> tuple[list[dict], d
         new_table = [dict(r) for r in table]
         changed, inserted = [], []
         matched = 0
+        # Per merged row the spring it belongs to and the id it has then, as a repeated code is merged twice.
+        claims, merged = [], set()
         for r in batch:
             incoming = {c: r[c] for c in SPRING_FEED_COLS}
             incoming["yield_lpm"] = _round2(incoming["yield_lpm"])
             if r["code"] is not None and r["code"] in index:
                 matched += 1
                 row = new_table[index[r["code"]]]
+                merged.add(index[r["code"]])
+                own_id = table[index[r["code"]]]["t_id"]
+                claims.append((index[r["code"]], own_id if r["t_id"] is None or "t_id" in keep else r["t_id"]))
                 for c, v in incoming.items():
                     if c == "code" or c in keep:
                         continue
@@ -130,15 +140,15 @@ def upsert_springs(base: str, keep: tuple[str, ...] = ()) -> tuple[list[dict], d
                 row.update(incoming)
                 row["status"] = "active"
                 row["_extracted_at"] = r["extracted_at"]
+                claims.append((len(new_table), r["t_id"]))
                 new_table.append(row)
                 changed.append(row)
                 inserted.append(row)
         bad_basket = any(r["t_basket"] is None or r["t_basket"] not in baskets for r in changed)
-        id_count = {}
-        for r in new_table:
-            if r["t_id"] is not None:
-                id_count[r["t_id"]] = id_count.get(r["t_id"], 0) + 1
-        id_taken = any(r["t_id"] is not None and id_count[r["t_id"]] > 1 for r in changed)
+        holders = {}
+        for i, t_id in [*claims, *((i, r["t_id"]) for i, r in enumerate(table) if i not in merged)]:
+            holders.setdefault(t_id, set()).add(i)
+        id_taken = any(t_id is not None and len(holders[t_id]) > 1 for _, t_id in claims)
         accepted = not (repeated or bad_basket or id_taken)
         verdicts[b] = {"rows": len(batch), "matched": matched, "inserted": len(batch) - matched,
                        "repeated_code": repeated, "bad_basket": bad_basket, "id_taken": id_taken,
@@ -154,17 +164,21 @@ def upsert_springs(base: str, keep: tuple[str, ...] = ()) -> tuple[list[dict], d
         for r in new_table:
             r.pop("_extracted_at", None)
         table = new_table
+        states[-1] = (b, table)
     return table, verdicts
 
 
-def upsert_measurements(base: str) -> list[dict]:
-    """Final measurement rows of the batch-wise correction upsert."""
+def upsert_measurements(base: str, states: list | None = None) -> list[dict]:
+    """Final measurement rows of the batch-wise correction upsert; ``states`` as in upsert_springs."""
     table = [{c: r[c] for c in MEASUREMENT_COLS} for r in rows(base, "measurement")]
     baskets = {r["t_id"] for r in rows(base, "basket_defs")}
     springs = {r["t_id"] for r in rows(base, "spring")}
     feed = rows(base, "measurement_feed")
     counter = max([start_counter(base), *(r["t_id"] + 1 for r in feed if r["t_id"] is not None)])
+    states = states if states is not None else []
+    states.append((None, table))
     for b in sorted({r["batch_no"] for r in feed}):
+        states.append((b, table))
         batch = [r for r in feed if r["batch_no"] == b]
         index = {(r["spring_ref"], r["measured_at"]): i for i, r in enumerate(table)}
         keys = [(r["spring_ref"], r["measured_at"]) for r in batch if None not in (r["spring_ref"], r["measured_at"])]
@@ -200,4 +214,5 @@ def upsert_measurements(base: str) -> list[dict]:
             nxt += 1
         counter = max(counter, nxt)
         table = new_table
+        states[-1] = (b, table)
     return table

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from tableload.jobs import register
@@ -16,6 +16,8 @@ from tableload.jobs import register
 from . import bruteforce
 from .frames import assert_same, dict_bag, spark_bag
 
+# Each example runs many Spark jobs, so a failing one is reported as it is, not made smaller.
+PHASES = (Phase.explicit, Phase.reuse, Phase.generate)
 BASE_TIME = datetime(2024, 1, 1)
 SPRINGS = [2000000001, 2000000002, 2000000003]
 STORED_IDS = [5000000001, 5000000002, 5000000003]
@@ -83,7 +85,7 @@ def _spring_rows(draw):
             for i, r in enumerate(draw)]
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck), phases=PHASES)
 @given(feed=st.lists(readings, min_size=1, max_size=14))
 def test_random_measurement_loads_match_row_models(spark, data_dir, feed):
     folder = _folder(data_dir, _measurement_rows(feed), [])
@@ -99,7 +101,7 @@ def test_random_measurement_loads_match_row_models(spark, data_dir, feed):
                 dict_bag(bruteforce.upsert_measurements(folder), bruteforce.MEASUREMENT_COLS))
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck), phases=PHASES)
 @given(feed=st.lists(springs, min_size=1, max_size=12))
 def test_random_spring_upserts_match_row_models(spark, data_dir, feed):
     folder = _folder(data_dir, [], _spring_rows(feed))
