@@ -102,12 +102,12 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
-    """Per document its SentencePiece ids, their number, and whether they decode to the same text."""
+    """Per document its SentencePiece ids, their number, whether they decode to the same text, and whether the rebuilt tokenizer gives them too."""
     docs.sparkSession.sparkContext.addFile(model_file)
     model = os.path.basename(model_file)
-    encoded = small_batches(docs).select("doc_id", "text", encode_pieces("text", model).alias("ids"))
+    encoded = small_batches(docs).select("doc_id", "text", encode_pieces("text", model).alias("piece")).select("doc_id", "text", "piece.*")
     same = decode_pieces("ids", model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), same.alias("round_trip"), "ids")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), same.alias("round_trip"), "agrees", "ids")
 
 
 def piece_round_trips(spark: SparkSession, base: str, model_file: str | None = None) -> DataFrame:

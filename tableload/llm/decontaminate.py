@@ -123,6 +123,8 @@ def without_benchmark_texts(docs: DataFrame, items: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     keyed = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
     hits, _ = matched_windows(keyed, items.where("item_id is not null").select("item_id", "text"))
-    found = broadcast_if_small(hits.select(F.col("doc_id").alias("hit_id"), "version").distinct().checkpoint())
-    same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("text") == F.col("version"))
-    return docs.join(found, same, "left_anti")
+    found = broadcast_if_small(hits.select("doc_id", "version").distinct().checkpoint())
+    # Packed into one column, the rows may have columns of any name.
+    packed = docs.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("version"))
+    return packed.join(found, same, "left_anti").select("row.*")

@@ -232,7 +232,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     without doc_id are not compared. Rows under one doc_id count as one document.
     """
     found = small_batches(docs).where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.explode_outer(_seeds("text")).alias("s"))
-    found = found.select("doc_id", "s.*").where("seed is not null")
+    # Dealt out by seed once: the first occurrences and the matches both come from this shuffle.
+    found = found.select("doc_id", "s.*").where("seed is not null").repartition("seed")
     first = found.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
     first = first.select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source_place"))
     matches = found.join(first, "seed").where("doc_id > source_id").select("doc_id", "place", "source_id", "source_place", (F.col("seed") % 2 != 0).alias("is_run"))

@@ -2,14 +2,13 @@
 
 The model file is read as the protocol buffer it is, and its normaliser, the marker
 for spaces, its pieces with their scores and its byte fallback are rebuilt as a
-tokenizers pipeline, for unigram and for BPE models. The ids agree with the
-SentencePiece library: each worker compares the two on every word it meets for the
-first time, and takes SentencePiece's ids where they differ.
+tokenizers pipeline, for unigram and for BPE models. Every text is encoded by both
+that pipeline and the SentencePiece library, and each result says whether the two
+agree; where they don't, the ids are SentencePiece's.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -22,16 +21,12 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, models, normalizers
 
-from tableload.llm.wordcache import WordCache
 from tableload.llm.wordhash import text_pieces
 
 SPACE = "▁"
 #: Piece types and model types as the file format numbers them.
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM, BPE = 1, 2
-#: A run of spaces with the word after it; no piece reaches over its end.
-WORD = re.compile(r" +[^ ]*")
-WORDS_A_TEXT = 64
 LISTS_AT_ONCE = 64
 
 
@@ -132,39 +127,13 @@ class PieceCodec:
         model = PieceModel.parse(data)
         self.tokenizer = model.tokenizer()
         self.original = SentencePieceProcessor(model_proto=data)
-        inner = any(SPACE in p.lstrip(SPACE) for p, _, k in model.pieces if k in (NORMAL, USER_DEFINED))
-        by_word = not (inner or model.charsmap or model.squeeze_spaces) and model.dummy_prefix
-        self.words = WordCache(self._agreed, kept=250_000) if by_word else None
-        self.opens = np.array([p.startswith(SPACE) for p, _, _ in model.pieces])
         self.prefixed = model.dummy_prefix
         self.spelled = [_spelling(p, k) for p, _, k in model.pieces]
 
-    def _agreed(self, words: list[str]) -> list[bytes]:
-        """Ids of words that start with a space, which stands for the prefix of a text of its own.
-
-        Words with one space are encoded many to a text, and cut where a piece starts
-        with the marker.
-        """
-        plain = [w for w in words if len(w) > 1 and w[1] != " "]
-        texts = ["".join(plain[k : k + WORDS_A_TEXT])[1:] for k in range(0, len(plain), WORDS_A_TEXT)]
-        ids = np.array([i for own in self._both(texts) for i in own], dtype="<u4")
-        cuts = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
-        packed = ids.tobytes()
-        found = dict(zip(plain, (packed[a:b] for a, b in zip(cuts, cuts[1:], strict=False)), strict=True))
-        rest = [w for w in words if w not in found]
-        found.update(zip(rest, (np.array(own, dtype="<u4").tobytes() for own in self._both([w[1:] for w in rest])), strict=True))
-        found[" "] = np.array([self.tokenizer.token_to_id(SPACE)], dtype="<u4").tobytes()  # at the end of a text
-        return [found[w] for w in words]
-
-    def _both(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[tuple[list[int], bool]]:
+        """The ids of each text, and whether the rebuilt tokenizer gives the same."""
         ours = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [a.ids if a.ids == b else b for a, b in zip(ours, self.original.encode(texts, num_threads=1), strict=True)]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if self.words:
-            words = [WORD.findall(f" {t}".replace(SPACE, " ")) if t else [] for t in texts]
-            return [np.frombuffer(own, dtype="<u4") for own in self.words.ids(words)]
-        return [np.array(ids, dtype="<u4") for ids in self._both(texts)]
+        return [(ids, own.ids == ids) for own, ids in zip(ours, self.original.encode(texts, num_threads=1), strict=True)]
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         texts = []
@@ -188,18 +157,26 @@ def _codec(name: str) -> PieceCodec:
     return _codecs[name]
 
 
+ENCODED = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("agrees", T.BooleanType())])
+
+
 def encode_pieces(text: Column | str, model: str) -> Column:
-    """The piece ids of each whole text, without special pieces; none for NULL and empty texts.
+    """A struct per whole text: its piece ``ids``, without special pieces, and whether both libraries gave them (``agrees``).
 
-    ``model`` is the name of a model file given to ``SparkContext.addFile``.
+    NULL and empty texts have no ids. ``model`` is the name of a model file given to
+    ``SparkContext.addFile``.
     """
 
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    @F.arrow_udf(ENCODED)
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(model)
-        ids = [own for _, part in text_pieces(texts) for own in codec.encode([t.decode() for t in part])]
-        ends = np.concatenate([[0], np.cumsum([len(i) for i in ids], dtype=np.int64)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32)))
+        codec, ids, agrees = _codec(model), [np.zeros(0, np.int32)], []
+        for _, part in text_pieces(texts):
+            for own, same in codec.encode([t.decode() for t in part]):
+                ids.append(np.array(own, dtype=np.int32))
+                agrees.append(same)
+        ends = np.cumsum([len(i) for i in ids], dtype=np.int64)
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+        return pa.StructArray.from_arrays([lists, pa.array(agrees, pa.bool_())], names=ENCODED.names)
 
     return encode(text)
 

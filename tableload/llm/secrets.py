@@ -12,6 +12,7 @@ blank line, however long, as a key file may have its account far from its key.
 from __future__ import annotations
 
 import re
+import string
 from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
@@ -30,7 +31,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 USER_ID = re.compile(r"""(?:user(?:_?name|_?id)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", re.ASCII | re.IGNORECASE)
 KEY_PART = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
-ENDPOINT = re.compile(r"""[a-z][a-z0-9+]*://[^\s"'<>]+|\b\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?\b""", re.ASCII)
+SCHEME = frozenset(string.ascii_lowercase + string.digits + "+")
+ADDRESS = re.compile(r"""://[^\s"'<>]+""", re.ASCII)
+HOST_NUMBER = re.compile(r"\b\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?\b", re.ASCII)
 BLANK_LINE = re.compile(r"\n[ \t\r]*\n")
 
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
@@ -51,6 +54,31 @@ def strong_spans(text: str) -> list[tuple[int, str, int]]:
     return found + [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
 
 
+def endpoints(text: str) -> list[tuple[int, str, int]]:
+    """The addresses of services: those with a scheme, and numeric hosts outside of them.
+
+    A scheme is read from its end to the left, so a long word costs no more than its length.
+    """
+    found, end, at = [], 0, text.find("://")
+    while at >= 0:
+        start = at
+        while start > end and text[start - 1] in SCHEME:
+            start -= 1
+        while start < at and not text[start].isalpha():
+            start += 1
+        match = ADDRESS.match(text, at) if start < at else None
+        if match:
+            found.append((start, "endpoint", match.end()))
+        end = match.end() if match else at + 3
+        at = text.find("://", end)
+    starts, hosts = [s for s, _, _ in found], []
+    for m in HOST_NUMBER.finditer(text):
+        before = bisect_right(starts, m.start())
+        if not before or found[before - 1][2] <= m.start():
+            hosts.append((m.start(), "endpoint", m.end()))
+    return sorted(found + hosts)
+
+
 def linked_parts(text: str, strong: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
     """The weak parts whose complement lies in the same scope."""
     names = [(m.start(), "user_id", m.end()) for m in USER_ID.finditer(text)] if ":" in text or "=" in text else []
@@ -73,7 +101,7 @@ def linked_parts(text: str, strong: list[tuple[int, str, int]]) -> list[tuple[in
         return bisect_left(others, (low,)) < bisect_left(others, (high,))
 
     pairs = sorted(p for p in who if linked(p, what)) + sorted(p for p in what if linked(p, who))
-    ends = [(m.start(), "endpoint", m.end()) for m in ENDPOINT.finditer(text)] if pairs else []
+    ends = endpoints(text) if pairs else []
     pairs.sort()
     return [p for p in pairs if p[1] in WEAK_KINDS] + [e for e in ends if linked(e, pairs)]
 
