@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableload.llm.corpus_jobs import KEEP_SCORE, encode_and_decode, held_out
 from tableload.llm.decontaminate import without_benchmark_texts
@@ -23,7 +24,8 @@ from tableload.sources.tables import read_table
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts."""
     model = train_quality_model(docs, read_table(spark, base, "labels").where(~held_out()))
-    return score_quality(docs, model, "quality_score").where(f"quality_score >= {KEEP_SCORE}").select(*docs.columns)
+    score = "score_" + max(docs.columns, key=len)  # no column has this name
+    return score_quality(docs, model, score).where(F.col(score) >= KEEP_SCORE).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

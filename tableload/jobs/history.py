@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tableload.jobs import register
 from tableload.plans import changes
+from tableload.plans.partition_merge import PartitionMerge
+from tableload.sources.partitioned import PartitionedTable, by_day
+from tableload.sources.scratch import new_work_dir
 from tableload.sources.tables import read_table
 
 READING_KEY = register.FEED_KEYS["measurement_feed"]
@@ -39,3 +42,28 @@ def restore_measurement_before_batch(spark: SparkSession, base: str, batch_no: i
     if batch_no is not None:
         changes.restore_before(schema, "measurement", "restore_measurement", READING_KEY, batch_no)
     return schema.read("measurement")
+
+
+def measurements_by_day(spark: SparkSession, base: str, name: str, **kw) -> PartitionMerge:
+    """measurement kept by day, after merging measurement_feed into it."""
+    schema, root = register.open_schema(spark, base, name), new_work_dir(spark, name)
+    table = PartitionedTable(spark, f"{root}/measurement", schema.catalog["measurement"].schema, by_day("measured_at"))
+    table.write(schema.read("measurement"))
+    merge = PartitionMerge(schema, table, register.measurement_rules(), root)
+    merge.merge(read_table(spark, base, "measurement_feed"), register.FEEDS["measurement_feed"][1], **kw)
+    return merge
+
+
+def days_changed(log: DataFrame) -> DataFrame:
+    """Per batch and day of changed readings, how many are new and how many were there before."""
+    new = F.col("before").isNull()
+    return log.groupBy("batch_no", F.to_date("after.measured_at").alias("day")).agg(F.count_if(new).alias("inserted"), F.count_if(~new).alias("updated"))
+
+
+def merge_measurement_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """The days that each batch of measurement_feed changes, with its new and changed readings.
+
+    measurement is stored by day and only these days are rewritten, so a few corrections
+    don't cost a rewrite of the whole history.
+    """
+    return days_changed(measurements_by_day(spark, base, "measurement_by_day").changes())

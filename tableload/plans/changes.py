@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableload.functions.expressions import differs
 from tableload.plans.batch_upsert import BATCH, BEFORE
@@ -42,8 +43,12 @@ def recorded(schema: TargetSchema, job: str, table: str) -> DataFrame:
     state = schema.state()
     if table_name(job) in state.tables:
         return schema.store.read(table_name(job), state)
-    row = schema.catalog[table].schema.simpleString()
-    return schema.spark.createDataFrame([], f"batch_no bigint, before {row}, after {row}")
+    return none_of(schema.spark, schema.catalog[table].schema)
+
+
+def none_of(spark: SparkSession, row: T.StructType) -> DataFrame:
+    """No changes, of a table with the schema ``row``."""
+    return spark.createDataFrame([], f"batch_no bigint, before {row.simpleString()}, after {row.simpleString()}")
 
 
 def as_rows(changes: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def _verdict_rows(spark, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, VERDICT_SCHEMA)
 
 
-def _next_batches(pending: DataFrame, batch_col: str, count: int) -> list[int]:
+def next_batches(pending: DataFrame, batch_col: str, count: int) -> list[int]:
     """The lowest ``count`` batch numbers in ``pending``."""
     found = [r[0] for r in pending.select(batch_col).distinct().orderBy(batch_col).limit(count).collect()]
     if None in found:
@@ -148,7 +148,7 @@ def append_feed(schema: TargetSchema, feed: DataFrame, table: str, job: str,
         references=tuple(checked_references(spec, spec.columns)), id_order=tuple(id_order),
         id_col=idc, batch_col=batch_col)
 
-    supplied = _supplied_above(feed, whole_feed, idc)
+    supplied = supplied_above(feed, whole_feed, idc)
     digested = spec.columns
     _refuse_late_rows(schema, conformed, job, batch_col, digested)
 
@@ -156,7 +156,7 @@ def append_feed(schema: TargetSchema, feed: DataFrame, table: str, job: str,
         state = schema.state()
         done = state.progress.get(job, {}).get("last_batch")
         pending = conformed if done is None else conformed.filter(F.col(batch_col) > F.lit(done))
-        upcoming = _next_batches(pending, batch_col, batches_per_commit)
+        upcoming = next_batches(pending, batch_col, batches_per_commit)
         if not upcoming:
             break
         pending = pending.filter(F.col(batch_col) <= F.lit(upcoming[-1]))
@@ -256,7 +256,7 @@ def upsert_feed(schema: TargetSchema, feed: DataFrame, rules: UpsertRules, job:
     stats.setdefault("retries", 0)
     spec = schema.catalog[rules.table]
     incoming = incoming_batches(feed, spec, rules, metadata, carry)
-    supplied = _supplied_above(feed, whole_feed, spec.id_col) if spec.id_col in feed.columns else 1
+    supplied = supplied_above(feed, whole_feed, spec.id_col) if spec.id_col in feed.columns else 1
     if rules.batch_col:
         _refuse_late_rows(schema, incoming, job, BATCH, _written(incoming, spec))
     one_by_one_to = None
@@ -266,7 +266,7 @@ def upsert_feed(schema: TargetSchema, feed: DataFrame, rules: UpsertRules, job:
         pending = incoming if done is None else incoming.filter(F.col(BATCH) > F.lit(done))
         alone = not rules.batch_col or one_by_one_to is not None and (done is None or done < one_by_one_to)
         count = 1 if alone else batches_per_commit
-        upcoming = _next_batches(pending, BATCH, count)
+        upcoming = next_batches(pending, BATCH, count)
         if upcoming:
             pending = pending.filter(F.col(BATCH) <= F.lit(upcoming[-1]))
             target = upsert_target(schema, state, incoming, rules, schema.read(rules.table, state))
@@ -363,7 +363,7 @@ def replace_table(schema: TargetSchema, source: DataFrame, table: str, id_order:
     return max(end, counter)
 
 
-def _supplied_above(feed: DataFrame, whole_feed: DataFrame | None, idc: str) -> int:
+def supplied_above(feed: DataFrame, whole_feed: DataFrame | None, idc: str) -> int:
     """One above the largest id the deliveries bring."""
     known = _next_above(feed, idc)
     return known if whole_feed is None else max(known, _next_above(whole_feed, idc))
