@@ -16,7 +16,7 @@ from tableload.llm.merkle import content_digest, merkle_proofs, path_digest, roo
 from tableload.llm.near_duplicates import near_duplicates
 from tableload.llm.passages import shared_passages
 from tableload.llm.perspectives import rotate_perspectives
-from tableload.llm.pieces import decode_pieces, encode_pieces
+from tableload.llm.pieces import encode_pieces
 from tableload.llm.sizes import small_batches
 from tableload.llm.token_files import read_token_files, write_token_files
 from tableload.llm.url_filter import judge_urls
@@ -105,9 +105,8 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
     """Per document its SentencePiece ids, their number, whether they decode to the same text, and whether the rebuilt tokenizer gives them too."""
     docs.sparkSession.sparkContext.addFile(model_file)
     model = os.path.basename(model_file)
-    encoded = small_batches(docs).select("doc_id", "text", encode_pieces("text", model).alias("piece")).select("doc_id", "text", "piece.*")
-    same = decode_pieces("ids", model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), same.alias("round_trip"), "agrees", "ids")
+    encoded = small_batches(docs).select("doc_id", encode_pieces("text", model).alias("piece")).select("doc_id", "piece.*")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "round_trip", "agrees", "ids")
 
 
 def piece_round_trips(spark: SparkSession, base: str, model_file: str | None = None) -> DataFrame:

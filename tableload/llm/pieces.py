@@ -157,26 +157,29 @@ def _codec(name: str) -> PieceCodec:
     return _codecs[name]
 
 
-ENCODED = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("agrees", T.BooleanType())])
+ENCODED = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("agrees", T.BooleanType()), T.StructField("round_trip", T.BooleanType())])
 
 
 def encode_pieces(text: Column | str, model: str) -> Column:
-    """A struct per whole text: its piece ``ids``, without special pieces, and whether both libraries gave them (``agrees``).
+    """A struct per whole text: its piece ``ids``, without special pieces, whether both libraries gave them
+    (``agrees``), and whether they decode to the same text (``round_trip``).
 
-    NULL and empty texts have no ids. ``model`` is the name of a model file given to
+    NULL and empty texts have no ids and agree. ``model`` is the name of a model file given to
     ``SparkContext.addFile``.
     """
 
     @F.arrow_udf(ENCODED)
     def encode(texts: pa.Array) -> pa.Array:
-        codec, ids, agrees = _codec(model), [np.zeros(0, np.int32)], []
+        codec, ids, agrees, restored = _codec(model), [np.zeros(0, np.int32)], [], []
         for _, part in text_pieces(texts):
-            for own, same in codec.encode([t.decode() for t in part]):
-                ids.append(np.array(own, dtype=np.int32))
-                agrees.append(same)
+            plain = [t.decode() for t in part]
+            found = codec.encode(plain)
+            restored += [a == b for a, b in zip(codec.decode([own for own, _ in found]), plain, strict=True)]
+            ids += [np.array(own, dtype=np.int32) for own, _ in found]
+            agrees += [same for _, same in found]
         ends = np.cumsum([len(i) for i in ids], dtype=np.int64)
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
-        return pa.StructArray.from_arrays([lists, pa.array(agrees, pa.bool_())], names=ENCODED.names)
+        return pa.StructArray.from_arrays([lists, pa.array(agrees, pa.bool_()), pa.array(restored, pa.bool_())], names=ENCODED.names)
 
     return encode(text)
 
