@@ -43,6 +43,16 @@ def differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
+def fits_text(c: Column, limit: int) -> Column:
+    """True unless a text has other characters than blanks beyond its first ``limit`` ones; NULL for NULL."""
+    return F.char_length(F.rtrim(c)) <= limit
+
+
+def cut_blanks(c: Column, limit: int) -> Column:
+    """The text without the blanks beyond its first ``limit`` characters; others are never cut."""
+    return F.when((F.char_length(c) > limit) & fits_text(c, limit), F.substring(c, 1, limit)).otherwise(c)
+
+
 class ConversionError(TypeError):
     """A source column cannot be assigned to its target column."""
 
@@ -87,12 +97,13 @@ def assign_cast(c: Column, source: T.DataType, target: T.DataType, name: str) ->
     floating point, away from zero for decimals) instead of truncated; decimal
     targets round halves away from zero. Text is never parsed into numbers,
     dates or binary, and nested values must already have the target's type.
-    A value that does not fit the target type is an error, never NULL.
+    A value that does not fit the target type is an error, never NULL; of a text
+    that is too long, blanks beyond the limit are cut.
     """
     if isinstance(target, (T.VarcharType, T.CharType)):
         text = assign_cast(c, source, T.StringType(), name)
         too_long = F.raise_error(F.lit(f"column {name!r}: text longer than {target.simpleString()}"))
-        return F.when(F.char_length(text) > target.length, too_long).otherwise(text)
+        return F.when(fits_text(text, target.length), cut_blanks(text, target.length)).when(text.isNotNull(), too_long)
     if source == target or isinstance(source, T.NullType):
         return c.cast(target)
     if isinstance(target, _INTEGRAL):

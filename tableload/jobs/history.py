@@ -11,6 +11,7 @@ from tableload.plans.partition_merge import PartitionMerge
 from tableload.sources.partitioned import PartitionedTable, by_day
 from tableload.sources.scratch import new_work_dir
 from tableload.sources.tables import read_table
+from tableload.streaming import feeds as streams
 
 READING_KEY = register.FEED_KEYS["measurement_feed"]
 
@@ -67,3 +68,19 @@ def merge_measurement_by_day(spark: SparkSession, base: str) -> DataFrame:
     don't cost a rewrite of the whole history.
     """
     return days_changed(measurements_by_day(spark, base, "measurement_by_day").changes())
+
+
+def stream_reading_changes(spark: SparkSession, base: str) -> DataFrame:
+    """The readings that each batch inserted or changed while measurement_feed streams in, as the batch left them.
+
+    The changes are recorded in the same commit as the merged readings, so a restart
+    neither loses nor repeats one.
+    """
+    job, feed = "stream_reading_changes", read_table(spark, base, "measurement_feed")
+    schema = register.open_schema(spark, base, job)
+
+    def apply(df: DataFrame, epoch: int) -> None:
+        register.merged_measurements(spark, base, job, schema=schema, feed=df, whole_feed=feed, keep_changes=True)
+
+    streams.run_until_drained(streams.read_feed_stream(spark, base, "measurement_feed", feed.schema), apply, schema.store.root + "/_stream")
+    return changes.as_rows(changes.recorded(schema, job, "measurement")).drop("changed_columns")

@@ -629,11 +629,12 @@ def measurement_rules() -> loads.UpsertRules:
     return loads.UpsertRules("measurement", on=FEED_KEYS["measurement_feed"], id_order=measurement_id_order())
 
 
-def merged_measurements(spark: SparkSession, base: str, job: str, schema: TargetSchema | None = None, **kw) -> TargetSchema:
-    """The target schema after merging measurement_feed batch by batch."""
+def merged_measurements(spark: SparkSession, base: str, job: str, schema: TargetSchema | None = None,
+                        feed: DataFrame | None = None, **kw) -> TargetSchema:
+    """The target schema after merging measurement_feed, or a delivery of it, batch by batch."""
     schema = schema or open_schema(spark, base, job)
-    loads.upsert_feed(schema, read_table(spark, base, "measurement_feed"), measurement_rules(), job,
-                      metadata=FEEDS["measurement_feed"][1], **kw)
+    feed = feed if feed is not None else read_table(spark, base, "measurement_feed")
+    loads.upsert_feed(schema, feed, measurement_rules(), job, metadata=FEEDS["measurement_feed"][1], **kw)
     return schema
 
 
@@ -783,7 +784,7 @@ def stream_upsert_measurement_corrections(spark: SparkSession, base: str) -> Dat
     known = read_table(spark, base, "measurement_feed")  # what is there at the start
 
     def apply(df: DataFrame, epoch: int) -> None:
-        loads.upsert_feed(schema, df, measurement_rules(), "stream_corrections", metadata=FEEDS["measurement_feed"][1], whole_feed=known)
+        merged_measurements(spark, base, "stream_corrections", schema=schema, feed=df, whole_feed=known)
 
     streams.run_until_drained(stream, apply, schema.store.root + "/_stream")
     return schema.read("measurement")

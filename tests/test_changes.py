@@ -80,3 +80,16 @@ def test_changes_applied_to_the_old_table_give_the_new_one(spark, base):
     keys = ["spring_ref", "measured_at"]
     assert_same(spark_bag(changes.apply_changes(old, log, keys)), spark_bag(schema.read("measurement")))
     assert_same(spark_bag(changes.take_back(schema.read("measurement"), log, keys)), spark_bag(old))
+
+
+def test_streamed_changes_are_those_of_the_row_model(spark, data_dir):
+    base, states = os.path.join(data_dir, "sf0.01"), []
+    bruteforce.upsert_measurements(base, states)
+    before = {(r["spring_ref"], r["measured_at"]): r for r in states[0][1]}
+    expected = []
+    for batch, table in states[1:]:
+        now = {(r["spring_ref"], r["measured_at"]): r for r in table}
+        expected += [{"batch_no": batch, "change": "updated" if k in before else "inserted", **r} for k, r in now.items()
+                     if k not in before or norm(list(before[k].values())) != norm(list(r.values()))]
+        before = now
+    assert_same(spark_bag(history.stream_reading_changes(spark, base)), dict_bag(expected, ["batch_no", "change", *bruteforce.MEASUREMENT_COLS]))
