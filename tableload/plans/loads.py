@@ -49,13 +49,12 @@ class StopAt:
     during_write: bool = False
     seen: int = 0
 
-    def before_commit(self, write: Callable[[], str]) -> str:
+    def before_commit(self, write: Callable[[], str | None]) -> str | None:
         if self.seen >= self.commits:
             if self.during_write:
                 write()
             raise JobStopped(f"stopped after {self.seen} commits")
-        path = write()
-        return path
+        return write()
 
     def after_commit(self) -> None:
         self.seen += 1
@@ -307,14 +306,17 @@ def _publish_upsert(schema: TargetSchema, state, pending: DataFrame, target: bat
         old = state.tables.get(name, {"segments": []})["segments"]
         tables[name] = Store.entry(rows.schema, [*old, store.write_segment(rows, name)])
 
-    def write() -> str:
-        return store.write_segment(batch_upsert.table_after(target.stored, settled, spec, target.keys), spec.name)
+    def write() -> None:
+        if any(v.accepted for v in settled.verdicts):
+            segment = store.write_segment(batch_upsert.table_after(target.stored, settled, spec, target.keys), spec.name)
+            tables[spec.name] = {**state.tables[spec.name], "segments": [segment]}
+            if changes.BEFORE in settled.rows.columns:
+                add(changes.table_name(job), changes.from_settled(settled.rows, spec))
 
-    if any(v.accepted for v in settled.verdicts):
-        segment = stop.before_commit(write) if stop else write()
-        tables[spec.name] = {**state.tables[spec.name], "segments": [segment]}
-        if changes.BEFORE in settled.rows.columns:
-            add(changes.table_name(job), changes.from_settled(settled.rows, spec))
+    if stop:
+        stop.before_commit(write)
+    else:
+        write()
     add(_verdict_table(job), verdict_report(schema.spark, pending, spec, settled.verdicts))
     store.commit(state, tables=tables, next_id=settled.next_id,
                  progress={job: {"last_batch": settled.verdicts[-1].batch, "next_id": settled.next_id}})

@@ -180,3 +180,16 @@ def test_ids_are_gapless_and_do_not_depend_on_partitioning(spark, keys, parts, s
 
 def test_data_dir_is_taken_from_the_environment(data_dir):
     assert os.path.isdir(os.path.join(data_dir, "sf0.01"))
+
+
+def test_changed_values_of_a_settled_batch_are_refused(spark, sf001):
+    feed = register.read_table(spark, sf001, "measurement_feed")
+    corrected = feed.withColumn("remarks", F.lit("corrected"))
+    appended = register.open_schema(spark, sf001, "changed_append")
+    _append(appended, feed)
+    with pytest.raises(loads.LateRowsError):
+        _append(appended, corrected)
+    merged = register.merged_measurements(spark, sf001, "changed_upsert")
+    register.merged_measurements(spark, sf001, "changed_upsert", schema=merged, feed=feed)
+    with pytest.raises(loads.LateRowsError):
+        register.merged_measurements(spark, sf001, "changed_upsert", schema=merged, feed=corrected)
