@@ -28,6 +28,8 @@ SPACE = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM, BPE = 1, 2
 LISTS_AT_ONCE = 64
+#: Bytes of text encoded at once; both libraries take many times the memory of their input.
+ENCODED_AT_ONCE = 1 << 16
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -171,7 +173,7 @@ def encode_pieces(text: Column | str, model: str) -> Column:
     @F.arrow_udf(ENCODED)
     def encode(texts: pa.Array) -> pa.Array:
         codec, ids, agrees, restored = _codec(model), [np.zeros(0, np.int32)], [], []
-        for _, part in text_pieces(texts):
+        for _, part in text_pieces(texts, ENCODED_AT_ONCE):
             plain = [t.decode() for t in part]
             found = codec.encode(plain)
             restored += [a == b for a, b in zip(codec.decode([own for own, _ in found]), plain, strict=True)]

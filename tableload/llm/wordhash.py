@@ -46,8 +46,8 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverses
 
 
-def text_pieces(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    """(number of the first, texts) for consecutive texts of about PIECE_BYTES together, NULL as empty.
+def text_pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """(number of the first, texts) for consecutive texts of about ``size`` bytes together, NULL as empty.
 
     A longer text stands alone. Only one piece at a time is copied out of the array.
     """
@@ -56,7 +56,7 @@ def text_pieces(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
     start = 0
     while start < len(binary):
         before = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, before + PIECE_BYTES, side="right")))
+        end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield start, [t or b"" for t in binary.slice(start, end - start).to_pylist()]
         start = end
 
