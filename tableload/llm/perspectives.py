@@ -4,7 +4,8 @@ A dialogue of several people is rendered once per participant: that speaker's tu
 become the assistant's, everyone else is a user with a name, and only the assistant's
 words are marked for training. System turns stay as they are and have no view of their
 own. A dialogue is rendered in parts of PART_TURNS turn numbers, so one of any length
-never lands whole in a task; nearly all have one part.
+never lands whole in a task; nearly all have one part. Every later part opens with the
+system turns of part 0, so none lacks the dialogue's instructions.
 """
 
 from __future__ import annotations
@@ -61,13 +62,17 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     go by number, those without one last; turns of one number by speaker and text. A
     row repeated in full counts once. A NULL text is an empty one. Rows without conv_id
     or role belong to no dialogue and are left out. A participant who says nothing in
-    a part still has a view of it, with nothing to train on.
+    a part still has a view of it, with nothing to train on. System turns of later parts
+    stand in their own part only.
     """
     rows = small_batches(turns).where("conv_id is not null and role is not null").select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
     last = F.lit(2**62)
     placed = rows.distinct().select("*", F.coalesce(F.floor(F.col("turn") / PART_TURNS), last).cast("long").alias("part"))
     line = F.struct(F.coalesce("turn", last).alias("turn"), "role", "text")
     parts = placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(line)).alias("turns"))
-    speakers = rows.where(F.col("role") != SYSTEM).groupBy("conv_id").agg(F.sort_array(F.collect_set("role")).alias("speakers"))
-    views = parts.join(speakers, "conv_id").select("conv_id", "part", F.explode_outer(_views("turns", "speakers")).alias("view"))
+    opening = F.when((F.col("role") == SYSTEM) & (F.col("part") == 0), line)
+    people = placed.groupBy("conv_id").agg(F.sort_array(F.collect_set(F.when(F.col("role") != SYSTEM, F.col("role")))).alias("speakers"),
+                                           F.sort_array(F.collect_set(opening)).alias("opening")).where(F.size("speakers") > 0)
+    said = F.when(F.col("part") > 0, F.concat("opening", "turns")).otherwise(F.col("turns"))
+    views = parts.join(people, "conv_id").select("conv_id", "part", F.explode_outer(_views(said, F.col("speakers"))).alias("view"))
     return views.select("conv_id", "part", "view.*")
