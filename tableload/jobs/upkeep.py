@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from tableload.jobs import register
 from tableload.operators import checks, registry
 from tableload.operators.chains import chain_ends
+from tableload.operators.conform import conform
+from tableload.operators.duplicates import merge_duplicates, same_code
+from tableload.operators.extract import rows_with_references
 from tableload.operators.id_space import free_ranges
 from tableload.operators.ids import IdRangeError
+from tableload.operators.reconcile import values_not_stored
 from tableload.operators.text_limits import too_long_texts, within_limits
 from tableload.plans import loads, reset
 from tableload.plans.renumber import id_maps, renumbered
@@ -94,3 +98,55 @@ def reload_schema_with_new_ids(spark: SparkSession, base: str, starting_value: i
     parts = [rows.select(F.lit(t).alias("table_name"), "old_t_id", "t_id", F.col("overflow_to" if t == "spring" else "spring_ref").alias("spring_ref"))
              for t, rows in loaded.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def reconcile_measurement_feed(spark: SparkSession, base: str) -> DataFrame:
+    """The values of measurement_feed that measurement lacks after merging it, each with the batch to send again."""
+    schema = register.merged_measurements(spark, base, "reconcile_measurements")
+    delivered = conform(read_table(spark, base, "measurement_feed"), schema.catalog["measurement"], ("received_at",), carry=("batch_no",))
+    return values_not_stored(delivered, schema.read("measurement"), register.FEED_KEYS["measurement_feed"], "batch_no")
+
+
+def extract_dataset(spark: SparkSession, base: str, label: str) -> tuple[str, DataFrame]:
+    """(folder, rows taken) after writing the dataset ``label`` and everything it refers to as tables that load by themselves.
+
+    An unknown label raises :class:`LookupError`.
+    """
+    dataset = read_table(spark, base, "dataset_defs").filter(F.col("label") == label).select("t_id").distinct()
+    if not checks.any_rows(dataset):
+        raise LookupError(f"no dataset is labelled {label!r}")
+    schema = register.open_schema(spark, base, "extract_dataset")
+    tables = {t: schema.read(t) for t in (*register.REGISTRIES, *register.DATA_TABLES)}
+    baskets = tables[registry.BASKET_TABLE].join(dataset.withColumnRenamed("t_id", "dataset"), "dataset", "left_semi").select("t_id")
+    inside = baskets.select(F.col("t_id").alias("t_basket"))
+    own = {registry.DATASET_TABLE: dataset, registry.BASKET_TABLE: baskets}
+    own |= {t: tables[t].join(inside, "t_basket", "left_semi").select("t_id") for t in register.DATA_TABLES}
+    taken, folder = rows_with_references(tables, schema.catalog, own), new_work_dir(spark, "extracted")
+    for name, rows in tables.items():
+        rows.join(taken.filter(F.col("table_name") == name), "t_id", "left_semi").select(*rows.columns).write.parquet(f"{folder}/{name}.parquet")
+    return folder, taken
+
+
+def extract_dataset_with_references(spark: SparkSession, base: str, label: str = "ds_003") -> DataFrame:
+    """The rows handed over with one dataset: its own, and those of others that they refer to."""
+    return extract_dataset(spark, base, label)[1]
+
+
+def merge_springs_entered_twice(schema: TargetSchema) -> DataFrame:
+    """Merge the springs of ``schema`` whose codes differ in case or outer blanks only; returns the groups left as they were.
+
+    Springs, captures and readings change in one commit.
+    """
+    state = schema.state()
+    children = {"capture": (schema.read("capture", state), "spring_ref", ["capture_no"]), "measurement": (schema.read("measurement", state), "spring_ref", ["measured_at"])}
+    springs, moved, refused = merge_duplicates(schema.read("spring", state), same_code(F.col("code")), "overflow_to", children)
+    tables = {t: Store.entry(schema.catalog[t].schema, [schema.store.write_segment(rows, t)]) for t, rows in {"spring": springs, **moved}.items()}
+    schema.store.commit(state, tables=tables)
+    return refused
+
+
+def merge_duplicate_springs(spark: SparkSession, base: str) -> DataFrame:
+    """spring after merging spring_feed, and then the springs that stand in it twice under variants of one code."""
+    schema, _ = register.merged_springs(spark, base, "merge_duplicates", keep=("t_id", "valid_from"))
+    merge_springs_entered_twice(schema)
+    return schema.read("spring")
