@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableload.jobs import register
@@ -150,3 +150,31 @@ def merge_duplicate_springs(spark: SparkSession, base: str) -> DataFrame:
     schema, _ = register.merged_springs(spark, base, "merge_duplicates", keep=("t_id", "valid_from"))
     merge_springs_entered_twice(schema)
     return schema.read("spring")
+
+
+def latest_valid_readings(feed: DataFrame, baskets: DataFrame, springs: DataFrame) -> DataFrame:
+    """``feed`` as a finished measurement model: per reading the rows of its last batch, without rows that measurement can't take.
+
+    Left out are rows without quality and rows whose basket or spring is NULL or unknown.
+    Rows that are equal but for their batch data count once.
+    """
+    valid = feed.filter("quality is not null")
+    for column, known in (("t_basket", baskets), ("spring_ref", springs)):
+        valid = valid.join(known.select(F.col("t_id").alias(column)), column, "left_semi")
+    last = F.max("batch_no").over(Window.partitionBy(*register.FEED_KEYS["measurement_feed"]))
+    return valid.withColumn("last_batch", last).filter(F.col("batch_no").eqNullSafe(F.col("last_batch"))).drop("last_batch", *register.FEEDS["measurement_feed"][1]).distinct()
+
+
+def replace_measurement_from_models(spark: SparkSession, base: str) -> DataFrame:
+    """measurement after its rows were replaced by a model built from measurement_feed; unchanged if that is refused."""
+    schema = register.open_schema(spark, base, "replace_measurement")
+    model = latest_valid_readings(read_table(spark, base, "measurement_feed"), read_table(spark, base, "basket_defs"), schema.read("spring"))
+    # Written once, so the checks and the load see the same rows.
+    model = spark.read.schema(model.schema).parquet(schema.store.write_segment(model, "measurement_model"))
+    try:
+        if checks.any_rows(checks.duplicate_keys(model.filter("t_id is not null"), ["t_id"])):
+            raise reset.RefusedLoad("the model repeats a t_id")
+        loads.replace_table(schema, model, "measurement", register.measurement_id_order())
+    except reset.RefusedLoad:
+        pass
+    return schema.read("measurement")

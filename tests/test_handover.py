@@ -113,3 +113,42 @@ def test_no_reference_to_a_merged_spring_is_left(spark, data_dir):
     for t, n in counts.items():
         refs = [r.spring_ref for r in schema.read(t).select("spring_ref").collect()]
         assert len(refs) == n and not gone & set(refs)
+
+
+def plain_replaced(base):
+    """measurement after the replace, as (columns without t_id) -> t_id; None if the model is refused."""
+    baskets, springs = ({r["t_id"] for r in bruteforce.rows(base, t)} for t in ("basket_defs", "spring"))
+    valid = [r for r in bruteforce.rows(base, "measurement_feed") if r["t_basket"] in baskets and r["spring_ref"] in springs and r["quality"] is not None]
+    last = {}
+    for r in valid:
+        k = r["spring_ref"], r["measured_at"]
+        last[k] = max(last.get(k, r["batch_no"]), r["batch_no"])
+    kept = {repr([r[c] for c in bruteforce.MEASUREMENT_COLS]): r for r in valid if r["batch_no"] == last[r["spring_ref"], r["measured_at"]]}.values()
+    ids = [r["t_id"] for r in kept if r["t_id"] is not None]
+    if len(last) != len(kept) or len(ids) != len(set(ids)):
+        return None
+    at, out = max([bruteforce.start_counter(base), *(i + 1 for i in ids)]), {}
+    for r in sorted(kept, key=lambda r: (r["spring_ref"], r["measured_at"])):
+        out[r["spring_ref"], r["measured_at"]] = (at if r["t_id"] is None else r["t_id"], r["flow_lpm"], r["remarks"])
+        at += r["t_id"] is None
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_measurements_are_replaced_by_the_model(spark, data_dir, folder):
+    base = os.path.join(data_dir, folder)
+    expected = plain_replaced(base)
+    if expected is None:
+        expected = {(r["spring_ref"], r["measured_at"]): (r["t_id"], r["flow_lpm"], r["remarks"]) for r in bruteforce.rows(base, "measurement")}
+    got = upkeep.replace_measurement_from_models(spark, base).collect()
+    assert len(got) == len(expected)
+    assert {repr(((r.spring_ref, r.measured_at), (r.t_id, r.flow_lpm, r.remarks))) for r in got} == {repr(i) for i in expected.items()}
+
+
+def test_model_keeps_the_last_valid_batch(spark):
+    # (batch, spring, time, basket, quality); basket 9 and spring 8 are unknown.
+    feed = [(1, 1, 1, 1, "ok"), (2, 1, 1, 1, "ok"), (2, 1, 1, 1, "ok"), (3, 1, 1, 9, "ok"), (4, 1, 1, 1, None), (1, 1, 2, 1, "a"), (1, 1, 2, 1, "b"), (1, 8, 1, 1, "ok"), (1, None, 1, 1, "ok")]
+    rows = spark.createDataFrame(feed, "batch_no long, spring_ref long, measured_at long, t_basket long, quality string").withColumn("received_at", F.monotonically_increasing_id())
+    ids = spark.createDataFrame([(1,)], "t_id long")
+    got = upkeep.latest_valid_readings(rows, ids, ids).select("spring_ref", "measured_at", "quality").collect()
+    assert sorted(map(tuple, got)) == [(1, 1, "ok"), (1, 2, "a"), (1, 2, "b")]
