@@ -491,8 +491,10 @@ def payload_passthrough_spring(spark: SparkSession, base: str) -> DataFrame:
 # batch-wise loads
 # --------------------------------------------------------------------------
 
-def _append_measurements(spark: SparkSession, base: str, job: str, **kw) -> tuple[TargetSchema, DataFrame]:
-    schema = open_schema(spark, base, job)
+def appended_measurements(spark: SparkSession, base: str, job: str, schema: TargetSchema | None = None,
+                          **kw) -> tuple[TargetSchema, DataFrame]:
+    """(target schema, verdicts) after appending measurement_feed batch by batch."""
+    schema = schema or open_schema(spark, base, job)
     verdicts = loads.append_feed(schema, read_table(spark, base, "measurement_feed"), "measurement", job,
                                  FEEDS["measurement_feed"][1], measurement_id_order(), **kw)
     return schema, verdicts
@@ -500,7 +502,7 @@ def _append_measurements(spark: SparkSession, base: str, job: str, **kw) -> tupl
 
 def append_measurement_feed(spark: SparkSession, base: str) -> DataFrame:
     """measurement after appending measurement_feed batch by batch."""
-    schema, _ = _append_measurements(spark, base, "append_measurement_feed")
+    schema, _ = appended_measurements(spark, base, "append_measurement_feed")
     return schema.read("measurement")
 
 
@@ -514,7 +516,7 @@ def _flags(verdicts: DataFrame, mapping: dict[str, Sequence[str]]) -> list[Colum
 
 def measurement_feed_batch_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Per batch: accepted or not, and which load rules it breaks."""
-    _, verdicts = _append_measurements(spark, base, "measurement_verdicts")
+    _, verdicts = appended_measurements(spark, base, "measurement_verdicts")
     return verdicts.select(
         "batch_no", "rows", "accepted",
         *_flags(verdicts, {"null_required": ["null_required"], "unknown_basket": ["unknown:t_basket"],
@@ -643,12 +645,17 @@ def upsert_measurement_corrections(spark: SparkSession, base: str) -> DataFrame:
     return merged_measurements(spark, base, "upsert_measurements").read("measurement")
 
 
+def merged_captures(spark: SparkSession, base: str, job: str) -> TargetSchema:
+    """The target schema after merging the capture_feed snapshot in one load."""
+    schema = open_schema(spark, base, job)
+    rules = loads.UpsertRules("capture", on=FEED_KEYS["capture_feed"], id_order=capture_id_order(), batch_col=None)
+    loads.upsert_feed(schema, read_table(spark, base, "capture_feed"), rules, job)
+    return schema
+
+
 def upsert_capture_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """capture after merging the capture_feed snapshot on (spring_ref, capture_no) in one load."""
-    schema = open_schema(spark, base, "upsert_capture")
-    rules = loads.UpsertRules("capture", on=FEED_KEYS["capture_feed"], id_order=capture_id_order(), batch_col=None)
-    loads.upsert_feed(schema, read_table(spark, base, "capture_feed"), rules, "upsert_capture")
-    return schema.read("capture")
+    return merged_captures(spark, base, "upsert_capture").read("capture")
 
 
 def replace_capture_from_snapshot(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +58,31 @@ def as_rows(changes: DataFrame) -> DataFrame:
     return changes.select("batch_no", kind.alias("change"), changed_columns(columns).alias("changed_columns"), "after.*")
 
 
+def net_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One change (``before``, ``after``) per row of the table, from its first change to its last.
+
+    ``keys`` tell the rows apart and are the same before and after a change.
+    """
+    first, last = F.min_by(F.struct("before"), "batch_no"), F.max_by("after", "batch_no")
+    per_row = changes.groupBy(*[F.col(f"after.{k}").alias(f"_key_{k}") for k in keys]).agg(first.alias("_first"), last.alias("after"))
+    return per_row.select("_first.before", "after")
+
+
+def between(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of two states of a table side by side as ``before`` and ``after``, paired by ``keys``; NULL without a partner."""
+    old = before.select(F.struct(*before.columns).alias("before"))
+    new = after.select(F.struct(*before.columns).alias("after"))
+    return old.join(new, [F.col(f"before.{k}") == F.col(f"after.{k}") for k in keys], "full_outer")
+
+
+def change_counts(changes: DataFrame) -> DataFrame:
+    """How many of ``changes`` (``before``, ``after``) are ``inserted``, ``updated`` and ``deleted`` rows; equal ones count nowhere."""
+    old, new = F.col("before").isNotNull(), F.col("after").isNotNull()
+    columns = changes.schema["after"].dataType.names
+    differ = reduce(or_, [differs(F.col(f"before.{c}"), F.col(f"after.{c}")) for c in columns])
+    return changes.agg(F.count_if(~old).alias("inserted"), F.count_if(old & new & differ).alias("updated"), F.count_if(~new).alias("deleted"))
+
+
 def _pick(changes: DataFrame, side: str, keys: Sequence[str], first: bool) -> tuple[DataFrame, DataFrame]:
     """(keys touched, rows to put in their place): the ``side`` of each key's first or last change."""
     pick = F.min_by if first else F.max_by

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tableload.operators import checks
 from tableload.operators.cascade import referencing_columns
 from tableload.operators.conform import conform, present_columns
-from tableload.operators.ids import assign_ids
+from tableload.operators.ids import assign_ids, dense_index
 from tableload.operators.merge import normalize_keep, normalize_keys
 from tableload.plans import batch_append, batch_upsert, changes
 from tableload.plans.batch_upsert import BATCH
@@ -27,7 +27,7 @@ from tableload.sources.store import ConcurrentCommitError, Store
 from tableload.spec import ForeignKey, TableSpec
 
 VERDICT_SCHEMA = ("batch_no bigint, rows bigint, matched bigint, inserted bigint, accepted boolean, "
-                  "rules array<string>, digest decimal(38,0)")
+                  "rules array<string>, digest decimal(38,0), table_name string, version bigint, next_id bigint")
 
 #: Batches settled and committed together. This bounds what a load's verdicts bring to the driver.
 BATCHES_A_COMMIT = 200
@@ -60,8 +60,11 @@ class StopAt:
         self.seen += 1
 
 
+VERDICTS = "_verdicts_"
+
+
 def _verdict_table(job: str) -> str:
-    return f"_verdicts_{job}"
+    return VERDICTS + job
 
 
 def recorded_verdicts(schema: TargetSchema, job: str) -> DataFrame:
@@ -72,10 +75,39 @@ def recorded_verdicts(schema: TargetSchema, job: str) -> DataFrame:
     return schema.store.read(name, st)
 
 
+def recorded_loads(schema: TargetSchema) -> DataFrame:
+    """Every load that ``schema`` has taken, batch by batch, in the order applied.
+
+    A row has ``load_no`` from 1, the ``version`` that committed the load, its ``job``,
+    its ``batch_no`` (NULL for a load without batches), ``tables_changed``, and the next
+    free id after it. Rejected batches are left out. The record is part of the commit
+    that holds the load's rows, so neither is ever there without the other.
+    """
+    state = schema.state()
+    found = schema.spark.createDataFrame([], "version bigint, job string, batch_no bigint, tables_changed array<string>, next_id bigint")
+    for name in sorted(state.tables):
+        if name.startswith(VERDICTS):
+            taken = schema.store.read(name, state).filter("accepted")
+            found = found.unionByName(taken.select("version", F.lit(name.removeprefix(VERDICTS)).alias("job"), "batch_no",
+                                                   F.array("table_name").alias("tables_changed"), "next_id"))
+    numbered, _ = dense_index(found, ["version", "batch_no"])
+    return numbered.select((F.col("_k") + 1).cast("long").alias("load_no"), *found.columns)
+
+
 def _verdict_rows(spark, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, VERDICT_SCHEMA)
 
 
+def _counters_after(verdicts: Sequence[batch_append.BatchVerdict | batch_upsert.UpsertVerdict], end: int) -> dict[int, int]:
+    """Per batch the next free id once it is settled; ``end`` is the one after the last batch."""
+    drawn = {v.batch: v.missing_ids if v.accepted else 0 for v in verdicts}
+    counter, out = end - sum(drawn.values()), {}
+    for batch, count in drawn.items():
+        counter += count
+        out[batch] = counter
+    return out
+
+
 def next_batches(pending: DataFrame, batch_col: str, count: int) -> list[int]:
     """The lowest ``count`` batch numbers in ``pending``."""
     found = [r[0] for r in pending.select(batch_col).distinct().orderBy(batch_col).limit(count).collect()]
@@ -165,8 +197,10 @@ def append_feed(schema: TargetSchema, feed: DataFrame, table: str, job: str,
         verdicts, end = batch_append.resolve(pending, stored, parents, rules, counter)
         rows = batch_append.accepted_rows(spark, pending, verdicts, rules, spec.columns)
         digests = {r["batch_no"]: r["digest"] for r in _digests(pending, batch_col, digested).collect()}
+        counters = _counters_after(verdicts, end)
         report = _verdict_rows(spark, [
-            (v.batch, v.rows, 0, v.rows if v.accepted else 0, v.accepted, sorted(v.broken), digests[v.batch])
+            (v.batch, v.rows, 0, v.rows if v.accepted else 0, v.accepted, sorted(v.broken), digests[v.batch],
+             table, state.version + 1, counters[v.batch])
             for v in verdicts])
 
         def write() -> str:
@@ -275,7 +309,7 @@ def upsert_feed(schema: TargetSchema, feed: DataFrame, rules: UpsertRules, job:
                 one_by_one_to = upcoming[-1]
                 continue
             try:
-                _publish_upsert(schema, state, pending, target, settled, job, stop)
+                _publish_upsert(schema, state, pending, target, settled, job, stop, bool(rules.batch_col))
             except ConcurrentCommitError:
                 stats["retries"] += 1
                 if stats["retries"] > max_retries:
@@ -289,15 +323,17 @@ def _written(incoming: DataFrame, spec: TableSpec) -> list[str]:
     return [c for c in spec.columns if c in incoming.columns]
 
 
-def verdict_report(spark, pending: DataFrame, spec: TableSpec, verdicts: Sequence[batch_upsert.UpsertVerdict]) -> DataFrame:
-    """A row per batch: its counts, the rules it broke, and a digest of what it delivered."""
+def verdict_report(spark, pending: DataFrame, spec: TableSpec, settled: batch_upsert.Settled, version: int | None = None) -> DataFrame:
+    """A row per batch: its counts, the rules it broke, a digest of what it delivered, and
+    the schema's ``version`` and next free id with it."""
+    counters = _counters_after(settled.verdicts, settled.next_id)
     digests = {r["batch_no"]: r["digest"] for r in _digests(pending, BATCH, _written(pending, spec)).collect()}
-    return _verdict_rows(spark, [(v.batch, v.rows, v.matched, v.inserted, v.accepted, sorted(v.broken), digests[v.batch])
-                                 for v in verdicts])
+    return _verdict_rows(spark, [(v.batch, v.rows, v.matched, v.inserted, v.accepted, sorted(v.broken), digests[v.batch],
+                                  spec.name, version, counters[v.batch]) for v in settled.verdicts])
 
 
 def _publish_upsert(schema: TargetSchema, state, pending: DataFrame, target: batch_upsert.UpsertTarget,
-                    settled: batch_upsert.Settled, job: str, stop: StopAt | None) -> None:
+                    settled: batch_upsert.Settled, job: str, stop: StopAt | None, batched: bool) -> None:
     """Write the table after the settled batches and everything recorded with it, in one commit."""
     spec, store = target.spec, schema.store
     tables: dict[str, dict] = {}
@@ -317,7 +353,10 @@ def _publish_upsert(schema: TargetSchema, state, pending: DataFrame, target: bat
         stop.before_commit(write)
     else:
         write()
-    add(_verdict_table(job), verdict_report(schema.spark, pending, spec, settled.verdicts))
+    report = verdict_report(schema.spark, pending, spec, settled, state.version + 1)
+    if not batched:
+        report = report.withColumn("batch_no", F.lit(None).cast("long"))
+    add(_verdict_table(job), report)
     store.commit(state, tables=tables, next_id=settled.next_id,
                  progress={job: {"last_batch": settled.verdicts[-1].batch, "next_id": settled.next_id}})
     if stop:

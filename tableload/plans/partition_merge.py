@@ -87,7 +87,7 @@ class PartitionMerge:
                 continue
             folder = f"{self.folder}/step-{uuid.uuid4().hex}"
             changes.from_settled(settled.rows, spec).write.parquet(f"{folder}/changes")
-            loads.verdict_report(self.spark, pending, spec, settled.verdicts).write.parquet(f"{folder}/verdicts")
+            loads.verdict_report(self.spark, pending, spec, settled).write.parquet(f"{folder}/verdicts")
             log = self.spark.read.parquet(f"{folder}/changes")
             touched = table.parts_of(log, "after.")
             table.write(changes.apply_changes(table.read(touched), log, target.keys, spec.id_col), f"{folder}/rows")

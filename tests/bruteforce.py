@@ -98,14 +98,14 @@ def _round2(v):
     return Decimal(v).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
 
-def upsert_springs(base: str, keep: tuple[str, ...] = (), states: list | None = None) -> tuple[list[dict], dict[int, dict]]:
+def upsert_springs(base: str, keep: tuple[str, ...] = (), states: list | None = None, counter: int = 1) -> tuple[list[dict], dict[int, dict]]:
     """Final spring rows and per-batch facts of the batch-wise spring upsert.
 
-    ``states`` gets (batch, table after it), first of all the stored table."""
+    ``states`` gets (batch, table after it), first of all the stored table. Ids are drawn from ``counter`` on at the earliest."""
     table = [{c: r[c] for c in SPRING_COLS} for r in rows(base, "spring")]
     baskets = {r["t_id"] for r in rows(base, "basket_defs")}
     feed = rows(base, "spring_feed")
-    counter = max([start_counter(base), *(r["t_id"] + 1 for r in feed if r["t_id"] is not None)])
+    counter = max([counter, start_counter(base), *(r["t_id"] + 1 for r in feed if r["t_id"] is not None)])
     verdicts = {}
     states = states if states is not None else []
     states.append((None, table))
@@ -168,13 +168,15 @@ def upsert_springs(base: str, keep: tuple[str, ...] = (), states: list | None =
     return table, verdicts
 
 
-def upsert_measurements(base: str, states: list | None = None) -> list[dict]:
-    """Final measurement rows of the batch-wise correction upsert; ``states`` as in upsert_springs."""
+def upsert_measurements(base: str, states: list | None = None, counter: int = 1, springs: set | None = None, refused: list | None = None) -> list[dict]:
+    """Final measurement rows of the batch-wise correction upsert; ``states`` and ``counter`` as in upsert_springs.
+
+    ``springs`` has the ids of known springs if they aren't the stored ones; ``refused`` gets the rejected batches."""
     table = [{c: r[c] for c in MEASUREMENT_COLS} for r in rows(base, "measurement")]
     baskets = {r["t_id"] for r in rows(base, "basket_defs")}
-    springs = {r["t_id"] for r in rows(base, "spring")}
+    springs = springs or {r["t_id"] for r in rows(base, "spring")}
     feed = rows(base, "measurement_feed")
-    counter = max([start_counter(base), *(r["t_id"] + 1 for r in feed if r["t_id"] is not None)])
+    counter = max([counter, start_counter(base), *(r["t_id"] + 1 for r in feed if r["t_id"] is not None)])
     states = states if states is not None else []
     states.append((None, table))
     for b in sorted({r["batch_no"] for r in feed}):
@@ -207,6 +209,8 @@ def upsert_measurements(base: str, states: list | None = None) -> list[dict]:
                 id_count[r["t_id"]] = id_count.get(r["t_id"], 0) + 1
         taken = any(r["t_id"] is not None and id_count[r["t_id"]] > 1 for r in changed)
         if repeated or bad or taken:
+            if refused is not None:
+                refused.append(b)
             continue
         nxt = max([counter] + [r["t_id"] + 1 for r in changed if r["t_id"] is not None])
         for r in sorted((r for r in inserted if r["t_id"] is None), key=lambda r: (r["spring_ref"], r["measured_at"])):
