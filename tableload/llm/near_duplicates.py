@@ -9,17 +9,19 @@ confirmed on the full shingle sets.
 
 Exact copies are compared once. The members of all buckets with the same smallest
 document are compared together, so a family of copies that shares many bands is not
-compared once per band. Large groups are cut into blocks, and every pair of blocks is
-a task of its own. Tasks report a star per group of linked documents, never all pairs.
+compared once per band. Large groups are cut into blocks of bounded size, each a task
+of its own. As all members resemble the smallest document, every block is first compared
+with that one; only members without a link to it then meet the other blocks. Tasks report
+a star per group of linked documents, never all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +33,8 @@ SHINGLE_WORDS = 5
 #: Of 26 bands of 5 bins, at least one agrees for all but one in four million pairs at a similarity of 0.85.
 BANDS, BAND_BINS = 26, 5
 BINS = BANDS * BAND_BINS
-BLOCK_ROWS = 256
+#: A block has about this many documents, or fewer where they have more shingles than this (16 MB of hashes).
+BLOCK_ROWS, BLOCK_SHINGLES = 256, 1 << 21
 #: Sets are sketched in portions of about this many shingles, to bound a worker's memory.
 SKETCHED_AT_ONCE = 1 << 16
 _EMPTY = np.uint64(2**64 - 1)
@@ -121,23 +124,69 @@ def linked_stars(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.n
     return group
 
 
-def _links(members: DataFrame, percent: int) -> DataFrame:
-    """Edges (a, b) between linked documents of ``members`` (pivot, doc_id, shingles), a star per linked group."""
-    sizes = members.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = members.join(sizes, "pivot").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id", "shingles")
-
+def _compare(dealt: DataFrame, percent: int) -> DataFrame:
+    """Links (pivot, a, b) within each task (pivot, i, j) of ``dealt``, a star per linked group; see linked_stars for ``side``."""
     def link(table: pa.Table) -> pa.Table:
         ids = np.asarray(table["doc_id"])
         order = np.argsort(ids)
         ids, column = ids[order], table["shingles"]
         sets = [np.frombuffer(column[int(i)].as_buffer(), dtype=np.uint64) for i in order]  # views, not copies
-        first = linked_stars(sets, np.asarray(table["own"])[order], percent) if len(sets) > 1 else np.arange(len(sets))
+        first = linked_stars(sets, np.asarray(table["side"])[order], percent) if len(sets) > 1 else np.arange(len(sets))
         joined = first != np.arange(len(ids))
-        return pa.table({"a": ids[joined], "b": ids[first[joined]]})
+        return pa.table({"pivot": np.asarray(table["pivot"])[: joined.sum()], "a": ids[joined], "b": ids[first[joined]]})
+
+    return dealt.groupBy("pivot", "i", "j").applyInArrow(link, "pivot long, a long, b long")
+
+
+def _blocks(counted: Column) -> Column:
+    """The number of blocks that the documents with ``counted`` make up."""
+    shingles = F.coalesce(F.sum(F.when(counted, F.col("n_shingles"))), F.lit(0))
+    return F.ceil(F.greatest(F.count_if(counted) / BLOCK_ROWS, shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def _block_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+
+
+def _up_to(blocks: Column, task: Callable[[Column], Column]) -> Column:
+    """``task`` of every number below ``blocks``."""
+    return F.transform(F.slice(F.sequence(F.lit(0), blocks), 1, blocks), task)
 
-    return dealt.groupBy("pivot", "i", "j").applyInArrow(link, "a long, b long")
+
+def _task(i: Column, j: Column, side: Column) -> Column:
+    return F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"), side.cast("int").alias("side"))
+
+
+def _links(groups: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links (a, b) between the members of ``groups`` (pivot, doc_id, n_shingles), a star per linked group and task.
+
+    ``sets_of`` gives (doc_id, shingles) for a frame of doc_id. The pivot is a member itself.
+    """
+    zero = F.lit(0)
+    large = groups.groupBy("pivot").agg(_blocks(F.lit(True)).alias("blocks")).where("blocks > 1").checkpoint()
+    placed = groups.join(broadcast_if_small(large), "pivot", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    tasks = F.when(F.col("doc_id") == F.col("pivot"), _up_to(F.col("blocks"), lambda k: _task(k, zero, zero)))
+    placed = placed.select("pivot", "doc_id", tasks.otherwise(F.array(_task(_block_of(F.col("blocks")), zero, zero))).alias("tasks"))
+
+    def dealt(members: DataFrame) -> DataFrame:
+        sets = sets_of(members.select("doc_id").distinct())
+        return members.join(sets, "doc_id").select("pivot", "doc_id", "shingles", F.inline("tasks"))
+
+    links = _compare(dealt(placed), percent).checkpoint()
+    joined = links.where("b = pivot").select("pivot", F.col("a").alias("doc_id"), F.lit(True).alias("joined")).distinct()
+    members = groups.where("doc_id <> pivot").join(broadcast_if_small(large.select("pivot")), "pivot", "left_semi")
+    members = members.join(joined, ["pivot", "doc_id"], "left").withColumn("joined", F.col("joined").isNotNull()).checkpoint()
+    sizes = members.groupBy("pivot").agg(_blocks(~F.col("joined")).alias("apart"), _blocks(F.col("joined")).alias("near")).where("apart > 0").checkpoint()
+    if sizes.isEmpty():
+        return links.select("a", "b")
+    # Members joined to the pivot are in one component already and need not meet each other.
+    apart, near = F.col("apart"), F.col("near")
+    own, there = _block_of(apart), _block_of(F.greatest(near, F.lit(1)))
+    among = _up_to(apart, lambda k: _task(F.least(own, k), F.greatest(own, k), own))
+    across = _up_to(near, lambda k: _task(own, -1 - k, zero))
+    tasks = F.when(F.col("joined"), _up_to(apart, lambda k: _task(k, -1 - there, F.lit(1)))).otherwise(F.concat(among, across))
+    rest = members.join(broadcast_if_small(sizes), "pivot").select("pivot", "doc_id", tasks.alias("tasks"))
+    return links.unionByName(_compare(dealt(rest), percent)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -152,18 +201,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     marked = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), _signatures("text").alias("s")).select("doc_id", "s.*")
     marked = marked.checkpoint()
-    classes = marked.where("n_shingles > 0 and doc_id is not null").groupBy("sequence", "bands").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
+    classes = marked.where("n_shingles > 0 and doc_id is not null").groupBy("sequence", "bands").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"))
     classes = classes.checkpoint()
-    banded = classes.select("rep", F.explode("bands").alias("bucket"))
+    banded = classes.select("rep", "n_shingles", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("rep").alias("pivot"), F.max("rep").alias("last")).where("pivot < last")
-    groups = banded.join(shared, "bucket").select("pivot", "rep").distinct().checkpoint()
-
-    compared = groups.select(F.col("rep").alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(broadcast_if_small(compared), "doc_id", "left_semi")
+    groups = banded.join(shared, "bucket").select("pivot", F.col("rep").alias("doc_id"), "n_shingles").distinct().checkpoint()
     known = classes.select(F.col("rep").alias("doc_id"), "sequence")
-    sets = texts.select("doc_id", _shingles("text").alias("s")).select("doc_id", "s.*").join(known, ["doc_id", "sequence"], "left_semi").dropDuplicates(["doc_id", "sequence"])
-    members = groups.withColumnRenamed("rep", "doc_id").join(sets.drop("sequence"), "doc_id")
-    components = connected_components(_links(members, percent))
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(broadcast_if_small(ids), "doc_id", "left_semi")
+        sets = texts.select("doc_id", _shingles("text").alias("s")).select("doc_id", "s.*")
+        return sets.join(known, ["doc_id", "sequence"], "left_semi").dropDuplicates(["doc_id", "sequence"]).drop("sequence")
+
+    components = connected_components(_links(groups, sets_of, percent))
 
     found = classes.join(components, F.col("rep") == F.col("node"), "left").where("copies > 1 or component is not null")
     found = found.select("sequence", F.col("bands")[0].alias("band"), F.coalesce("component", "rep").alias("component"))
