@@ -13,9 +13,10 @@ from tableload.jobs import register
 from tableload.operators import ids, merge
 from tableload.plans import loads
 from tableload.plans.reset import RefusedLoad
+from tableload.plans.target import TargetSchema
 from tableload.sources.scratch import new_work_dir
 from tableload.sources.store import ConcurrentCommitError, Store
-from tableload.spec import TableSpec
+from tableload.spec import Catalog, TableSpec
 
 from .frames import assert_same, spark_bag
 
@@ -193,3 +194,31 @@ def test_changed_values_of_a_settled_batch_are_refused(spark, sf001):
     register.merged_measurements(spark, sf001, "changed_upsert", schema=merged, feed=feed)
     with pytest.raises(loads.LateRowsError):
         register.merged_measurements(spark, sf001, "changed_upsert", schema=merged, feed=corrected)
+
+
+ITEM = T.StructType([T.StructField("t_id", T.LongType()), T.StructField("code", T.StringType()), T.StructField("name", T.StringType())])
+
+
+@pytest.fixture
+def items(spark):
+    """A schema with the items c1 to c9, whose ids are 1 to 9."""
+    schema = TargetSchema.create(spark, new_work_dir(spark, "items"), Catalog({"item": TableSpec("item", ITEM, ("t_id",), {"code": ("code",)})}), {})
+    loads.append_checked(schema, spark.createDataFrame([(i, f"c{i}", "old") for i in range(1, 10)], ITEM), "item")
+    return schema
+
+
+def test_many_batches_that_move_ids_share_one_commit(spark, items):
+    moves = [(1, 50, "c1", None),  # leaves id 1
+             (2, 1, "c2", None),  # takes it
+             (3, 50, "c3", None),  # held by c1 now
+             (4, 2, "c4", None), (4, 4, "c5", None),  # c4 leaves its id to c5 in the same batch
+             (5, 1, "c1", None), (5, 50, "c2", None),  # both change places
+             (6, None, "new", "first"), (7, 60, "new", None), (8, 60, "c6", None)]
+    feed = spark.createDataFrame([*moves, *((b, None, "c9", f"name {b}") for b in range(9, 300))], "batch_no long, t_id long, code string, name string")
+    version = items.state().version
+    verdicts = loads.upsert_feed(items, feed, loads.UpsertRules("item", ("code",), id_order=(F.col("code"),)), "items")
+    assert items.state().version == version + 1
+    assert sorted(r.batch_no for r in verdicts.filter("not accepted").collect()) == [3, 8]
+    assert {r.code: (r.t_id, r.name) for r in items.read("item").collect()} == {
+        "c1": (1, "old"), "c2": (50, "old"), "c3": (3, "old"), "c4": (2, "old"), "c5": (4, "old"), "c6": (6, "old"),
+        "c7": (7, "old"), "c8": (8, "old"), "c9": (9, "name 299"), "new": (60, "first")}
