@@ -222,3 +222,13 @@ def test_many_batches_that_move_ids_share_one_commit(spark, items):
     assert {r.code: (r.t_id, r.name) for r in items.read("item").collect()} == {
         "c1": (1, "old"), "c2": (50, "old"), "c3": (3, "old"), "c4": (2, "old"), "c5": (4, "old"), "c6": (6, "old"),
         "c7": (7, "old"), "c8": (8, "old"), "c9": (9, "name 299"), "new": (60, "first")}
+
+
+def test_many_appended_batches_share_one_commit(spark, items):
+    # Every batch brings the key of the one before again, so every other one is refused.
+    feed = spark.createDataFrame([(b, None, f"n{b + i}", None) for b in range(250) for i in (0, 1)], "batch_no long, t_id long, code string, name string")
+    version = items.state().version
+    verdicts = loads.append_feed(items, feed, "item", "items", (), ("code",))
+    assert items.state().version == version + 1
+    assert {r.batch_no for r in verdicts.filter("accepted").collect()} == set(range(0, 250, 2))
+    assert items.read("item").agg(F.count("*"), F.countDistinct("t_id"), F.max("t_id")).first() == (259, 259, 259)
