@@ -45,7 +45,7 @@ class PartitionMerge:
 
     def _apply(self, step) -> None:
         """Put a step's finished partitions into the table; doing so again changes nothing."""
-        self.table.write(self.table.read(path=f"{step[1]}/rows"))
+        self.table.take_over(f"{step[1]}/rows")
         self._list([(*step[:4], True)])
 
     def _gathered(self, name: str, like: DataFrame) -> DataFrame:

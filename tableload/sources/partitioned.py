@@ -38,8 +38,15 @@ class PartitionedTable:
 
         Large partitions are written by several tasks.
         """
-        (rows.withColumn(PART, self.part("")).hint("rebalance", PART).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path or self.path))
+        self._overwrite(rows.withColumn(PART, self.part("")).hint("rebalance", PART), path or self.path)
+
+    def take_over(self, path: str) -> None:
+        """Replace the partitions that :meth:`write` has put under ``path``; their rows lie together already and need no shuffle."""
+        self._overwrite(self.read(path=path).withColumn(PART, self.part("")), self.path)
+
+    @staticmethod
+    def _overwrite(rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path)
 
     def parts_of(self, rows: DataFrame, prefix: str = "") -> list:
         """The partitions that ``rows`` belong to: at most as many values as the table has partitions or gets new ones."""

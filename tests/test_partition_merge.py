@@ -61,6 +61,17 @@ def test_a_merge_stopped_while_it_overwrites_is_finished_later(spark, items, mon
     assert [s.last_batch for s in items.steps()] == [1, 2]
 
 
+def test_finished_partitions_move_into_the_table_without_a_shuffle(spark, items):
+    folder = new_work_dir(spark, "finished")
+    items.table.write(items.table.read().withColumn("name", F.lit("new")), f"{folder}/rows")
+    spark.sparkContext.setJobGroup("take over", "one stage reads and writes")
+    items._apply((0, folder, 1, 1001, False))
+    spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    assert all(len(tracker.getJobInfo(job).stageIds) == 1 for job in tracker.getJobIdsForGroup("take over"))
+    assert items.table.read().filter("name = 'new'").count() == 1000
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_days_changed_by_each_batch_match_the_row_model(spark, data_dir, folder):
     base, states, expected = f"{data_dir}/{folder}", [], Counter()
