@@ -232,3 +232,45 @@ def test_many_appended_batches_share_one_commit(spark, items):
     assert items.state().version == version + 1
     assert {r.batch_no for r in verdicts.filter("accepted").collect()} == set(range(0, 250, 2))
     assert items.read("item").agg(F.count("*"), F.countDistinct("t_id"), F.max("t_id")).first() == (259, 259, 259)
+
+
+def _overlapping(spark):
+    """Batches 0 to 7, each bringing the second code of the one before again."""
+    return spark.createDataFrame([(b, None, f"n{b + i}", None) for b in range(8) for i in (0, 1)],
+                                 "batch_no long, t_id long, code string, name string")
+
+
+def _ids_of_new(schema):
+    return {r.code: r.t_id for r in schema.read("item").filter("code not like 'c%'").collect()}
+
+
+def test_restarted_append_checks_the_stored_table_once(spark, items, monkeypatch):
+    settled, resolve = [], loads.batch_append.resolve
+    monkeypatch.setattr(loads.batch_append, "resolve", lambda *a: settled.append(a) or resolve(*a))
+    for stop in (loads.StopAt(1, during_write=True), loads.StopAt(1)):
+        with pytest.raises(loads.JobStopped):
+            loads.append_feed(items, _overlapping(spark), "item", "items", (), ("code",), batches_per_commit=2, stop=stop)
+    verdicts = loads.append_feed(items, _overlapping(spark), "item", "items", (), ("code",), batches_per_commit=2)
+    assert len(settled) == 1
+    assert [(r.batch_no, r.accepted, r.next_id) for r in verdicts.orderBy("batch_no").collect()] == [
+        (b, b % 2 == 0, 12 + b // 2 * 2) for b in range(8)]
+    assert _ids_of_new(items) == {f"n{i}": 10 + i for i in range(8)}
+
+
+@pytest.mark.parametrize("change, expected", [
+    ("another load", {"n4": 500, "n2": 501, "n3": 502, "n5": 503, "n6": 504, "n7": 505, "n8": 506}),
+    ("batch withdrawn", {"n3": 12, "n4": 13, "n5": 14, "n6": 15, "n7": 16, "n8": 17}),
+    ("batch added", {"n2": 41, "n3": 42, "n4": 43, "n5": 44, "n6": 45, "n7": 46, "late": 40}),
+])
+def test_restarted_append_settles_again_what_changed(spark, items, change, expected):
+    feed = _overlapping(spark)
+    with pytest.raises(loads.JobStopped):
+        loads.append_feed(items, feed, "item", "items", (), ("code",), batches_per_commit=2, stop=loads.StopAt(1))
+    if change == "another load":
+        loads.append_checked(items, spark.createDataFrame([(500, "n4", None)], ITEM), "item")
+    elif change == "batch withdrawn":
+        feed = feed.filter("batch_no <> 2")
+    else:
+        feed = feed.unionByName(spark.createDataFrame([(8, 40, "late", None)], feed.schema))
+    loads.append_feed(items, feed, "item", "items", (), ("code",), batches_per_commit=2)
+    assert _ids_of_new(items) == {"n0": 10, "n1": 11, **expected}
